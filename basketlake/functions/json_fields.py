@@ -1,9 +1,11 @@
 """Strict reading of JSON through Spark's variant type.
 
 ``from_json`` turns numbers into text and refuses quoted integers, so it cannot tell which field of a record
-is mistyped. A variant keeps each value's own JSON type. The readers return null for any other type.
+is mistyped. A variant keeps each value's own JSON type. The ``as_`` readers return null for any other type.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ _INTEGER = r"\A-?\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: Column | str) -> Column:
     """The text as a variant; null unless it is exactly one JSON value.
 
     Spark stops after the first value, so the text is parsed in front of a mark that trailing junk displaces.
@@ -22,43 +24,37 @@ def parse_document(text: Column) -> Column:
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast("map<string,variant>").isNotNull()
-
+def as_object(value: Column, fields: Iterable[str]) -> Column:
+    """A JSON object as a struct of variants. Names are case-sensitive, and absent fields are null."""
+    return value.try_cast(f"struct<{', '.join(f'`{name}`: variant' for name in fields)}>")
 
-def elements(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path``; null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
 
+def as_array(value: Column) -> Column:
+    """A JSON array as an array of variants."""
+    return value.try_cast("array<variant>")
 
-def is_missing(record: Column, name: str) -> Column:
-    """Whether a field is absent or JSON null."""
-    return _as_text(record, name).isNull()
 
+def as_string(value: Column) -> Column:
+    """A JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
-def string_field(record: Column, name: str) -> Column:
-    """A field that is a JSON string."""
-    return F.when(_json_type(record, name) == "STRING", _as_text(record, name))
 
+def as_bare_integer(value: Column) -> Column:
+    """A 64-bit integer written without quotes or a fraction."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
-def integer_field(record: Column, name: str, allow_quoted: bool = True) -> Column:
-    """A field that is a 64-bit integer written without a fraction."""
-    text = _as_text(record, name)
-    accepted = ["BIGINT", "STRING"] if allow_quoted else ["BIGINT"]
-    return F.when(_json_type(record, name).isin(accepted) & text.rlike(_INTEGER), text.try_cast("bigint"))
 
+def as_integer(value: Column) -> Column:
+    """A 64-bit integer, quoted or not, written without a fraction."""
+    return F.coalesce(as_bare_integer(value), F.regexp_substr(as_string(value), F.lit(_INTEGER)).try_cast("bigint"))
 
-def whole_number_field(record: Column, name: str) -> Column:
-    """A field that is a whole 64-bit number in any spelling, such as ``12``, ``"12"`` or ``12.0``."""
-    text = _as_text(record, name)
-    number = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(_NUMBER) & (number == F.floor(number)), number.try_cast("bigint"))
 
+def as_whole_number(value: Column) -> Column:
+    """A whole 64-bit number in any spelling, such as ``12``, ``"12"`` or ``12.0``."""
+    number = F.regexp_substr(value.try_cast("string"), F.lit(_NUMBER)).try_cast("decimal(38,18)")
+    return F.coalesce(as_bare_integer(value), F.when(number == F.floor(number), number.try_cast("bigint")))
 
-def _as_text(record: Column, name: str) -> Column:
-    return F.try_variant_get(record, f"$.{name}", "string")
 
-
-def _json_type(record: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
+def is_missing(value: Column) -> Column:
+    """Whether a field is absent or JSON null."""
+    return value.isNull() | F.is_variant_null(value)

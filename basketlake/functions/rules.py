@@ -15,7 +15,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def present(columns: Iterable[str]) -> Column:
     """None of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return all_of(F.isnotnull(name) for name in columns)
 
 
 def in_range(column: str, low: int, high: int | None = None) -> Column:

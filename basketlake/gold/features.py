@@ -4,7 +4,7 @@
 what keeps the label out of the features.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
@@ -31,18 +31,18 @@ ORGANIC = "organic"
 _CATEGORIES = ("department", "aisle")
 
 
+def _line_sums() -> list[Column]:
+    return [
+        F.count("*").alias("n_purchases"),
+        F.sum("reordered").alias("n_reordered"),
+        F.sum("add_to_cart_order").alias("cart_positions"),
+    ]
+
+
 def pair_totals(history: DataFrame, lines: DataFrame) -> DataFrame:
     """The history condensed to one row per user and product. Pair and product features both derive from it."""
-    totals = (
-        purchases(history, lines)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_purchases"),
-            F.sum("reordered").alias("n_reordered"),
-            F.sum("add_to_cart_order").alias("cart_positions"),
-            F.max(chronological("days_since_prior_order")).alias("last"),
-        )
-    )
+    last = F.max(chronological("days_since_prior_order")).alias("last")
+    totals = purchases(history, lines).groupBy(*PAIR).agg(*_line_sums(), last)
     gap = F.col("last.days_since_prior_order").cast("double")
     return totals.withColumns({"last_order_id": F.col("last.order_id"), "days_since_last_purchase": gap}).drop("last")
 
@@ -82,7 +82,8 @@ class CatalogFeatures:
     def __init__(self, products: DataFrame):
         labels = products.unpivot([], list(_CATEGORIES), "category", "label").dropna().distinct()
         numbered = with_position(labels, ["category", "label"])
-        extents = {row[0]: row[1:] for row in numbered.groupBy("category").agg(F.min("position"), F.count("*")).collect()}
+        per_category = numbered.groupBy("category").agg(F.min("position"), F.count("*")).collect()
+        extents = {category: (first, n_labels) for category, first, n_labels in per_category}
         coded = products.withColumn("is_organic", has_term("product_name_clean", ORGANIC).cast("int"))
         self._if_unknown = {"is_organic": 0}
         for category in _CATEGORIES:
@@ -145,7 +146,7 @@ def user_features(silver: Silver) -> DataFrame:
 def product_features(silver: Silver) -> DataFrame:
     """The features of every product that is in the catalog or was bought."""
     catalog = silver.pin(PRODUCTS.name).products
-    one_each = {"n_purchases": F.lit(1), "n_reordered": F.col("reordered"), "cart_positions": F.col("add_to_cart_order")}
-    bought = product_totals(purchases(orders_in(silver.orders, PRIOR), silver.prior_lines).withColumns(one_each))
+    lines = purchases(orders_in(silver.orders, PRIOR), silver.prior_lines)
+    bought = product_totals(lines.groupBy("product_id").agg(*_line_sums()))
     products = bought.join(catalog.select("product_id"), "product_id", "full")
     return CatalogFeatures(catalog).add_to(products.withColumn("n_purchases", or_zero("n_purchases")))

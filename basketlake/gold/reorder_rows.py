@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from basketlake.functions.numbers import or_zero
 from basketlake.gold import features
 from basketlake.gold.history import PAIR, PRIOR, TRAIN, latest_orders, orders_in
-from basketlake.operators.joins import lookup
-from basketlake.session import materialize, run_together
+from basketlake.operators.joins import lookup, require_unique
+from basketlake.session import map_together, materialize, run_together
 from basketlake.silver.zone import Silver
-from basketlake.tables import ORDERS, PRIOR_LINES, PRODUCTS
+from basketlake.tables import ORDER_TABLES, PRODUCTS, Table
 
 ORDER_FEATURES = (
     "user_product_reorder_rate",
@@ -29,17 +29,20 @@ CLICK_FEATURES = ("session_view_count", "view_to_purchase_ratio")
 FEATURES = (*ORDER_FEATURES, *CATALOG_FEATURES, *CLICK_FEATURES)
 
 
-class RowExplosion(ValueError):
-    """A join multiplied rows, because a silver table repeats a key."""
-
-
 class ReorderRows:
-    """Builds feature rows for different targets. What they share is computed once, on construction."""
+    """Builds feature rows for different targets. What they share is computed once, on construction.
+
+    Construction raises ``RepeatedKey`` if a silver table that gets joined could multiply rows.
+    """
 
     def __init__(self, silver: Silver):
-        self._silver, self._catalog, self._clicks = run_together(
-            lambda: silver.pin(ORDERS.name, PRIOR_LINES.name),
-            lambda: features.CatalogFeatures(silver.pin(PRODUCTS.name).products),
+        def checked(table: Table) -> DataFrame:
+            return require_unique(silver.pin(table.name).table(table.name), table.key, table.name)
+
+        self._silver = silver
+        _, self._catalog, self._clicks = run_together(
+            lambda: map_together(checked, ORDER_TABLES),
+            lambda: features.CatalogFeatures(checked(PRODUCTS)),
             lambda: materialize(features.click_features(silver.events)),
         )
         self._prior = orders_in(silver.orders, PRIOR)
@@ -62,24 +65,20 @@ class ReorderRows:
         return latest_orders(orders_in(self._silver.orders, eval_set))
 
     def _rows(self, history: DataFrame, targets: DataFrame, target_lines: DataFrame | None) -> DataFrame:
-        """The finished rows, stored, after checking that the joins left exactly one row per candidate pair."""
         lines = self._silver.prior_lines
         when = targets.select("user_id", F.col("order_id").alias("target_order_id"), "order_dow", "order_hour_of_day")
         pairs, users = run_together(
             lambda: materialize(features.pair_totals(history, lines)),
             lambda: materialize(features.user_totals(history, lines).join(when, "user_id")),
         )
-        candidates = features.with_reorder_rate(pairs, users)
         products = self._catalog.add_to(features.product_totals(pairs).drop("n_purchases"))
-        rows = lookup(candidates, products, "product_id").join(self._clicks, PAIR, "left")
-        rows = rows.fillna({"session_view_count": 0}).select(*PAIR, "target_order_id", *FEATURES)
-        if target_lines is not None:
-            rows = with_label(rows, users, target_lines)
-
-        rows, expected = run_together(lambda: materialize(rows), candidates.count)
-        if (found := rows.count()) != expected:
-            raise RowExplosion(f"{expected} candidate pairs became {found} feature rows")
-        return rows
+        rows = (
+            lookup(features.with_reorder_rate(pairs, users), products, "product_id")
+            .join(self._clicks, PAIR, "left")
+            .fillna({"session_view_count": 0})
+            .select(*PAIR, "target_order_id", *FEATURES)
+        )
+        return rows if target_lines is None else with_label(rows, users, target_lines)
 
 
 def with_label(pairs: DataFrame, targets: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ SELECT
     rate AS product_global_reorder_rate,
     position AS add_to_cart_order_mean,
     coalesce(regexp_matches(product_name_clean, '(^|[^\pL\pN])organic($|[^\pL\pN])'), false)::INT AS is_organic,
-    (SELECT count(DISTINCT o.department) FROM silver_products AS o WHERE (o.department < p.department) IS NOT FALSE)::INT
+    (SELECT count(DISTINCT department) FROM silver_products WHERE (department < p.department) IS NOT FALSE)::INT
         AS department_encoded,
-    (SELECT count(DISTINCT o.aisle) FROM silver_products AS o WHERE (o.aisle < p.aisle) IS NOT FALSE)::INT
+    (SELECT count(DISTINCT aisle) FROM silver_products WHERE (aisle < p.aisle) IS NOT FALSE)::INT
         AS aisle_encoded
 FROM silver_products AS p FULL JOIN bought USING (product_id)

@@ -9,7 +9,14 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.functions.json_fields import elements, integer_field, parse_document, string_field, whole_number_field
+from basketlake.functions.json_fields import (
+    as_array,
+    as_bare_integer,
+    as_object,
+    as_string,
+    as_whole_number,
+    parse_document,
+)
 from basketlake.functions.numbers import or_zero, total
 from basketlake.functions.rules import failed_rules
 from basketlake.operators.frames import conform, stack, with_computed
@@ -30,22 +37,24 @@ _LINEAGE = {"_extract_id": "bigint", "_page": "int", "_position": "int"}
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Every answer of a known endpoint with its ``records``, null if it is unusable, and a page's ``total``."""
     known = responses.where(F.col("endpoint").isin([table.name for table in CATALOG_TABLES]))
-    parsed = with_computed(known, body=F.when(F.col("status") == OK, parse_document(F.col("body"))))
-    body, paged = F.col("body"), F.col("endpoint") == PRODUCTS.name
-    page_total = F.when(paged, integer_field(body, "total", allow_quoted=False))
-    records = F.when(~paged, elements(body)).when(page_total.isNotNull(), elements(body, "$.items"))
+    paged, envelope = F.col("endpoint") == PRODUCTS.name, F.col("envelope")
+    parsed = with_computed(known, body=F.when(F.col("status") == OK, parse_document("body")))
+    parsed = with_computed(parsed, envelope=F.when(paged, as_object(F.col("body"), ["total", "items"])))
+    page_total = as_bare_integer(envelope["total"])
+    records = as_array(F.when(~paged, F.col("body")).when(page_total.isNotNull(), envelope["items"]))
     return parsed.select(*_ANSWER, page_total.alias("total"), records.alias("records"))
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:
     """One row per record with its ``position`` from 1 and all catalog fields, null where missing or mistyped."""
     kinds = {name: kind for table in CATALOG_TABLES for name, kind in table.columns.items()}
+    exploded = parsed.select(*_ANSWER, F.posexplode("records").alias("index", "record"))
+    objects = with_computed(exploded, record=as_object(F.col("record"), kinds))
     fields = [
-        (string_field if kind == "string" else whole_number_field)(F.col("record"), name).alias(name)
+        (as_string if kind == "string" else as_whole_number)(F.col(f"record.{name}")).alias(name)
         for name, kind in kinds.items()
     ]
-    exploded = parsed.select(*_ANSWER, F.posexplode("records").alias("index", "record"))
-    return exploded.select(*_ANSWER, (F.col("index") + 1).alias("position"), *fields)
+    return objects.select(*_ANSWER, (F.col("index") + 1).alias("position"), *fields)
 
 
 def check_records(responses: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def judge_lines(lines: DataFrame, table: Table, loaded: Callable[[Table], DataFr
     """
     parsed = parse_lines(lines, table)
     for column, parent in table.foreign_keys.items():
-        known = loaded(parent).select(column, F.lit(True).alias(f"known_{column}"))
+        known = loaded(parent).select(column).distinct().withColumn(f"known_{column}", F.lit(True))
         parsed = lookup(parsed, known, column)
     faults = F.sort_array(F.array_compact(F.array(*[_fault(table, name) for name in table.columns])))
     reasons = F.when(F.col("well_formed"), faults).otherwise(F.lit(["malformed"]))

@@ -13,7 +13,7 @@ from basketlake.operators.dedup import first_per_key
 from basketlake.session import map_together, materialize, run_together
 from basketlake.sources.keyed import KeyedStore
 from basketlake.sources.lake import Lake
-from basketlake.tables import DIMENSIONS, ORDER_TABLES, PRODUCTS, RUN_DATE, Table
+from basketlake.tables import CATALOG_TABLES, ORDER_TABLES, RUN_DATE, Table
 
 
 class RejectedLines(ValueError):
@@ -25,41 +25,45 @@ def load_orders(lake: Lake, lines: DataFrame, store: KeyedStore, run_time: datet
 
     Refused lines go to the lake's quarantine. With ``strict`` they also stop the load before it inserts.
     """
-    figures = _load_tables(lake, lines, store, ORDER_TABLES, run_time, strict)
+    figures = _load(lake, lines, store, ORDER_TABLES, run_time, strict)
     lake.report("load_orders", figures)
     return figures
 
 
 def load_catalog(lake: Lake, lines: DataFrame, store: KeyedStore, run_time: datetime, strict: bool = False) -> dict:
-    """Load aisles and departments, and then the products whose foreign keys point to stored rows."""
-    figures = _load_tables(lake, lines, store, DIMENSIONS, run_time, strict)
-    figures |= _load_tables(lake, lines, store, [PRODUCTS], run_time, strict)
+    """Load aisles and departments, and then the products whose foreign keys point to loaded rows."""
+    figures = _load(lake, lines, store, CATALOG_TABLES, run_time, strict)
     lake.report("load_catalog", figures)
     return figures
 
 
-def _load_tables(
+def _load(
     lake: Lake, lines: DataFrame, store: KeyedStore, tables: Sequence[Table], run_time: datetime, strict: bool
 ) -> dict:
-    judged = dict(zip(tables, map_together(lambda table: materialize(judge_lines(lines, table, store.read)), tables)))
+    parents_first = [[table for table in tables if bool(table.foreign_keys) == child] for child in (False, True)]
+    judged: dict[Table, DataFrame] = {}
+
+    def after_load(parent: Table) -> DataFrame:
+        return store.read(parent).union(accepted_rows(judged[parent], parent))
 
     def screen(table: Table) -> dict:
         attempted, rejected = judged[table].agg(F.count("*"), F.count_if(F.array_size("reasons") > 0)).first()
         lake.quarantine(f"csv_lines/{table.name}", rejected_lines(judged[table]), run_time)
         return {"attempted": attempted, "rejected": rejected}
 
-    def insert(table: Table) -> int:
-        return store.insert_absent(table, accepted_rows(judged[table], table))
+    def insert(table: Table) -> tuple[Table, int]:
+        return table, store.insert_absent(table, accepted_rows(judged[table], table))
 
-    if strict:
-        counts = map_together(screen, tables)
-        refused = {table.file_name: count["rejected"] for table, count in zip(tables, counts) if count["rejected"]}
-        if refused:
-            raise RejectedLines(f"lines refused per file: {refused}; they are in the lake's quarantine")
-        inserted = map_together(insert, tables)
-    else:
-        counts, inserted = run_together(lambda: map_together(screen, tables), lambda: map_together(insert, tables))
-    return {table.name: {**count, "inserted": new} for table, count, new in zip(tables, counts, inserted)}
+    for table in tables:
+        store.create(table)
+    for group in parents_first:
+        judged |= zip(group, map_together(lambda table: materialize(judge_lines(lines, table, after_load)), group))
+    counts = dict(zip(tables, map_together(screen, tables)))
+    refused = {table.file_name: count["rejected"] for table, count in counts.items() if count["rejected"]}
+    if strict and refused:
+        raise RejectedLines(f"lines refused per file: {refused}; they are in the lake's quarantine")
+    inserted = dict(outcome for group in parents_first for outcome in map_together(insert, group))
+    return {table.name: {**counts[table], "inserted": inserted[table]} for table in tables}
 
 
 def with_insertion_day(table: Table) -> Table:
@@ -72,14 +76,15 @@ def insert_batches(store: KeyedStore, table: Table, snapshots: DataFrame, days:
 
     Rows that lack a required value are refused. Of a new key's rows in one batch, the smallest wins.
     """
-    complete = present(table.required)
+    complete, target = present(table.required), with_insertion_day(table)
+    store.create(target)
 
     def insert(day: date) -> dict:
         batch = snapshots.where(F.col(RUN_DATE) == day).select(*table.columns)
-        rows = first_per_key(batch.where(complete), table.key, []).withColumn("inserted_on", F.lit(day))
+        rows = first_per_key(batch.where(complete), table.key).withColumn("inserted_on", F.lit(day))
         (attempted, refused), inserted = run_together(
             batch.agg(F.count("*"), F.count_if(~complete)).first,
-            lambda: store.insert_absent(with_insertion_day(table), rows),
+            lambda: store.insert_absent(target, rows),
         )
         return {"run_date": day, "attempted": attempted, "refused": refused, "inserted": inserted}
 

@@ -53,7 +53,7 @@ def feature_drift(baseline: DataFrame, rows: DataFrame, threshold: float = PSI_T
     before = baseline.select("feature", "n_rows", "shares").toDF("feature", "n_baseline", "before")
     after = _histograms(rows, bounds).select("feature", "n_rows", "shares").toDF("feature", "n_current", "after")
     psi = F.when((F.col("n_baseline") > 0) & (F.col("n_current") > 0), _psi("before", "after"))
-    return _with_verdict(before.join(after, "feature").select("feature", "n_baseline", "n_current", psi.alias("psi")), threshold)
+    return _with_verdict(before.join(after, "feature").withColumn("psi", psi).drop("before", "after"), threshold)
 
 
 def _histograms(rows: DataFrame, bounds: Bounds) -> DataFrame:
@@ -67,7 +67,7 @@ def _histograms(rows: DataFrame, bounds: Bounds) -> DataFrame:
         [record(number=i, feature=name, lo=lo, hi=hi) for i, (name, (lo, hi)) in enumerate(bounds.items())],
         "number int, feature string, lo double, hi double",
     )
-    return features.join(found, "number", "left").select("feature", "lo", "hi", or_zero("n_rows").alias("n_rows"), "shares")
+    return features.join(found, "number", "left").withColumn("n_rows", or_zero("n_rows")).drop("number")
 
 
 def _bin(value: Column, lo: float | None, hi: float | None) -> Column:
@@ -85,8 +85,8 @@ def event_mix_drift(daily_counts: DataFrame, threshold: float = PSI_THRESHOLD) -
     first_day = daily_counts.agg(F.min("event_date")).scalar()
     baseline = daily_counts.where(F.date_diff("event_date", first_day) < BASELINE_DAYS).agg(shares).scalar()
     days = daily_counts.groupBy("event_date").agg(F.sum("n_events").alias("n_events"), shares.alias("shares"))
-    compared = days.withColumn("baseline", baseline).select("event_date", "n_events", _psi("baseline", "shares").alias("psi"))
-    return _with_verdict(compared, threshold)
+    compared = days.withColumn("baseline", baseline).withColumn("psi", _psi("baseline", "shares"))
+    return _with_verdict(compared.drop("baseline", "shares"), threshold)
 
 
 def _psi(baseline_shares: str, current_shares: str) -> Column:

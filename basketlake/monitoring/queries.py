@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlake.gold.history import TRAIN
 from basketlake.gold.reorder_rows import ReorderRows
 from basketlake.monitoring import jobs
-from basketlake.session import run_together
+from basketlake.session import materialize, run_together
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import Lake
 
@@ -18,5 +18,8 @@ def feature_baseline_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each feature of the rows to be predicted has moved from the rows that models are fitted on."""
     lake, rows = Lake.scratch(spark), ReorderRows(Silver.of_exports(spark, sf_dir))
-    _, current = run_together(lambda: jobs.write_histograms(lake, rows.for_fitting()), lambda: rows.for_scoring(TRAIN))
+    _, current = run_together(
+        lambda: jobs.write_histograms(lake, materialize(rows.for_fitting())),
+        lambda: materialize(rows.for_scoring(TRAIN)),
+    )
     return jobs.check_features(lake, current)

@@ -2,27 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_first(day: str) -> Column:
-    """A preference for the latest date."""
-    return -F.unix_date(day)
-
-
-def first_per_key(frame: DataFrame, key: Sequence[str], prefer: Sequence[Column | str]) -> DataFrame:
-    """Keep, per key, the row that sorts first by ``prefer`` and then by its other columns, nulls last.
+def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Keep, per key, the row that sorts first by the ``order`` columns and then by all others, nulls last.
 
     The order is total, so the winner does not depend on the order of the rows. It is found by an aggregate
     and not by a window: every task passes on one candidate per key, however many copies the key has.
     """
-    values = [name for name in frame.columns if name not in key]
-    criteria = {item if isinstance(item, str) else f"_prefer_{i}": item for i, item in enumerate(prefer)}
-    criteria.update({name: name for name in values})
-    fields = []
-    for name, criterion in criteria.items():
-        value = F.col(criterion) if isinstance(criterion, str) else criterion
-        fields += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
-    winners = frame.groupBy(*key).agg(F.min(F.struct(fields)).alias("_winner"))
-    return winners.select([name if name in key else F.col("_winner")[name].alias(name) for name in frame.columns])
+    columns = frame.columns
+    criteria = [name for name in dict.fromkeys([*order, *columns]) if name not in key]
+    candidate = ", ".join(f"`{name}` IS NULL, `{name}`" for name in criteria)
+    winners = frame.groupBy(*key).agg(F.expr(f"min(struct({candidate})) AS _winner"))
+    return winners.selectExpr(*[f"`{name}`" if name in key else f"_winner.`{name}`" for name in columns])
+
+
+def newest_per_key(frame: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """Keep, per key, the smallest row of the latest ``day``, without that column."""
+    return first_per_key(frame.withColumn(day, -F.unix_date(day)), key, [day]).drop(day)

@@ -24,15 +24,19 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def conform(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns and types. Absent columns and values that do not fit become null."""
     stored = dict(frame.dtypes)
+    if list(stored.items()) == list(columns.items()):
+        return frame
 
-    def converted(name: str, kind: str) -> Column:
+    def converted(name: str, kind: str) -> Column | str:
+        if stored.get(name) == kind:
+            return name
         if name not in stored:
-            return F.lit(None).cast(kind)
+            return F.lit(None).cast(kind).alias(name)
         if stored[name] == "string" and kind in _INTEGER_TYPES:
-            return parse_field(F.col(name), kind)
-        return F.col(name).try_cast(kind)
+            return parse_field(F.col(name), kind).alias(name)
+        return F.col(name).try_cast(kind).alias(name)
 
-    return frame.select([converted(name, kind).alias(name) for name, kind in columns.items()])
+    return frame.select([converted(name, kind) for name, kind in columns.items()])
 
 
 def record(**fields: Column | str | float | None) -> Column:

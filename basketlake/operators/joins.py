@@ -11,6 +11,17 @@ from basketlake.functions.numbers import or_zero, total
 _ANY_NUMBER_OF_PARTITIONS = 1 << 20
 
 
+class RepeatedKey(ValueError):
+    """A table repeats its key, so a join to it would multiply rows."""
+
+
+def require_unique(table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Return ``table`` if it has one row per key, and raise ``RepeatedKey`` otherwise."""
+    if repeated := table.groupBy(*key).count().agg(F.count_if(F.col("count") > 1)).first()[0]:
+        raise RepeatedKey(f"{repeated} keys come more than once in {name}")
+    return table
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``facts``, in which one key may hold any share of the rows, to a table with few rows per key.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
 from basketlake.operators.joins import lookup
+from basketlake.session import materialize
 
 DEFAULT_SEED = 42
 ROWS_PER_BAND = 500_000
@@ -30,19 +31,29 @@ def draw(
         {"_stratum": F.struct(F.lit(0).alias("_all"), *strata), "_ticket": F.xxhash64(F.lit(seed), *key)}
     )
     sizes = ticketed.groupBy("_stratum").agg(F.count("*").alias("_size"))
-    fraction = F.shiftrightunsigned(F.col("_ticket").bitwiseXOR(-(1 << 63)), 32) / float(1 << 32)
-    banded = lookup(ticketed, sizes, "_stratum", "inner").withColumn(
-        "_band", F.floor(fraction * F.ceil(F.col("_size") / rows_per_band))
+    large = materialize(sizes.where(F.col("_size") > rows_per_band))
+    if large.isEmpty():
+        stratum = Window.partitionBy("_stratum")
+        drawn = F.row_number().over(stratum.orderBy("_ticket", *key)) <= quota(F.count("*").over(stratum))
+        return ticketed.select(*frame.columns, drawn.alias("drawn"))
+
+    fraction = F.col("_ticket") / float(1 << 64) + 0.5
+    banded = lookup(ticketed, large, "_stratum").withColumn(
+        "_band", F.floor(fraction * or_zero("_size") / rows_per_band)
     )
-
     earlier_bands = Window.partitionBy("_stratum").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        banded.where(F.col("_size") > rows_per_band)
+        banded.where(F.isnotnull("_size"))
         .groupBy("_stratum", "_band")
         .count()
         .select("_stratum", "_band", F.sum("count").over(earlier_bands).alias("_before"))
     )
-    in_band = F.row_number().over(Window.partitionBy("_stratum", "_band").orderBy("_ticket", *key))
-    ranked = banded.withColumn("_in_band", in_band).join(offsets, ["_stratum", "_band"], "left")
+    band = Window.partitionBy("_stratum", "_band")
+    ranked = banded.withColumns(
+        {
+            "_in_band": F.row_number().over(band.orderBy("_ticket", *key)),
+            "_size": F.coalesce("_size", F.count("*").over(band)),
+        }
+    ).join(offsets, ["_stratum", "_band"], "left")
     drawn = or_zero("_before") + F.col("_in_band") <= quota(F.col("_size"))
     return ranked.select(*frame.columns, drawn.alias("drawn"))

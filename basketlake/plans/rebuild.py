@@ -42,15 +42,15 @@ def lake_stages(lake: Lake, inputs: Inputs, run_time: datetime) -> Stages:
         if inputs.catalog_responses is not None:
             land_extracts(lake, inputs.catalog_responses)
 
+    def land_clicks() -> None:
+        start_landing(lake, read_records(lake.spark, inputs.click_source)).awaitTermination()
+
     return {
         "load": {
             "load_orders": partial(load_orders, lake, inputs.csv_lines, store, run_time),
             "load_catalog": partial(load_catalog, lake, inputs.csv_lines, store, run_time),
         },
-        BRONZE: {
-            "snapshot_tables": snapshot,
-            "land_clicks": lambda: start_landing(lake, read_records(lake.spark, inputs.click_source)).awaitTermination(),
-        },
+        BRONZE: {"snapshot_tables": snapshot, "land_clicks": land_clicks},
         SILVER: {
             **{f"clean_{t.name}": partial(cleaning.write_order_table, lake, bronze, t, run_time) for t in ORDER_TABLES},
             "clean_products": partial(cleaning.write_products, lake, bronze, run_time),

@@ -44,7 +44,7 @@ def retrain(
 def roll_back(lake: Lake) -> dict:
     """Serve the previous run's recommendations and reorder model again, and return that release."""
     release = Releases(lake, SERVED).roll_back()
-    Releases(lake, reorder.CHAMPION).publish(release["reorder_model"])
+    reorder.champions(lake).publish(release["reorder_model"])
     return release
 
 
@@ -59,8 +59,8 @@ def _stages(lake: Lake, inputs: Inputs, run_time: datetime, seed: int, n_trials:
         run_together(partial(write_splits, lake, fitting, testing, seed), partial(write_histograms, lake, fitting))
 
     def reorder_models() -> None:
-        splits = Splits.of(lake.read(GOLD, ML_SPLITS))
-        reorder.promote_champion(lake, reorder.train_challengers(lake, splits, seed, run_time, n_trials), splits.test)
+        trainer = reorder.Trainer(lake, Splits.of(lake.read(GOLD, ML_SPLITS)), seed, run_time)
+        reorder.hold_contest(lake, trainer.challengers(n_trials), trainer.splits.test)
 
     def recommenders() -> None:
         neighbours = recommend.write_neighbours(lake, lake.read(GOLD, gold.PRODUCT_VECTORS))
@@ -68,7 +68,8 @@ def _stages(lake: Lake, inputs: Inputs, run_time: datetime, seed: int, n_trials:
         recommend.export_lists(lake, lists.hybrid, export)
 
     def release() -> None:
-        champion = Releases(lake, reorder.CHAMPION).current()
+        reorder.crown_winners(lake)
+        champion = reorder.champions(lake).current()
         Releases(lake, SERVED).publish({"reorder_model": champion, "recommendations": lake.path(EXPORTS, export)})
 
     stages = dict(lake_stages(lake, inputs, run_time))

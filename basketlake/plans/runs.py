@@ -33,7 +33,8 @@ class Run:
 
     def status(self, step: str) -> str:
         """``finished``, ``failed`` or ``pending``."""
-        return next((state for state in ("finished", "failed") if self._files.exists(self._file(step, state))), "pending")
+        recorded = (state for state in ("finished", "failed") if self._files.exists(self._file(step, state)))
+        return next(recorded, "pending")
 
     def _file(self, step: str, state: str) -> str:
         return f"{self._path}/{step}.{state}.json"

@@ -57,7 +57,8 @@ def schema_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_explosion_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether joining lines to orders or products would multiply rows, before and after cleaning."""
     raw = RawExports(spark, sf_dir)
-    return stack({"bronze": gates.line_joins(raw.read), "silver": gates.line_joins(gates.silver_keys(raw.read))}, "zone")
+    zones = {"bronze": raw.read, "silver": gates.silver_keys(raw.read)}
+    return stack({zone: gates.line_joins(rows_of) for zone, rows_of in zones.items()}, "zone")
 
 
 def quarantine_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:

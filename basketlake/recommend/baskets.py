@@ -42,8 +42,8 @@ def bought_together(
     best = lookup(best, holding.toDF("product_id", "own_baskets"), "product_id", "inner")
     best = lookup(best, holding.toDF("other_id", "other_baskets"), "other_id", "inner")
     confidence = F.col("n_together") / F.col("own_baskets")
-    lift = confidence * n_baskets / F.col("other_baskets")
-    return best.select("product_id", "rank", "other_id", "n_together", confidence.alias("confidence"), lift.alias("lift"))
+    lift = (confidence * n_baskets / F.col("other_baskets")).alias("lift")
+    return best.select("product_id", "rank", "other_id", "n_together", confidence.alias("confidence"), lift)
 
 
 def _count_pairs(lines: DataFrame, large: DataFrame, chunk_size: int) -> DataFrame:

@@ -11,7 +11,7 @@ from basketlake.operators.sampling import DEFAULT_SEED
 from basketlake.reorder import jobs, metrics
 from basketlake.reorder.boosting import ReorderModel
 from basketlake.reorder.splits import Splits, write_splits
-from basketlake.session import run_together
+from basketlake.session import materialize, run_together
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import Lake
 from basketlake.tables import ORDERS
@@ -21,17 +21,25 @@ _REPEAT_RATE = "user_product_reorder_rate"
 
 def _split_rows(lake: Lake, sf_dir: str) -> DataFrame:
     rows = ReorderRows(Silver.of_exports(lake.spark, sf_dir))
-    return write_splits(lake, *run_together(rows.for_fitting, rows.for_testing), DEFAULT_SEED)
+    fitting, testing = run_together(lambda: materialize(rows.for_fitting()), lambda: materialize(rows.for_testing()))
+    return write_splits(lake, fitting, testing, DEFAULT_SEED)
 
 
-def _fitting_splits(lake: Lake, rows: ReorderRows) -> Splits:
-    return Splits.of(write_splits(lake, rows.for_fitting(), None, DEFAULT_SEED))
+def _trainer(spark: SparkSession, sf_dir: str) -> jobs.Trainer:
+    lake = Lake.scratch(spark)
+    return jobs.Trainer(lake, Splits.of(_split_rows(lake, sf_dir)), DEFAULT_SEED, now())
+
+
+def _trainer_without_test_rows(spark: SparkSession, rows: ReorderRows) -> jobs.Trainer:
+    lake = Lake.scratch(spark)
+    splits = Splits.of(write_splits(lake, materialize(rows.for_fitting()), None, DEFAULT_SEED))
+    return jobs.Trainer(lake, splits, DEFAULT_SEED, now())
 
 
 def _repeat_rate_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test rows scored by how often the user has bought the product: the rule that a model has to beat."""
     silver = Silver.of_exports(spark, sf_dir).pin(ORDERS.name)
-    targets = latest_orders(orders_in(silver.orders, TRAIN)).select("user_id", F.col("order_id").alias("target_order_id"))
+    targets = latest_orders(orders_in(silver.orders, TRAIN)).withColumnRenamed("order_id", "target_order_id")
     pairs = interaction_matrix(silver).withColumnRenamed("purchase_count", "n_purchases")
     rated = with_reorder_rate(pairs, order_counts(silver.orders).join(targets, "user_id"))
     return with_label(rated, targets, silver.train_lines)
@@ -45,14 +53,12 @@ def ml_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reorder_baseline_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline model's probability and verdict for every test row."""
-    lake = Lake.scratch(spark)
-    return jobs.train_and_test(lake, "baseline", Splits.of(_split_rows(lake, sf_dir)), DEFAULT_SEED, now())
+    return _trainer(spark, sf_dir).train_and_test("baseline")
 
 
 def reorder_primary_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The primary model's probability and verdict for every test row."""
-    lake = Lake.scratch(spark)
-    return jobs.train_and_test(lake, "primary", Splits.of(_split_rows(lake, sf_dir)), DEFAULT_SEED, now())
+    return _trainer(spark, sf_dir).train_and_test("primary")
 
 
 def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,35 +73,31 @@ def precision_recall_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline model's features ranked by Shapley importance on the test rows."""
-    lake = Lake.scratch(spark)
-    splits = Splits.of(_split_rows(lake, sf_dir))
-    return jobs.explain(lake, jobs.train_preset(lake, "baseline", splits.train, DEFAULT_SEED, now()), splits.test)
+    trainer = _trainer(spark, sf_dir)
+    return jobs.explain(trainer.lake, trainer.train("baseline"), trainer.splits.test)
 
 
 def hyperparameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The settings and validation figures of 20 trials."""
-    lake = Lake.scratch(spark)
-    splits = _fitting_splits(lake, ReorderRows(Silver.of_exports(spark, sf_dir)))
-    _, trials = jobs.tune(lake, splits, DEFAULT_SEED, now())
+    _, trials = _trainer_without_test_rows(spark, ReorderRows(Silver.of_exports(spark, sf_dir))).tune()
     return trials
 
 
 def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline, primary and tuned models on the same test rows, and the champion among them."""
-    lake = Lake.scratch(spark)
-    splits = Splits.of(_split_rows(lake, sf_dir))
-    return jobs.promote_champion(lake, jobs.train_challengers(lake, splits, DEFAULT_SEED, now()), splits.test)
+    trainer = _trainer(spark, sf_dir)
+    return jobs.promote_champion(trainer.lake, trainer.challengers(), trainer.splits.test)
 
 
 def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What catalog and click features add to the primary model's F1."""
-    lake = Lake.scratch(spark)
-    return jobs.ablate(lake, Splits.of(_split_rows(lake, sf_dir)), DEFAULT_SEED)
+    return _trainer(spark, sf_dir).ablate()
 
 
 def predict_test_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every unlabelled test order, which earlier products the saved primary model expects in it."""
-    lake, rows = Lake.scratch(spark), ReorderRows(Silver.of_exports(spark, sf_dir))
-    splits, unlabelled = run_together(lambda: _fitting_splits(lake, rows), lambda: rows.for_scoring(TEST))
-    saved = jobs.train_preset(lake, "primary", splits.train, DEFAULT_SEED, now())
-    return jobs.predict_baskets(lake, ReorderModel.load(spark, saved.path), splits.validation, unlabelled)
+    rows = ReorderRows(Silver.of_exports(spark, sf_dir))
+    trainer = _trainer_without_test_rows(spark, rows)
+    saved, unlabelled = run_together(lambda: trainer.train("primary"), lambda: materialize(rows.for_scoring(TEST)))
+    model = ReorderModel.load(spark, saved.path)
+    return jobs.predict_baskets(trainer.lake, model, trainer.splits.validation, unlabelled)

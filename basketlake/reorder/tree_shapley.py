@@ -46,7 +46,8 @@ def leaves(tree: Mapping[int, Node], at: int = 0, path: Mapping[int, tuple] | No
         yield Leaf(np.array(list(path), int), low, high, node.value * _parts(shares), node.value * shares.prod())
         return
     low, high, share = path.get(node.feature, (-inf, inf, 1.0))
-    for child, bounds in ((node.left, (low, min(high, node.threshold))), (node.right, (max(low, node.threshold), high))):
+    branches = {node.left: (low, min(high, node.threshold)), node.right: (max(low, node.threshold), high)}
+    for child, bounds in branches.items():
         yield from leaves(tree, child, {**path, node.feature: (*bounds, share * tree[child].rows / node.rows)})
 
 

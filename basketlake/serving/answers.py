@@ -7,6 +7,7 @@ from basketlake.operators.frames import record
 from basketlake.operators.joins import lookup
 from basketlake.operators.paging import with_pages
 from basketlake.recommend.content import neighbour_lists
+from basketlake.tables import PRODUCTS
 
 DEFAULT_PAGE_SIZE = 500
 LARGEST_PAGE = 1_000
@@ -15,7 +16,7 @@ DEFAULT_SIMILAR = 10
 
 def product_details(requests: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Each ``detail`` request's product with its raw labels, or ``found`` false. The tables have one row per id."""
-    details = lookup(lookup(products, aisles, "aisle_id"), departments, "department_id")
+    details = lookup(lookup(products.select(*PRODUCTS.columns), aisles, "aisle_id"), departments, "department_id")
     asked = requests.where(F.col("route") == "detail").select("request_id", "product_id")
     return lookup(asked, details.withColumn("found", F.lit(True)), "product_id").select(
         "request_id",

@@ -30,19 +30,36 @@ def filter_products(products: DataFrame, department_id: int | None = None, aisle
     return products
 
 
+def one_page(products: DataFrame, page: int, page_size: int) -> DataFrame:
+    """One page of products by rising id, each with the ``total`` of all. A page past the end has no rows."""
+    _check_page_sizes([page_size])
+    if page < 1:
+        raise ValueError("pages are numbered from 1")
+    numbered = _numbered(products)
+    return numbered.where(F.ceil(F.col("position") / page_size) == page).drop("position").orderBy("product_id")
+
+
 def json_pages(products: DataFrame, page_sizes: Sequence[int]) -> DataFrame:
     """All products by rising id, cut into pages of each size, with each page's envelope as ``body``."""
-    if not all(1 <= size <= LARGEST_PAGE for size in page_sizes):
-        raise ValueError(f"page sizes must lie between 1 and {LARGEST_PAGE}")
-    numbered = with_position(products.select(*PRODUCTS.columns), ["product_id"])
+    _check_page_sizes(page_sizes)
     pages = (
-        numbered.withColumn("page_size", F.explode(F.lit(sorted(set(page_sizes)))))
-        .groupBy("page_size", F.ceil(F.col("position") / F.col("page_size")).cast("int").alias("page"))
+        _numbered(products)
+        .withColumn("page_size", F.explode(F.lit(sorted(set(page_sizes)))))
+        .groupBy("page_size", F.ceil(F.col("position") / F.col("page_size")).cast("int").alias("page"), "total")
         .agg(in_order(F.struct(*PRODUCTS.columns), "position").alias("items"))
-        .withColumn("total", numbered.agg(F.count("*")).scalar())
     )
     body = F.to_json(F.struct("total", "page", "page_size", "items"), {"ignoreNullFields": "false"})
-    return pages.select("page_size", "page", "total", F.col("items.product_id").alias("product_ids"), body.alias("body"))
+    return pages.withColumns({"product_ids": F.col("items.product_id"), "body": body}).drop("items")
+
+
+def _numbered(products: DataFrame) -> DataFrame:
+    numbered = with_position(products.select(*PRODUCTS.columns), ["product_id"])
+    return numbered.withColumn("total", numbered.agg(F.count("*")).scalar())
+
+
+def _check_page_sizes(page_sizes: Sequence[int]) -> None:
+    if not all(1 <= size <= LARGEST_PAGE for size in page_sizes):
+        raise ValueError(f"page sizes must lie between 1 and {LARGEST_PAGE}")
 
 
 def export_pages(lake: Lake, products: DataFrame, page_sizes: Sequence[int]) -> DataFrame:

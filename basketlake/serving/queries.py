@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.recommend.queries import similar_products
 from basketlake.serving import answers, catalog
-from basketlake.silver.products import current_labels, current_products
+from basketlake.silver.products import current_products, raw_labels
 from basketlake.sources.bronze import RawExports
 from basketlake.sources.lake import Lake
-from basketlake.tables import DIMENSIONS, PRODUCTS
+from basketlake.tables import PRODUCTS
 
 EXPORTED_PAGE_SIZES = (answers.DEFAULT_PAGE_SIZE, 5)
 
 
-def _raw_labels(raw: RawExports) -> dict[str, DataFrame]:
-    return {table.name: current_labels(raw.read(table), table) for table in DIMENSIONS}
-
-
 def product_detail_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answer to every request for one product."""
     raw = RawExports(spark, sf_dir)
-    return answers.product_details(raw.requests(), current_products(raw.read(PRODUCTS)), **_raw_labels(raw))
+    return answers.product_details(raw.requests(), current_products(raw.read(PRODUCTS)), **raw_labels(raw))
 
 
 def product_listing_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +31,7 @@ def similar_product_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def list_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All aisles and all departments by rising id, with their raw labels."""
-    return catalog.dimension_lists(_raw_labels(RawExports(spark, sf_dir)))
+    return catalog.dimension_lists(raw_labels(RawExports(spark, sf_dir)))
 
 
 def json_page_export(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a field is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Tables of ids hold 300,000 rows per megabyte, so even a small file or shuffle is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -69,6 +72,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan with too few splits out to all cores, before costly work per row. A large scan stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def map_together(action: Callable[[Any], Any], items: Iterable, at_once: int = 8) -> list:
     """Run one Spark action per item side by side and return the results in order.
 

@@ -1,13 +1,16 @@
 """Click events and sessions. The batch and the streaming jobs share these steps."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.functions.json_fields import integer_field, is_missing, is_object, parse_document, string_field
+from basketlake.functions.json_fields import as_integer, as_object, as_string, is_missing, parse_document
 from basketlake.functions.rules import failed_rules
 from basketlake.functions.times import iso_instant, utc_day
 from basketlake.operators.dedup import first_per_key
 from basketlake.operators.frames import with_computed
+from basketlake.session import spread
 
 VIEW, ADD_TO_CART, PURCHASE = "view", "add_to_cart", "purchase"
 EVENT_TYPES = (VIEW, "search", ADD_TO_CART, "remove_from_cart", PURCHASE)
@@ -23,6 +26,7 @@ EVENT_FIELDS = {
 DAY_PARTITIONS = ("year", "month", "day")
 EVENT_COLUMNS = {**EVENT_FIELDS, "arrived_at": "timestamp", **dict.fromkeys(DAY_PARTITIONS, "int")}
 SESSION = ["user_id", "session_id"]
+IDLE_GAP = timedelta(minutes=30)
 
 
 def is_type(*event_types: str) -> Column:
@@ -32,29 +36,20 @@ def is_type(*event_types: str) -> Column:
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Raw records with their payload's fields, and ``reasons``: ``malformed`` or the fields that fail."""
-    event = F.col("event")
-    parsed = with_computed(records.select("record_id", "arrived_at", "payload"), event=parse_document(F.col("payload")))
-    fields = with_computed(
-        parsed,
-        event_id=string_field(event, "event_id"),
-        user_id=integer_field(event, "user_id"),
-        session_id=string_field(event, "session_id"),
-        event_type=string_field(event, "event_type"),
-        product_id=integer_field(event, "product_id"),
-        event_ts=iso_instant(string_field(event, "event_ts")),
-        is_object=is_object(event),
-        without_product=is_missing(event, "product_id"),
-    )
+    event, raw = F.col("event"), ["record_id", "arrived_at", "payload"]
+    parsed = with_computed(spread(records.select(raw)), event=as_object(parse_document("payload"), EVENT_FIELDS))
+    values = {name: (as_integer if kind == "bigint" else as_string)(event[name]) for name, kind in EVENT_FIELDS.items()}
+    fields = with_computed(with_computed(parsed, **values), event_ts=iso_instant(F.col("event_ts")))
     rules = {
         "event_id": F.col("event_id") != "",
-        "user_id": F.col("user_id").isNotNull(),
+        "user_id": F.isnotnull("user_id"),
         "session_id": F.col("session_id") != "",
         "event_type": is_type(*EVENT_TYPES),
-        "product_id": F.col("product_id").isNotNull() | F.col("without_product"),
-        "event_ts": F.col("event_ts").isNotNull(),
+        "product_id": F.isnotnull("product_id") | is_missing(event["product_id"]),
+        "event_ts": F.isnotnull("event_ts"),
     }
-    reasons = F.when(F.col("is_object"), failed_rules(rules)).otherwise(F.lit(["malformed"]))
-    return fields.select("record_id", "arrived_at", "payload", *EVENT_FIELDS, reasons.alias("reasons"))
+    reasons = F.when(event.isNotNull(), failed_rules(rules)).otherwise(F.lit(["malformed"]))
+    return fields.select(*raw, *EVENT_FIELDS, reasons.alias("reasons"))
 
 
 def valid_events(judged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Rows are checked before copies are dropped, so a valid older copy beats an inval
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.dedup import first_per_key, newest_first
+from basketlake.operators.dedup import newest_per_key
 from basketlake.operators.frames import conform
 from basketlake.silver.rules import passing_rows
 from basketlake.tables import ORDERS, PRIOR_LINES, RUN_DATE
@@ -22,7 +22,7 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
             "days_since_prior_order": F.nanvl("days_since_prior_order", F.lit(None)),
         }
     )
-    return conform(first_per_key(valid, ORDERS.key, [newest_first(RUN_DATE)]), ORDER_COLUMNS)
+    return conform(newest_per_key(valid, ORDERS.key, RUN_DATE), ORDER_COLUMNS)
 
 
 def clean_lines(bronze: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def clean_lines(bronze: DataFrame) -> DataFrame:
     into one integer, and its minimum runs as a hash aggregate where comparing structs would need two sorts.
     """
     choice = (
-        F.shiftleft(newest_first(RUN_DATE).cast("bigint"), 16)
+        F.shiftleft(-F.unix_date(RUN_DATE).cast("bigint"), 16)
         + F.shiftleft(F.col("add_to_cart_order").cast("bigint"), 1)
         + F.col("reordered")
     )

@@ -5,22 +5,28 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.rules import present
 from basketlake.functions.text import normalize_label, normalize_name
-from basketlake.operators.dedup import first_per_key, newest_first
+from basketlake.operators.dedup import newest_per_key
 from basketlake.operators.frames import conform
 from basketlake.operators.joins import lookup
 from basketlake.silver.rules import passing_rows
-from basketlake.tables import AISLES, DEPARTMENTS, PRODUCTS, RUN_DATE, Table
+from basketlake.sources.bronze import RawData
+from basketlake.tables import AISLES, DEPARTMENTS, DIMENSIONS, PRODUCTS, RUN_DATE, Table
 
 
 def current_products(bronze: DataFrame) -> DataFrame:
     """The newest row of every product that has an id and a name, with its values raw."""
-    return first_per_key(passing_rows(bronze, PRODUCTS), PRODUCTS.key, [newest_first(RUN_DATE)]).drop(RUN_DATE)
+    return newest_per_key(passing_rows(bronze, PRODUCTS), PRODUCTS.key, RUN_DATE)
 
 
 def current_labels(bronze: DataFrame, dimension: Table) -> DataFrame:
     """The newest raw label of every aisle or department. One row per id keeps joins from multiplying products."""
     rows = conform(bronze, dimension.bronze_columns).where(present(dimension.key))
-    return first_per_key(rows, dimension.key, [newest_first(RUN_DATE)]).drop(RUN_DATE)
+    return newest_per_key(rows, dimension.key, RUN_DATE)
+
+
+def raw_labels(raw: RawData) -> dict[str, DataFrame]:
+    """The current labels of both dimensions, under ``aisles`` and ``departments``."""
+    return {table.name: current_labels(raw.read(table), table) for table in DIMENSIONS}
 
 
 def with_clean_label(products: DataFrame, bronze: DataFrame, dimension: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from basketlake.tables import Table
 
 def silver_rules(table: Table) -> dict[str, Column]:
     """The table's rules by name: ``null_COLUMN`` for a mandatory value and ``bad_COLUMN`` for a range."""
-    mandatory = {f"null_{name}": F.col(name).isNotNull() for name in table.mandatory}
+    mandatory = {f"null_{name}": F.isnotnull(name) for name in table.mandatory}
     return mandatory | {f"bad_{name}": in_range(name, *bounds) for name, bounds in table.ranges.items()}
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.functions.json_fields import integer_field, parse_document
+from basketlake.functions.json_fields import as_bare_integer, as_object, parse_document
 from basketlake.functions.times import in_utc, run_date
 from basketlake.session import materialize
 from basketlake.tables import CATALOG_TABLES, PRODUCTS
@@ -40,7 +40,7 @@ class CatalogService:
         """
         endpoints = F.explode(F.lit([table.name for table in CATALOG_TABLES])).alias("endpoint")
         first = self._fetch(spark.range(1, 2, numPartitions=1).select(endpoints, F.col("id").alias("page")))
-        total = integer_field(parse_document(F.col("body")), "total", allow_quoted=False)
+        total = as_bare_integer(as_object(parse_document("body"), ["total"])["total"])
         n_products = first.where(F.col("status") == OK).agg(F.max(total)).first()[0] or 0
         n_pages = -(-n_products // self.page_size)
         later = spark.range(2, max(n_pages + 1, 2), numPartitions=self.connections)

@@ -1,11 +1,18 @@
-"""Delivered CSV files as a table of numbered lines."""
+"""Delivered CSV files: typed for a quick look, or as numbered lines for the loaders."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
+from basketlake.operators.frames import conform
 from basketlake.operators.joins import lookup
 from basketlake.session import materialize
+from basketlake.tables import Table
+
+
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A headed file with the table's columns, chosen by name. Values that do not fit become null unreported."""
+    return conform(spark.read.csv(path, header=True, escape='"'), table.columns)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that two spellings of one place compare equal."""
         system, location = self._locate(path)

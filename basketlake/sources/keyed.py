@@ -14,14 +14,14 @@ from basketlake.tables import Table, ddl
 class KeyedStore(Protocol):
     """Where the loaders put the source tables, and where the extract finds them."""
 
+    def create(self, table: Table) -> None:
+        """Create the table, empty, if it is missing."""
+
     def read(self, table: Table) -> DataFrame:
         """The stored rows."""
 
     def insert_absent(self, table: Table, rows: DataFrame) -> int:
-        """Create the table if it is missing, add the rows whose key is new, and return how many those were.
-
-        ``rows`` must have one row per key.
-        """
+        """Add those of ``rows``, one per key, whose key is new, and return their number."""
 
 
 class ParquetStore:
@@ -36,11 +36,11 @@ class ParquetStore:
         self.root = root.rstrip("/")
         self._files = Files(spark)
 
+    def create(self, table: Table) -> None:
+        self._files.make_folder(f"{self.root}/{table.name}")
+
     def read(self, table: Table) -> DataFrame:
-        path = f"{self.root}/{table.name}"
-        if not self._files.exists(path):
-            return no_rows(self.spark, table.columns)
-        return self.spark.read.schema(ddl(table.columns)).parquet(path)
+        return self.spark.read.schema(ddl(table.columns)).parquet(f"{self.root}/{table.name}")
 
     def insert_absent(self, table: Table, rows: DataFrame) -> int:
         written = Observation()
@@ -56,4 +56,4 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty table. Spark knows that it is empty and drops the joins with it from the plan."""
-    return spark.range(1).limit(0).select([F.lit(None).cast(kind).alias(name) for name, kind in columns.items()])
+    return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()])

@@ -56,7 +56,8 @@ def _register(lake: Lake, prefix: str, zone: str, name: str) -> Registered | Non
         + (f"PARTITIONED BY ({partitions}) " if partitions else "")
         + f"LOCATION {_literal(lake.files.qualified(path))}"
     )
-    if partitions:
+    # A table that a stream writes lists its files, and so its partitions, in a log of its own.
+    if partitions and not lake.files.exists(f"{path}/_spark_metadata"):
         lake.spark.catalog.recoverPartitions(table.identifier)
     else:
         lake.spark.catalog.refreshTable(table.identifier)

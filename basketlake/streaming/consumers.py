@@ -22,6 +22,7 @@ from basketlake.silver.clicks import (
     ADD_TO_CART,
     DAY_PARTITIONS,
     EVENT_COLUMNS,
+    IDLE_GAP,
     PURCHASE,
     SESSION,
     VIEW,
@@ -32,7 +33,6 @@ from basketlake.sources.lake import LIVE, REPORTS, Lake
 from basketlake.sources.upserts import UpsertTable
 from basketlake.tables import CLICKSTREAM, ddl
 
-IDLE_GAP = timedelta(minutes=30)
 SUGGESTIONS = 10
 
 _SESSION_COLUMNS = {"user_id": "bigint", "session_id": "string"}
@@ -115,7 +115,8 @@ class SessionUpsell:
     def update(self, events: DataFrame, batch: int) -> None:
         touched = events.where(is_type(VIEW, ADD_TO_CART, PURCHASE) & F.col("product_id").isNotNull())
         sessions = touched.select(SESSION)
-        views = touched.where(is_type(VIEW)).select(*SESSION, F.struct("event_ts", "event_id", "product_id").alias("anchor"))
+        anchor = F.struct("event_ts", "event_id", "product_id").alias("anchor")
+        views = touched.where(is_type(VIEW)).select(*SESSION, anchor)
         anchors = (
             views.union(self._table.read(sessions, before=batch).select(views.columns))
             .groupBy(SESSION)
@@ -136,7 +137,8 @@ class SessionUpsell:
         run_together(lambda: self._table.upsert(suggestions, batch), lambda: self._taken.upsert(newly_taken, batch))
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*SESSION, F.col("anchor.product_id").alias("anchor_product_id"), "suggested_ids")
+        anchor = F.col("anchor.product_id").alias("anchor_product_id")
+        return self._table.read().select(*SESSION, anchor, "suggested_ids")
 
 
 class DailyEventMix:
@@ -151,8 +153,8 @@ class DailyEventMix:
 
     def update(self, events: DataFrame, batch: int) -> None:
         new = events.select(utc_day("event_ts"), "event_type", F.lit(1))
-        counts = self._table.read(before=batch).union(new).groupBy(self._table.key).agg(F.sum("n_events").alias("n_events"))
-        self._table.replace(counts, batch)
+        counts = self._table.read(before=batch).union(new).groupBy(self._table.key)
+        self._table.replace(counts.agg(F.sum("n_events").alias("n_events")), batch)
         report_drift(self.lake, self._REPORT, event_mix_drift(self._table.read()), "event_date")
 
     def read(self) -> DataFrame:

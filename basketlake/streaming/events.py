@@ -62,7 +62,7 @@ class EventStream:
             return events
         ledger = self.lake.spark.read.schema("event_id string, batch bigint").parquet(self._ledger)
         # The batch is the small side, so it filters the ledger first and only the few resent ids come back.
-        resent = ledger.where(F.col("batch") < batch).join(judged.select("event_id").distinct(), "event_id", "left_semi")
+        resent = ledger.where(F.col("batch") < batch).join(events.select("event_id"), "event_id", "left_semi")
         return events.join(resent, "event_id", "left_anti")
 
     @staticmethod

@@ -1,7 +1,8 @@
 -- The stretches of each session without a pause of more than 30 minutes.
 -- uses: silver_clickstream
 WITH pauses AS (
-    SELECT *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id, session_id ORDER BY event_ts) AS us
+    SELECT
+        *, epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id, session_id ORDER BY event_ts) AS us
     FROM silver_clickstream
 ), visits AS (
     SELECT *, count(*) FILTER (us > 1800e6) OVER (PARTITION BY user_id, session_id ORDER BY event_ts) AS visit

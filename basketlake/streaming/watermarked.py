@@ -1,0 +1,39 @@
+"""Finished visits as an append-only feed, for readers that cannot take a row back.
+
+State stays bounded by a watermark, and the price is that events later than ``lateness`` may be dropped. The
+``Visits`` consumer counts every event, and is the table of record.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from basketlake.silver.clicks import IDLE_GAP, SESSION, as_sessions, judge_records
+from basketlake.sources.lake import LIVE, Lake
+from basketlake.streaming.records import triggered
+
+CLOSED_VISITS = "closed_visits"
+LATENESS = timedelta(hours=1)
+
+
+def closed_visits(records: DataFrame, gap: timedelta = IDLE_GAP, lateness: timedelta = LATENESS) -> DataFrame:
+    """The stream of visits, each emitted once the watermark has passed its end by ``gap``."""
+    events = (
+        judge_records(records)
+        .where(F.array_size("reasons") == 0)
+        .withWatermark("event_ts", f"{lateness.total_seconds():f} seconds")
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
+    return as_sessions(
+        events.groupBy(*SESSION, F.session_window("event_ts", f"{gap.total_seconds():f} seconds")).agg(
+            F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), F.count("*").alias("n_events")
+        )
+    )
+
+
+def start_closed_visits(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append the finished visits to ``live/closed_visits``."""
+    writer = closed_visits(records).writeStream.option("checkpointLocation", lake.path("_streams", CLOSED_VISITS))
+    return triggered(writer.format("parquet"), every).start(lake.path(LIVE, CLOSED_VISITS))

@@ -1,10 +1,12 @@
 """Comparison of Spark results with the SQL statements and with expected rows."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -33,6 +35,25 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_sort_key)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run ``frame`` and return the physical plan that Spark ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_same(found: list[dict], expected: list[dict]) -> None:
     """Both hold the same columns and the same rows in any order, up to floating-point noise."""
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
