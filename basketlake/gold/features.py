@@ -47,12 +47,10 @@ def pair_totals(history: DataFrame, lines: DataFrame) -> DataFrame:
     return totals.withColumns({"last_order_id": F.col("last.order_id"), "days_since_last_purchase": gap}).drop("last")
 
 
-def user_totals(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each user's number of orders, empty ones included, and the mean size of those that have lines."""
-    return (
-        with_basket_size(history, lines)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_prior_orders"), F.avg("basket_size").alias("user_avg_order_size"))
+def user_totals(history: DataFrame) -> DataFrame:
+    """Each user's number of orders, empty ones included, and the mean ``basket_size`` of those that have lines."""
+    return history.groupBy("user_id").agg(
+        F.count("*").alias("n_prior_orders"), F.avg("basket_size").alias("user_avg_order_size")
     )
 
 
@@ -132,7 +130,7 @@ def user_product_features(silver: Silver) -> DataFrame:
 def user_features(silver: Silver) -> DataFrame:
     """Every user's number and mean size of prior orders, and the order to be predicted if there is one."""
     orders = silver.pin(ORDERS.name).orders
-    sizes = user_totals(orders_in(orders, PRIOR), silver.prior_lines).drop("n_prior_orders")
+    sizes = user_totals(with_basket_size(orders_in(orders, PRIOR), silver.prior_lines)).drop("n_prior_orders")
     targets = latest_orders(orders_in(orders, TRAIN, TEST)).select(
         "user_id",
         F.col("order_id").alias("target_order_id"),

@@ -1,5 +1,7 @@
 """Who bought what. Orders have no calendar time, so a user's history is ordered by order number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ def chronological(*carried: str) -> Column:
     return F.struct("order_number", "order_id", *carried)
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """Each user's latest order."""
-    carried = [name for name in orders.columns if name not in ("user_id", "order_number", "order_id")]
-    return orders.groupBy("user_id").agg(F.max(chronological(*carried)).alias("latest")).select("user_id", "latest.*")
+def latest_orders(orders: DataFrame, per: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The latest order of each user, or of each group given by ``per``."""
+    carried = [name for name in orders.columns if name not in (*per, "order_number", "order_id")]
+    return orders.groupBy(*per).agg(F.max(chronological(*carried)).alias("latest")).select(*per, "latest.*")
 
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:

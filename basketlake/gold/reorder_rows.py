@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
 from basketlake.gold import features
-from basketlake.gold.history import PAIR, PRIOR, TRAIN, latest_orders, orders_in
+from basketlake.gold.history import PAIR, PRIOR, TRAIN, latest_orders, orders_in, purchases, with_basket_size
 from basketlake.operators.joins import lookup, require_unique
 from basketlake.session import map_together, materialize, run_together
 from basketlake.silver.zone import Silver
-from basketlake.tables import ORDER_TABLES, PRODUCTS, Table
+from basketlake.tables import ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES, Table
 
 ORDER_FEATURES = (
     "user_product_reorder_rate",
@@ -32,57 +32,60 @@ FEATURES = (*ORDER_FEATURES, *CATALOG_FEATURES, *CLICK_FEATURES)
 class ReorderRows:
     """Builds feature rows for different targets. What they share is computed once, on construction.
 
-    Construction raises ``RepeatedKey`` if a silver table that gets joined could multiply rows.
+    Every silver table is checked before it is joined, and raises ``RepeatedKey`` if it could multiply rows.
     """
 
     def __init__(self, silver: Silver):
-        def checked(table: Table) -> DataFrame:
-            return require_unique(silver.pin(table.name).table(table.name), table.key, table.name)
-
         self._silver = silver
-        _, self._catalog, self._clicks = run_together(
-            lambda: map_together(checked, ORDER_TABLES),
-            lambda: features.CatalogFeatures(checked(PRODUCTS)),
+        (self._prior, self._latest), self._catalog, self._clicks = run_together(
+            self._prepare_orders,
+            lambda: features.CatalogFeatures(self._checked(PRODUCTS)),
             lambda: materialize(features.click_features(silver.events)),
         )
-        self._prior = orders_in(silver.orders, PRIOR)
 
     def for_fitting(self) -> DataFrame:
         """Labelled rows from prior orders alone: each user's last one is the target, the others are history."""
-        targets = latest_orders(self._prior)
-        history = self._prior.join(targets, "order_id", "left_anti")
-        return self._rows(history, targets, self._silver.prior_lines)
+        history = self._prior.join(orders_in(self._latest, PRIOR), "order_id", "left_anti")
+        return with_label(self._rows(history, PRIOR), orders_in(self._latest, PRIOR), self._silver.prior_lines)
 
     def for_testing(self) -> DataFrame:
         """Labelled rows for each user's ``train`` order, with all prior orders as history."""
-        return self._rows(self._prior, self._targets(TRAIN), self._silver.train_lines)
+        rows, train_lines = run_together(lambda: self.for_scoring(TRAIN), lambda: self._checked(TRAIN_LINES))
+        return with_label(rows, orders_in(self._latest, TRAIN), train_lines)
 
     def for_scoring(self, eval_set: str) -> DataFrame:
         """Unlabelled rows for each user's latest order of ``eval_set``, with all prior orders as history."""
-        return self._rows(self._prior, self._targets(eval_set), None)
-
-    def _targets(self, eval_set: str) -> DataFrame:
-        return latest_orders(orders_in(self._silver.orders, eval_set))
+        return self._rows(self._prior, eval_set)
+
+    def _checked(self, table: Table) -> DataFrame:
+        return require_unique(self._silver.pin(table.name).table(table.name), table.key, table.name)
+
+    def _prepare_orders(self) -> tuple[DataFrame, DataFrame]:
+        """The prior orders with their sizes, and each user's latest order in each set."""
+        silver = self._silver.pin(ORDERS.name, PRIOR_LINES.name)
+        prior, latest, _ = run_together(
+            lambda: materialize(with_basket_size(orders_in(silver.orders, PRIOR), silver.prior_lines)),
+            lambda: materialize(latest_orders(silver.orders, per=("user_id", "eval_set"))),
+            lambda: map_together(self._checked, (ORDERS, PRIOR_LINES)),
+        )
+        return prior, latest
 
-    def _rows(self, history: DataFrame, targets: DataFrame, target_lines: DataFrame | None) -> DataFrame:
-        lines = self._silver.prior_lines
-        when = targets.select("user_id", F.col("order_id").alias("target_order_id"), "order_dow", "order_hour_of_day")
-        pairs, users = run_together(
-            lambda: materialize(features.pair_totals(history, lines)),
-            lambda: materialize(features.user_totals(history, lines).join(when, "user_id")),
+    def _rows(self, history: DataFrame, target_set: str) -> DataFrame:
+        targets = orders_in(self._latest, target_set).select(
+            "user_id", F.col("order_id").alias("target_order_id"), "order_dow", "order_hour_of_day"
         )
+        users = features.user_totals(history).join(targets, "user_id")
+        pairs = materialize(features.pair_totals(history, self._silver.prior_lines))
         products = self._catalog.add_to(features.product_totals(pairs).drop("n_purchases"))
-        rows = (
+        return (
             lookup(features.with_reorder_rate(pairs, users), products, "product_id")
             .join(self._clicks, PAIR, "left")
             .fillna({"session_view_count": 0})
             .select(*PAIR, "target_order_id", *FEATURES)
         )
-        return rows if target_lines is None else with_label(rows, users, target_lines)
 
 
 def with_label(pairs: DataFrame, targets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``label``: the reorder flag of the product's line in the user's ``target_order_id``, or 0 without one."""
-    target_orders = targets.select("user_id", F.col("target_order_id").alias("order_id"))
-    flags = lookup(lines, target_orders, "order_id", "inner").select(*PAIR, "reordered")
+    """Add ``label``: the reorder flag of the product's line in the user's order in ``targets``, or else 0."""
+    flags = purchases(targets, lines).select(*PAIR, "reordered")
     return pairs.join(flags, PAIR, "left").select(*pairs.columns, or_zero("reordered").alias("label"))

@@ -37,6 +37,7 @@ def export_file_heads(lake: Lake, lines: DataFrame, n_lines: int = SAMPLE_LINES)
     named = heads.replace(sample_names, subset="file_name").select("file_name", "rank", "content")
     samples = materialize(named.toDF("sample_name", "position", "content"))
 
+    # At most n_lines + 1 lines of six files are fetched, which lets each sample be one properly named file.
     texts: dict[str, list[str]] = {}
     for name, _, content in sorted(samples.collect()):
         texts.setdefault(name, []).append(f"{content}\n")

@@ -78,6 +78,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def fan_out_tasks(spark: SparkSession) -> int:
+    """A number of partitions for rows that are about to multiply. Spark would size them by what goes in."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def map_together(action: Callable[[Any], Any], items: Iterable, at_once: int = 8) -> list:
     """Run one Spark action per item side by side and return the results in order.
 

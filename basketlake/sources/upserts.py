@@ -79,6 +79,14 @@ class UpsertTable:
         batches = self._live_batches(None)
         return (batches[0], self._mark(batches[0])["note"]) if batches else (-1, None)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no reader and no replay needs any more. Removing them is left to the lake's owner."""
+        needed = self._live_batches(before=self.last_batch()[0])
+        return [self._folder(batch) for batch in self._batches() if needed and batch < needed[-1]]
+
+    def _batches(self) -> list[int]:
+        return sorted(map(int, self.lake.files.partition_values(self.path, "batch")))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -88,7 +96,7 @@ class UpsertTable:
     def _live_batches(self, before: int | None) -> list[int]:
         """The finished batches back to the last one that holds the whole table, newest first."""
         live = []
-        for batch in sorted(map(int, self.lake.files.partition_values(self.path, "batch")), reverse=True):
+        for batch in reversed(self._batches()):
             if (before is None or batch < before) and self.has_batch(batch):
                 live.append(batch)
                 if self._mark(batch)["whole_table"]:

@@ -1,7 +1,7 @@
 """From the stream of raw records to batches of valid events, each of which is passed on exactly once.
 
 Events come days late and are resent days later. A watermark would drop the former and forget the latter, so
-there is none. The ids seen so far are kept in a sorted Parquet ledger instead of in executor state, and so is
+there is none. The ids seen so far are kept in a Parquet ledger instead of in executor state, and so is
 everything that the consumers know. The source must deliver records in the order of their arrival.
 """
 
@@ -10,12 +10,12 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.session import materialize, run_together
 from basketlake.silver import clicks
-from basketlake.sources.lake import QUARANTINE, Lake, parquet_writer
+from basketlake.sources.lake import QUARANTINE, Lake
+from basketlake.sources.upserts import UpsertTable
 from basketlake.streaming.records import triggered
 
 
@@ -36,8 +36,8 @@ class EventStream:
         self.lake = lake
         self.consumers = consumers
         self._progress = lake.path("_streams", name, "progress")
-        self._ledger = lake.path("_streams", name, "seen")
-        self._quarantine = lake.path(QUARANTINE, f"stream_{name}")
+        self._seen = UpsertTable(lake, "_streams", f"{name}/seen", {"event_id": "string"}, ["event_id"])
+        self._quarantine = f"stream_{name}"
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or restart where the last run stopped."""
@@ -48,23 +48,15 @@ class EventStream:
         """Handle one batch. It reads only what earlier batches stored and writes only its own folders."""
         judged = materialize(clicks.judge_records(records))
         events, _ = run_together(
-            lambda: materialize(self._unseen(judged, batch)),
-            lambda: self._write(clicks.rejected_records(judged), self._quarantine, batch),
+            lambda: materialize(self._unseen(clicks.valid_events(judged), batch)),
+            lambda: self.lake.replace(QUARANTINE, f"{self._quarantine}/batch={batch}", clicks.rejected_records(judged)),
         )
         run_together(
-            lambda: self._write(events.select("event_id").sortWithinPartitions("event_id"), self._ledger, batch),
+            partial(self._seen.upsert, events, batch),
             *[partial(consumer.update, events, batch) for consumer in self.consumers],
         )
 
-    def _unseen(self, judged: DataFrame, batch: int) -> DataFrame:
-        events = clicks.valid_events(judged)
-        if not self.lake.files.exists(self._ledger):
-            return events
-        ledger = self.lake.spark.read.schema("event_id string, batch bigint").parquet(self._ledger)
-        # The batch is the small side, so it filters the ledger first and only the few resent ids come back.
-        resent = ledger.where(F.col("batch") < batch).join(events.select("event_id"), "event_id", "left_semi")
+    def _unseen(self, events: DataFrame, batch: int) -> DataFrame:
+        """The batch is the small side, so it filters the ledger first and only the few resent ids come back."""
+        resent = self._seen.read(events.select("event_id"), before=batch)
         return events.join(resent, "event_id", "left_anti")
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, batch: int) -> None:
-        parquet_writer(rows, "overwrite").save(f"{path}/batch={batch}")

@@ -95,6 +95,10 @@ def test_upserts_survive_replays_half_written_batches_and_compaction(spark, lake
     assert rows(table.read()) == [(1, "d"), (2, "c"), (3, "e")]
     assert rows(table.read(changes((1, "")).select("key"), before=1)) == [(1, "a"), (1, "b")]
 
+    assert table.superseded_folders() == []
+    table.upsert(changes(), 3)
+    assert table.superseded_folders() == [f"{table.path}/batch={batch}" for batch in (0, 1)]
+
 
 def test_releases_roll_back_step_by_step(lake):
     releases = Releases(lake, "model")
