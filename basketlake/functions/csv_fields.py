@@ -40,7 +40,7 @@ def parse_field(text: Column, kind: str) -> Column:
     return F.regexp_extract(text, _INTEGER, 1).try_cast(kind)
 
 
-def is_mistyped(text: Column, value: Column, kind: str) -> Column:
+def is_mistyped(text: Column | str, value: Column | str, kind: str) -> Column:
     """Whether a field holds something although ``parse_field`` got no ``value`` from it."""
-    lost = text.isNotNull() & value.isNull()
-    return lost & ~text.rlike(r"\A *(?i:nan) *\z") if kind == "double" else lost
+    lost = F.isnotnull(text) & F.isnull(value)
+    return lost & ~F.rlike(text, F.lit(r"\A *(?i:nan) *\z")) if kind == "double" else lost

@@ -1,7 +1,7 @@
 """Row rules. A rule is a condition that good rows meet; one that comes out as null has failed."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,5 +30,14 @@ def fails(rule: Column) -> Column:
 
 def failed_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules that a row fails, in the order given."""
-    verdicts = [F.when(fails(rule), name) for name, rule in rules.items()]
-    return F.array_compact(F.array(*verdicts)).cast("array<string>")
+    return listed([F.when(rule, None).otherwise(name) for name, rule in rules.items()])
+
+
+def listed(faults: Sequence[Column]) -> Column:
+    """The faults that are not null, as an array. Most rows have none, and skip the slow filtering."""
+    return F.when(F.isnull(F.coalesce(*faults)), F.array()).otherwise(F.array_compact(F.array(*faults)))
+
+
+def has_reasons() -> Column:
+    """A row's ``reasons`` name at least one failed rule."""
+    return F.array_size("reasons") > 0

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.silver.zone import Silver
 
 PRIOR, TRAIN, TEST = "prior", "train", "test"
@@ -42,7 +42,7 @@ def purchase_history(silver: Silver) -> DataFrame:
     """Every line of a prior order, with who bought it and when, and the product's name and labels if known."""
     bought = purchases(orders_in(silver.orders, PRIOR).drop("eval_set"), silver.prior_lines)
     described = ["product_name_clean", "aisle", "department"]
-    products = silver.products.select("product_id", *described)
+    products = broadcast_if_small(silver.products.select("product_id", *described))
     return lookup(bought, products, "product_id").select(*bought.columns, *described)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.numbers import or_zero
 from basketlake.gold import features
 from basketlake.gold.history import PAIR, PRIOR, TRAIN, latest_orders, orders_in, purchases, with_basket_size
-from basketlake.operators.joins import lookup, require_unique
+from basketlake.operators.joins import broadcast_if_small, lookup, require_unique
 from basketlake.session import map_together, materialize, run_together
 from basketlake.silver.zone import Silver
 from basketlake.tables import ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES, Table
@@ -76,7 +76,7 @@ class ReorderRows:
         )
         users = features.user_totals(history).join(targets, "user_id")
         pairs = materialize(features.pair_totals(history, self._silver.prior_lines))
-        products = self._catalog.add_to(features.product_totals(pairs).drop("n_purchases"))
+        products = broadcast_if_small(self._catalog.add_to(features.product_totals(pairs).drop("n_purchases")))
         return (
             lookup(features.with_reorder_rate(pairs, users), products, "product_id")
             .join(self._clicks, PAIR, "left")

@@ -21,11 +21,11 @@ from basketlake.functions.numbers import or_zero, total
 from basketlake.functions.rules import failed_rules
 from basketlake.operators.frames import conform, stack, with_computed
 from basketlake.operators.joins import lookup
-from basketlake.session import map_together, materialize, run_together
+from basketlake.session import map_together, materialize, run_together, spread
 from basketlake.sources.bronze import BronzeZone
 from basketlake.sources.catalog_service import OK
 from basketlake.sources.lake import BRONZE, REPORTS, Lake
-from basketlake.tables import CATALOG_TABLES, PRODUCTS, RUN_DATE, Table, ddl
+from basketlake.tables import CATALOG_TABLES, PRODUCTS, RUN_DATE, Table, columns_of, ddl
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Every answer of a known endpoint with its ``records``, null if it is unusable, and a page's ``total``."""
     known = responses.where(F.col("endpoint").isin([table.name for table in CATALOG_TABLES]))
     paged, envelope = F.col("endpoint") == PRODUCTS.name, F.col("envelope")
-    parsed = with_computed(known, body=F.when(F.col("status") == OK, parse_document("body")))
+    parsed = with_computed(spread(known), body=F.when(F.col("status") == OK, parse_document("body")))
     parsed = with_computed(parsed, envelope=F.when(paged, as_object(F.col("body"), ["total", "items"])))
     page_total = as_bare_integer(envelope["total"])
     records = as_array(F.when(~paged, F.col("body")).when(page_total.isNotNull(), envelope["items"]))
@@ -47,7 +47,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def typed_records(parsed: DataFrame) -> DataFrame:
     """One row per record with its ``position`` from 1 and all catalog fields, null where missing or mistyped."""
-    kinds = {name: kind for table in CATALOG_TABLES for name, kind in table.columns.items()}
+    kinds = columns_of(CATALOG_TABLES)
     exploded = parsed.select(*_ANSWER, F.posexplode("records").alias("index", "record"))
     objects = with_computed(exploded, record=as_object(F.col("record"), kinds))
     fields = [
@@ -61,7 +61,7 @@ def check_records(responses: DataFrame) -> DataFrame:
     """Every record of every usable answer, with the fields that are missing, null or of the wrong type."""
 
     def failed_in(table: Table) -> Column:
-        rules = {name: F.col(name).isNotNull() for name in table.columns}
+        rules = {name: F.isnotnull(name) for name in table.columns}
         return F.when(F.col("endpoint") == table.name, failed_rules(rules))
 
     failed = F.coalesce(*map(failed_in, CATALOG_TABLES)).alias("failed_fields")

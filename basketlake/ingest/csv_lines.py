@@ -1,94 +1,119 @@
 """Typing and judging of delivered CSV lines: ``(drop_id, file_name, line_no, content)``.
 
-Every file names its columns in line 1, in any order. The header is joined to the lines, so a file of any
-size is parsed by as many tasks as hold its lines.
+Every file names its columns in line 1, in any order. The header is joined to the lines, so all files are parsed
+in one pass, and a file of any size by as many tasks as hold its lines.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.csv_fields import is_mistyped, parse_field, split_line
+from basketlake.functions.rules import has_reasons, listed
 from basketlake.operators.dedup import first_per_key
 from basketlake.operators.frames import record, union_all, with_computed
-from basketlake.operators.joins import lookup
-from basketlake.tables import ALL_TABLES, Table
+from basketlake.operators.joins import broadcast_if_small, lookup
+from basketlake.session import materialize
+from basketlake.tables import Table, columns_of
 
 LINE = ["drop_id", "file_name", "line_no", "content"]
 
 
+def is_file_of(tables: Iterable[Table]) -> Column:
+    """The line belongs to a file of one of these tables."""
+    return F.col("file_name").isin([table.file_name for table in tables])
+
+
+def declared_columns(tables: Iterable[Table]) -> Column:
+    """The column names that the line's file should have."""
+    per_file = [F.lit(entry) for table in tables for entry in (table.file_name, list(table.columns))]
+    return F.create_map(*per_file)[F.col("file_name")]
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``(drop_id, file_name, header)`` for the files that have a line 1; ``header`` is null if it is unreadable."""
-    first_lines = lines.where((F.col("line_no") == 1) & (F.col("content") != ""))
+    first_lines = lines.where("line_no = 1 AND content != ''")
     return first_lines.select("drop_id", "file_name", split_line(F.col("content")).alias("header"))
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The non-empty lines after the header of a table's files, with the table's columns typed.
+def parse_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The non-empty lines after the header of these tables' files, with all the tables' columns typed.
 
     ``well_formed`` tells whether the quoting is sound and the field count is the header's. ``mistyped`` has a
-    flag per column for a value that does not fit. Empty, absent and mistyped fields are null.
+    flag per column for a value that does not fit. Fields that are empty, absent, mistyped or of another table are
+    null, and so are all fields of a line that is not well formed.
     """
-    own = lines.where(F.col("file_name") == table.file_name)
-    layouts = headers(own).select(
-        "drop_id",
-        F.array_size("header").alias("width"),
-        F.array(*[F.array_position("header", name).cast("int") - 1 for name in table.columns]).alias("places"),
-    )
-    body = lookup(own.where((F.col("line_no") > 1) & (F.col("content") != "")), layouts, "drop_id")
-    texts = with_computed(body, fields=split_line(F.col("content"))).select(
-        *LINE,
-        (F.array_size("fields") == F.col("width")).eqNullSafe(True).alias("well_formed"),
-        *[F.nullif(F.get("fields", F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(table.columns)],
+    own, kinds = lines.where(is_file_of(tables)), columns_of(tables)
+
+    def place(name: Column) -> Column:
+        return F.when(F.array_contains(declared_columns(tables), name), F.array_position("header", name) - 1)
+
+    places = F.transform(F.lit(list(kinds)), place).cast("array<int>")
+    layouts = headers(own).select("drop_id", "file_name", F.array_size("header").alias("width"), places.alias("places"))
+    body = lookup(own.where("line_no > 1 AND content != ''"), broadcast_if_small(layouts), ["drop_id", "file_name"])
+    texts = (
+        with_computed(body, fields=split_line(F.col("content")))
+        .withColumn("well_formed", F.expr("(array_size(fields) = width) IS TRUE"))
+        .selectExpr(
+            *LINE,
+            "well_formed",
+            *[f"if(well_formed, nullif(get(fields, places[{i}]), ''), NULL) AS {name}" for i, name in enumerate(kinds)],
+        )
     )
-    values = {name: parse_field(F.col(name), kind) for name, kind in table.columns.items()}
+    values = {name: parse_field(F.col(name), kind) for name, kind in kinds.items()}
+    flags = {name: is_mistyped(name, f"value.{name}", kind) for name, kind in kinds.items()}
     typed = with_computed(texts, value=record(**values))
-    flags = {name: is_mistyped(F.col(name), F.col("value")[name], kind) for name, kind in table.columns.items()}
     return typed.select(*LINE, "well_formed", "value.*", record(**flags).alias("mistyped"))
 
 
-def judge_lines(lines: DataFrame, table: Table, loaded: Callable[[Table], DataFrame]) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, tables: Sequence[Table], stored: Callable[[Table], DataFrame] | None = None
+) -> DataFrame:
     """The parsed lines with ``reasons``, the sorted constraints that each breaks; empty for a sound line.
 
-    ``loaded`` gives the rows of a table that a foreign key points to.
+    A foreign key must point to a sound line of the same load, or to a row that is ``stored`` already. Only the
+    refused lines are sure to keep their ``content``.
     """
-    parsed = parse_lines(lines, table)
-    for column, parent in table.foreign_keys.items():
-        known = loaded(parent).select(column).distinct().withColumn(f"known_{column}", F.lit(True))
-        parsed = lookup(parsed, known, column)
-    faults = F.sort_array(F.array_compact(F.array(*[_fault(table, name) for name in table.columns])))
-    reasons = F.when(F.col("well_formed"), faults).otherwise(F.lit(["malformed"]))
-    return parsed.select(*LINE, *table.columns, reasons.alias("reasons"))
-
-
-def _fault(table: Table, name: str) -> Column:
-    value = F.col(name)
-    fault = F.when(F.col("mistyped")[name], f"bad_type:{name}")
-    if name in table.required:
-        fault = fault.when(value.isNull(), f"null:{name}")
-    if name in table.max_length:
-        fault = fault.when(F.length(value) > table.max_length[name], f"too_long:{name}")
-    if name in table.foreign_keys:
-        fault = fault.when(value.isNotNull() & F.col(f"known_{name}").isNull(), f"unknown:{name}")
+    faults = listed([_fault(name, tables) for name in columns_of(tables)])
+    reasons = F.when(F.col("well_formed"), F.sort_array(faults)).otherwise(F.lit(["malformed"]))
+    children = [table for table in tables if table.foreign_keys]
+    judged = materialize(
+        parse_lines(lines, tables)
+        .withColumn("reasons", reasons)
+        .withColumn("content", F.when(has_reasons() | is_file_of(children), F.col("content")))
+        .drop("well_formed", "mistyped")
+    )
+
+    def with_unknown_keys(table: Table) -> DataFrame:
+        own = judged.where(is_file_of([table]))
+        for column, parent in table.foreign_keys.items():
+            loaded = judged.where(is_file_of([parent]) & ~has_reasons()).select(column)
+            known = loaded.union(stored(parent).select(column)) if stored else loaded
+            own = lookup(own, broadcast_if_small(known.distinct().withColumn("known", F.lit(True))), column)
+            unknown = F.when(F.isnotnull(column) & F.isnull("known"), f"unknown:{column}")
+            own = own.withColumn("reasons", F.array_compact(F.array_append("reasons", unknown))).drop("known")
+        return own.withColumn("reasons", F.sort_array("reasons"))
+
+    return union_all([judged.where(~is_file_of(children)), *map(with_unknown_keys, children)])
+
+
+def _fault(name: str, tables: Sequence[Table]) -> Column:
+    fault = F.when(F.col(f"mistyped.{name}"), f"bad_type:{name}")
+    if requiring := [table for table in tables if name in table.required]:
+        fault = fault.when(F.isnull(name) & is_file_of(requiring), f"null:{name}")
+    for table in tables:
+        if name in table.max_length:
+            fault = fault.when(F.length(name) > table.max_length[name], f"too_long:{name}")
     return fault
 
 
 def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
-    """One row per key: that of the first sound line, by delivery and then by line number."""
-    sound = judged.where(F.array_size("reasons") == 0).select("drop_id", "line_no", *table.columns)
+    """One row per key of a table: that of the first sound line, by delivery and then by line number."""
+    sound = judged.where(is_file_of([table]) & ~has_reasons()).select("drop_id", "line_no", *table.columns)
     return first_per_key(sound, table.key, ["drop_id", "line_no"]).select(*table.columns)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The refused lines, unchanged, with their reasons."""
-    return judged.where(F.array_size("reasons") > 0).select(*LINE, "reasons")
-
-
-def rejects_of_first_load(lines: DataFrame) -> DataFrame:
-    """The lines that loading all six tables into an empty store would refuse, found without loading."""
-
-    def would_load(table: Table) -> DataFrame:
-        return accepted_rows(judge_lines(lines, table, would_load), table)
-
-    return union_all(rejected_lines(judge_lines(lines, table, would_load)) for table in ALL_TABLES)
+    return judged.where(has_reasons()).select(*LINE, "reasons")

@@ -1,5 +1,6 @@
 """Loading of keyed source tables. Stored rows always win, so any load can be repeated."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -7,10 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.functions.rules import present
+from basketlake.functions.rules import has_reasons, present
 from basketlake.ingest.csv_lines import accepted_rows, judge_lines, rejected_lines
 from basketlake.operators.dedup import first_per_key
-from basketlake.session import map_together, materialize, run_together
+from basketlake.session import map_together, run_together
 from basketlake.sources.keyed import KeyedStore
 from basketlake.sources.lake import Lake
 from basketlake.tables import CATALOG_TABLES, ORDER_TABLES, RUN_DATE, Table
@@ -25,45 +26,37 @@ def load_orders(lake: Lake, lines: DataFrame, store: KeyedStore, run_time: datet
 
     Refused lines go to the lake's quarantine. With ``strict`` they also stop the load before it inserts.
     """
-    figures = _load(lake, lines, store, ORDER_TABLES, run_time, strict)
-    lake.report("load_orders", figures)
-    return figures
+    return _load("load_orders", ORDER_TABLES, lake, lines, store, run_time, strict)
 
 
 def load_catalog(lake: Lake, lines: DataFrame, store: KeyedStore, run_time: datetime, strict: bool = False) -> dict:
     """Load aisles and departments, and then the products whose foreign keys point to loaded rows."""
-    figures = _load(lake, lines, store, CATALOG_TABLES, run_time, strict)
-    lake.report("load_catalog", figures)
-    return figures
+    return _load("load_catalog", CATALOG_TABLES, lake, lines, store, run_time, strict)
 
 
 def _load(
-    lake: Lake, lines: DataFrame, store: KeyedStore, tables: Sequence[Table], run_time: datetime, strict: bool
+    job: str, tables: Sequence[Table], lake: Lake, lines: DataFrame, store: KeyedStore, run_time: datetime, strict: bool
 ) -> dict:
-    parents_first = [[table for table in tables if bool(table.foreign_keys) == child] for child in (False, True)]
-    judged: dict[Table, DataFrame] = {}
-
-    def after_load(parent: Table) -> DataFrame:
-        return store.read(parent).union(accepted_rows(judged[parent], parent))
-
-    def screen(table: Table) -> dict:
-        attempted, rejected = judged[table].agg(F.count("*"), F.count_if(F.array_size("reasons") > 0)).first()
-        lake.quarantine(f"csv_lines/{table.name}", rejected_lines(judged[table]), run_time)
-        return {"attempted": attempted, "rejected": rejected}
-
-    def insert(table: Table) -> tuple[Table, int]:
-        return table, store.insert_absent(table, accepted_rows(judged[table], table))
-
     for table in tables:
         store.create(table)
-    for group in parents_first:
-        judged |= zip(group, map_together(lambda table: materialize(judge_lines(lines, table, after_load)), group))
-    counts = dict(zip(tables, map_together(screen, tables)))
-    refused = {table.file_name: count["rejected"] for table, count in counts.items() if count["rejected"]}
-    if strict and refused:
-        raise RejectedLines(f"lines refused per file: {refused}; they are in the lake's quarantine")
-    inserted = dict(outcome for group in parents_first for outcome in map_together(insert, group))
-    return {table.name: {**counts[table], "inserted": inserted[table]} for table in tables}
+    judged = judge_lines(lines, tables, store.read)
+    tally, _ = run_together(
+        judged.groupBy("file_name").agg(F.count("*"), F.count_if(has_reasons())).collect,
+        lambda: lake.quarantine(job, rejected_lines(judged), run_time),
+    )
+    attempted = Counter({file_name: n_lines for file_name, n_lines, _ in tally})
+    rejected = Counter({file_name: n_refused for file_name, _, n_refused in tally if n_refused})
+    if strict and rejected:
+        raise RejectedLines(f"lines refused per file: {dict(rejected)}; they are in quarantine/{job}")
+
+    def insert(table: Table) -> tuple[str, dict]:
+        counts = {"attempted": attempted[table.file_name], "rejected": rejected[table.file_name]}
+        return table.name, {**counts, "inserted": store.insert_absent(table, accepted_rows(judged, table))}
+
+    figures = dict(map_together(insert, [table for table in tables if not table.foreign_keys]))
+    figures |= map_together(insert, [table for table in tables if table.foreign_keys])
+    lake.report(job, figures)
+    return figures
 
 
 def with_insertion_day(table: Table) -> Table:

@@ -11,15 +11,15 @@ from basketlake.silver.zone import Silver
 from basketlake.sources.bronze import BronzeZone, RawExports, snapshot_days
 from basketlake.sources.keyed import KeyedStore, ParquetStore
 from basketlake.sources.lake import SOURCE, Lake
-from basketlake.tables import CATALOG_TABLES, ORDER_TABLES, PRIOR_LINES, PRODUCTS, RUN_DATE
+from basketlake.tables import ALL_TABLES, CATALOG_TABLES, ORDER_TABLES, PRIOR_LINES, PRODUCTS, RUN_DATE
 
 
-def stored_orders(store: KeyedStore) -> DataFrame:
+def _stored_orders(store: KeyedStore) -> DataFrame:
     """The three order tables as one, told apart by ``table_name``."""
     return stack({table.name: store.read(table) for table in ORDER_TABLES}, "table_name")
 
 
-def stored_catalog(store: KeyedStore) -> DataFrame:
+def _stored_catalog(store: KeyedStore) -> DataFrame:
     """The three catalog tables as one, with each row's key as ``id`` and its name or label as ``name``."""
     renamed = {
         table.name: store.read(table).withColumnsRenamed({table.key[0]: "id", table.text_column: "name"})
@@ -33,7 +33,7 @@ def load_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     store = ParquetStore(spark, lake.path(SOURCE))
     loaders.load_orders(lake, RawExports(spark, sf_dir).csv_lines(), store, now())
-    return stored_orders(store)
+    return _stored_orders(store)
 
 
 def load_catalog_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def load_catalog_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     store = ParquetStore(spark, lake.path(SOURCE))
     loaders.load_catalog(lake, RawExports(spark, sf_dir).csv_lines(), store, now())
-    return stored_catalog(store)
+    return _stored_catalog(store)
 
 
 def load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered line that the loaders refuse, with all its faults, as quarantined."""
-    rejects = csv_lines.rejects_of_first_load(RawExports(spark, sf_dir).csv_lines())
-    return Lake.scratch(spark).quarantine("csv_lines/all", rejects, now()).select(rejects.columns)
+    rejects = csv_lines.rejected_lines(csv_lines.judge_lines(RawExports(spark, sf_dir).csv_lines(), ALL_TABLES))
+    return Lake.scratch(spark).quarantine("deliveries", rejects, now()).select(rejects.columns)
 
 
 def insert_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:

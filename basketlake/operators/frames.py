@@ -41,7 +41,7 @@ def conform(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def record(**fields: Column | str | float | None) -> Column:
     """A struct of named columns and constants."""
-    return F.struct([F.lit(value).alias(name) for name, value in fields.items()])
+    return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Column], schema: str) -> DataFrame:

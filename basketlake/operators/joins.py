@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero, total
+from basketlake.session import materialize
+
+BROADCAST_BYTES = 128 << 20
+_BYTES_PER_ROW = 64
 
 # Coalescing to more partitions than a table has moves no row; it only hides how the table is partitioned.
 _ANY_NUMBER_OF_PARTITIONS = 1 << 20
@@ -25,13 +29,24 @@ def require_unique(table: DataFrame, key: Sequence[str], name: str) -> DataFrame
 def lookup(facts: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``facts``, in which one key may hold any share of the rows, to a table with few rows per key.
 
-    Nothing is broadcast by hint. Spark broadcasts ``table`` if its size allows, and otherwise splits the hot
-    partitions of ``facts``. It can only split a join whose sides were both shuffled for it, and a table that
-    was just aggregated by the join key would not be, so the table's partitioning is hidden first.
+    Spark broadcasts ``table`` if its size allows, and otherwise splits the hot partitions of ``facts``. It can
+    only split a join whose sides were both shuffled for it, and a table that was just aggregated by the join
+    key would not be, so the table's partitioning is hidden first.
     """
     return facts.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute ``table``, measure it, and mark it for broadcast only if it fits in ``BROADCAST_BYTES``.
+
+    Spark takes a summary of a large table for large. It would shuffle the other side of a join before it found
+    out, and with few distinct keys it would then carry on in as few tasks.
+    """
+    stored = materialize(table)
+    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ROW})").first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``children`` whose key has no null and does not occur in ``parents``."""
     return lookup(children.dropna(subset=list(key)), parents.select(*key).distinct(), list(key), "left_anti")

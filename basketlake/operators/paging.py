@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.operators.ranking import in_order, with_position
 
 
@@ -26,11 +26,11 @@ def with_pages(requests: DataFrame, entries: DataFrame, largest_page: int) -> Da
 
     skipped = (F.col("page").cast("bigint") - 1) * F.col("page_size")
     start, length = F.col("_first") + skipped, F.least("page_size", or_zero("_total") - skipped)
-    located = lookup(requests, extents, "listing").withColumn(
+    located = lookup(requests, broadcast_if_small(extents), "listing").withColumn(
         "_shelf", F.when((skipped >= 0) & (length > 0), F.floor(start / largest_page))
     )
     ids = F.slice("_ids", (start % largest_page + 1).cast("int"), length.cast("int"))
-    return lookup(located, shelves, "_shelf").select(
+    return lookup(located, broadcast_if_small(shelves), "_shelf").select(
         *requests.columns,
         or_zero("_total").alias("total"),
         F.when(F.col("_shelf").isNotNull(), ids).otherwise(F.array()).alias("ids"),

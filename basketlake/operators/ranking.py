@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import at_six_decimals, total
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.session import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
@@ -46,7 +46,7 @@ def with_position_in_group(frame: DataFrame, group: str, order: Sequence[Column
     """Add ``position`` from 1 within each non-null ``group``, and ``group_size``. Groups may be of any size."""
     numbered = with_position(frame, [group, *order])
     extents = numbered.groupBy(group).agg(F.min("position").alias("_first"), F.count("*").alias("group_size"))
-    placed = lookup(numbered, extents, group, "inner")
+    placed = lookup(numbered, broadcast_if_small(extents), group, "inner")
     return placed.withColumn("position", F.col("position") - F.col("_first") + 1).drop("_first")
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
-from basketlake.operators.joins import lookup
-from basketlake.session import materialize
+from basketlake.operators.joins import broadcast_if_small, lookup
 
 DEFAULT_SEED = 42
 ROWS_PER_BAND = 500_000
@@ -31,7 +30,7 @@ def draw(
         {"_stratum": F.struct(F.lit(0).alias("_all"), *strata), "_ticket": F.xxhash64(F.lit(seed), *key)}
     )
     sizes = ticketed.groupBy("_stratum").agg(F.count("*").alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > rows_per_band))
+    large = broadcast_if_small(sizes.where(F.col("_size") > rows_per_band))
     if large.isEmpty():
         stratum = Window.partitionBy("_stratum")
         drawn = F.row_number().over(stratum.orderBy("_ticket", *key)) <= quota(F.count("*").over(stratum))

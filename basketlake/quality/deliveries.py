@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import total
-from basketlake.ingest.csv_lines import headers, parse_lines
+from basketlake.ingest.csv_lines import declared_columns, headers, is_file_of, parse_lines
 from basketlake.operators.frames import union_all
-from basketlake.tables import ALL_TABLES, Table
+from basketlake.tables import ALL_TABLES, columns_of
 
 _FILE = ["drop_id", "file_name"]
 
 
 def column_statuses(lines: DataFrame) -> DataFrame:
     """Per file and column: ``missing``, ``extra``, ``mistyped`` or ``ok``, and how many values do not fit."""
-    known = lines.where(F.col("file_name").isin([table.file_name for table in ALL_TABLES]))
-    declared = F.coalesce(
-        *[F.when(F.col("file_name") == table.file_name, F.lit(list(table.columns))) for table in ALL_TABLES]
-    )
+    known, names = lines.where(is_file_of(ALL_TABLES)), list(columns_of(ALL_TABLES))
     files = known.select(_FILE).distinct()
+    counts = [F.count_if(f"mistyped.{name}").alias(name) for name in names]
+    uncastable = parse_lines(known, ALL_TABLES).groupBy(_FILE).agg(*counts)
     evidence = [
-        files.select(*_FILE, F.explode(declared).alias("column_name"), F.lit(True).alias("expected")),
-        headers(known).select(*_FILE, F.explode("header").alias("column_name"), F.lit(True).alias("in_header")),
-        *[_uncastable_rows(known, table) for table in ALL_TABLES],
+        files.withColumns({"column_name": F.explode(declared_columns(ALL_TABLES)), "expected": F.lit(True)}),
+        headers(known).withColumns({"column_name": F.explode("header"), "in_header": F.lit(True)}),
+        uncastable.unpivot(_FILE, names, "column_name", "uncastable_rows").where("uncastable_rows > 0"),
     ]
     status = (
         F.when(F.count("in_header") == 0, "missing")
@@ -31,9 +30,3 @@ def column_statuses(lines: DataFrame) -> DataFrame:
     )
     per_column = union_all(evidence).groupBy(*_FILE, "column_name")
     return per_column.agg(status.alias("status"), total("uncastable_rows").alias("uncastable_rows"))
-
-
-def _uncastable_rows(lines: DataFrame, table: Table) -> DataFrame:
-    counts = [F.count_if(F.col("mistyped")[name]).alias(name) for name in table.columns]
-    per_file = parse_lines(lines, table).where("well_formed").groupBy(_FILE).agg(*counts)
-    return per_file.unpivot(_FILE, list(table.columns), "column_name", "uncastable_rows")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import record, union_all, with_computed
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.operators.ranking import top_k
 from basketlake.operators.sparse_neighbours import sparse_neighbours
 from basketlake.session import materialize, run_together
@@ -29,13 +29,13 @@ def bought_together(
     """
     lines = lines.select("order_id", "product_id")
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
-    large, n_baskets = run_together(lambda: materialize(sizes.where(F.col("size") > chunk_size)), sizes.count)
+    large, n_baskets = run_together(lambda: broadcast_if_small(sizes.where(F.col("size") > chunk_size)), sizes.count)
     giants = [row.order_id for row in large.orderBy(F.desc("size"), "order_id").take(most_giants)]
     is_giant = F.col("order_id").isin(giants)
 
     together = _count_pairs(lines.where(~is_giant), large.where(~is_giant), chunk_size)
     if giants:
-        together = _add_giants(materialize(together), lines.where(is_giant), k)
+        together = _add_giants(together, lines.where(is_giant), k)
     best = top_k(together, ["product_id"], [F.desc("n_together"), "other_id"], k)
 
     holding = lines.groupBy("product_id").count()
@@ -77,7 +77,7 @@ def _count_pairs(lines: DataFrame, large: DataFrame, chunk_size: int) -> DataFra
 
 def _add_giants(together: DataFrame, giant_lines: DataFrame, k: int) -> DataFrame:
     """Add the shared giants to the counted pairs, and bring in each product's best companions by giants alone."""
-    giants_of = giant_lines.groupBy("product_id").agg(F.collect_list("order_id"))
+    giants_of = broadcast_if_small(giant_lines.groupBy("product_id").agg(F.collect_list("order_id")))
     pairs = lookup(together, giants_of.toDF("product_id", "own_giants"), "product_id")
     pairs = lookup(pairs, giants_of.toDF("other_id", "other_giants"), "other_id")
     shared = F.coalesce(F.array_size(F.array_intersect("own_giants", "other_giants")), F.lit(0))
@@ -97,7 +97,7 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
     """
     n_baskets = lines.select("order_id").distinct().count()
     enough = max(fewest, -(-n_baskets // one_in))
-    frequent = lines.groupBy("product_id").count().where(F.col("count") >= enough)
+    frequent = broadcast_if_small(lines.groupBy("product_id").count().where(F.col("count") >= enough))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "product_id")))["product_id"]
     baskets = lookup(lines, frequent, "product_id", "inner").groupBy("order_id").agg(rare_first.alias("rest"))
     baskets = baskets.groupBy("rest").agg(F.count("*").alias("copies"))
@@ -109,10 +109,11 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
         level = materialize(counts.agg(F.sum("copies").alias("n_baskets")).where(F.col("n_baskets") >= enough))
         found.append(level)
         viable = level.groupBy("stem").agg(F.collect_list("next").alias("viable")).where(F.array_size("viable") > 1)
+        viable = broadcast_if_small(viable)
+        if viable.isEmpty():
+            break
         narrowed = with_computed(lookup(growing, viable, "stem", "inner"), rest=F.array_intersect("rest", "viable"))
         growing = materialize(_extend(narrowed))
-        if growing.isEmpty():
-            break
     return union_all(found).select(
         F.sort_array(F.array_append("stem", F.col("next"))).alias("product_ids"),
         (F.array_size("stem") + 1).alias("set_size"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.json_fields import as_integer, as_object, as_string, is_missing, parse_document
-from basketlake.functions.rules import failed_rules
+from basketlake.functions.rules import failed_rules, has_reasons
 from basketlake.functions.times import iso_instant, utc_day
 from basketlake.operators.dedup import first_per_key
 from basketlake.operators.frames import with_computed
@@ -35,7 +35,10 @@ def is_type(*event_types: str) -> Column:
 
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """Raw records with their payload's fields, and ``reasons``: ``malformed`` or the fields that fail."""
+    """Records with their payload's fields, and ``reasons``: ``malformed`` or the fields that fail.
+
+    Only the invalid records keep their payload.
+    """
     event, raw = F.col("event"), ["record_id", "arrived_at", "payload"]
     parsed = with_computed(spread(records.select(raw)), event=as_object(parse_document("payload"), EVENT_FIELDS))
     values = {name: (as_integer if kind == "bigint" else as_string)(event[name]) for name, kind in EVENT_FIELDS.items()}
@@ -49,12 +52,13 @@ def judge_records(records: DataFrame) -> DataFrame:
         "event_ts": F.isnotnull("event_ts"),
     }
     reasons = F.when(event.isNotNull(), failed_rules(rules)).otherwise(F.lit(["malformed"]))
-    return fields.select(*raw, *EVENT_FIELDS, reasons.alias("reasons"))
+    judged = fields.select(*raw, *EVENT_FIELDS, reasons.alias("reasons"))
+    return judged.withColumn("payload", F.when(has_reasons(), F.col("payload")))
 
 
 def valid_events(judged: DataFrame) -> DataFrame:
     """One row per event: the valid copy that arrived first, with the UTC day on which it happened."""
-    valid = judged.where(F.array_size("reasons") == 0).select(*EVENT_FIELDS, "arrived_at", "record_id")
+    valid = judged.where(~has_reasons()).select(*EVENT_FIELDS, "arrived_at", "record_id")
     day = utc_day("event_ts")
     first_copies = first_per_key(valid, ["event_id"], ["arrived_at", "record_id"]).drop("record_id")
     return first_copies.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
@@ -62,7 +66,7 @@ def valid_events(judged: DataFrame) -> DataFrame:
 
 def rejected_records(judged: DataFrame) -> DataFrame:
     """The invalid records, unchanged, with their reasons. A record that was read twice comes once."""
-    return judged.where(F.array_size("reasons") > 0).select("record_id", "arrived_at", "payload", "reasons").distinct()
+    return judged.where(has_reasons()).select("record_id", "arrived_at", "payload", "reasons").distinct()
 
 
 def clean_events(records: DataFrame) -> DataFrame:

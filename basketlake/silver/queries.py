@@ -11,7 +11,7 @@ from basketlake.silver.products import label_coverage
 from basketlake.silver.zone import Silver
 from basketlake.sources.bronze import RawExports, snapshot_days
 from basketlake.sources.lake import Lake
-from basketlake.tables import ORDER_TABLES, ORDERS, PRIOR_LINES, RUN_DATE, Table
+from basketlake.tables import ORDER_TABLES, ORDERS, RUN_DATE, Table, columns_of
 
 
 def silver_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def null_key_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
         return table.name, rejects
 
     rejects = stack(dict(map_together(quarantined, ORDER_TABLES)), "table_name")
-    return rejects.select("table_name", RUN_DATE, *{**ORDERS.columns, **PRIOR_LINES.columns}, "_rejection_reason")
+    return rejects.select("table_name", RUN_DATE, *columns_of(ORDER_TABLES), "_rejection_reason")
 
 
 def click_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

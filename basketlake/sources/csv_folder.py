@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
 from basketlake.operators.frames import conform
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.session import materialize
 from basketlake.tables import Table
 
@@ -43,6 +43,6 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
             (or_zero(F.sum("n_lines").over(earlier_splits)) - F.col("first_row") + 1).alias("shift"),
         )
     )
-    return lookup(lines, splits, ["path", "split"], "inner").select(
+    return lookup(lines, broadcast_if_small(splits), ["path", "split"], "inner").select(
         "drop_id", "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "content"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import union_all
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.sources.keyed import absent_rows, no_rows
 from basketlake.sources.lake import Lake, parquet_writer
 from basketlake.tables import ddl
@@ -48,7 +48,7 @@ class UpsertTable:
         reader = self.lake.spark.read.schema(ddl(self.columns))
         rows = union_all(reader.parquet(self._folder(batch)).withColumn("_batch", F.lit(batch)) for batch in batches)
         if keys is not None:
-            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+            rows = lookup(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
         if len(batches) > 1:
             age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)

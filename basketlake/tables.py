@@ -1,6 +1,6 @@
 """The six source tables, declared once. Readers, loaders, cleaners and checks all work from these."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 RUN_DATE = "run_date"
@@ -57,6 +57,11 @@ class Table:
         return next(name for name, kind in self.columns.items() if kind == "string")
 
 
+def columns_of(tables: Iterable[Table]) -> dict[str, str]:
+    """The columns of several tables together. A name has the same type in every table."""
+    return {name: kind for table in tables for name, kind in table.columns.items()}
+
+
 ORDERS = Table(
     name="orders",
     export_name="basket_orders",

@@ -37,7 +37,8 @@ def test_a_load_keeps_first_sound_lines_and_can_be_repeated(lake, store, raw_of)
     assert first == {"attempted": 6, "rejected": 3, "inserted": 2}
     assert second == {"attempted": 6, "rejected": 3, "inserted": 0}
     assert rows(store.read(PRODUCTS)) == [(1, " Tea ", 5, None), (2, "Milk", None, None)]
-    assert rows(lake.read(QUARANTINE, "csv_lines/products"), "line_no", "reasons") == [
+    assert rows(lake.read(QUARANTINE, "load_catalog"), "line_no", "reasons") == [
+        (3, ["null:aisle"]),
         (4, ["unknown:aisle_id"]),
         (5, ["bad_type:aisle_id", "null:product_name"]),
         (6, ["malformed"]),

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from basketlake.analytics.queries import reorder_rate_by_department
 from basketlake.gold import features, history
+from basketlake.ingest.csv_lines import parse_lines
 from basketlake.ingest.snapshots import import_snapshots
-from basketlake.operators.joins import lookup
+from basketlake.operators import joins
 from basketlake.operators.ranking import top_k
 from basketlake.serving.catalog import filter_products
 from basketlake.silver import clicks, jobs
 from basketlake.silver.zone import Silver
 from basketlake.sources.bronze import BronzeZone, RawExports
-from basketlake.tables import ORDERS, PRODUCTS
+from basketlake.sources.csv_folder import read_deliveries
+from basketlake.tables import AISLES, ORDERS, PRODUCTS
 from tests.exports import RUN_TIME
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan, rows, settings
 
 # Shrinks Spark's thresholds until small tables are planned like large ones.
 AS_IF_LARGE = {
@@ -44,7 +46,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate_of_the_same_key(skewed):
     users = skewed.groupBy("user_id").agg(F.count("*").alias("n_prior_orders"))
     assert "skew=true" not in final_plan(skewed.join(users, "user_id"))
     assert "skew=true" in final_plan(features.with_reorder_rate(skewed, users))
-    regrouped = lookup(skewed, users, "user_id").groupBy("user_id").max("n_purchases", "n_prior_orders")
+    regrouped = joins.lookup(skewed, users, "user_id").groupBy("user_id").max("n_purchases", "n_prior_orders")
     assert "skew=true" in final_plan(regrouped)
 
 
@@ -64,9 +66,23 @@ def test_each_click_payload_is_parsed_once(spark, small):
     assert final_plan(clicks.clean_events(RawExports(spark, small).clicks())).count("parseJson") == 1
 
 
-def test_nothing_is_broadcast_against_the_size_limit(spark, small):
-    for query in (reorder_rate_by_department(spark, small), history.purchase_history(Silver.of_exports(spark, small))):
+def test_the_catalog_is_broadcast_only_while_it_is_small(spark, small, monkeypatch):
+    silver = Silver.of_exports(spark, small)
+    usual = history.purchase_history(silver)
+    assert "BroadcastHashJoin" in final_plan(usual)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    shuffled = history.purchase_history(silver)
+    for query in (shuffled, reorder_rate_by_department(spark, small)):
         assert not re.search("Broadcast|Cartesian|Window", final_plan(query))
+    assert rows(shuffled) == rows(usual)
+
+
+def test_a_large_file_meets_its_header_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "aisles.csv").write_text("aisle_id,aisle\n" + "1,tea\n" * 5_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        parsed = parse_lines(read_deliveries(spark, str(tmp_path)), [AISLES])
+    assert "hashpartitioning" not in final_plan(parsed)
+    assert parsed.rdd.getNumPartitions() >= 10
 
 
 def test_filters_prune_the_partitions_of_stored_tables(spark, lake, small):
