@@ -36,16 +36,19 @@ def bought_together(
     together = _count_pairs(lines.where(~is_giant), large.where(~is_giant), chunk_size)
     if giants:
         together = _add_giants(together, lines.where(is_giant), k)
-    best = top_k(together, ["product_id"], [F.desc("n_together"), "other_id"], k)
 
-    holding = lines.groupBy("product_id").count()
-    best = lookup(best, holding.toDF("product_id", "own_baskets"), "product_id", "inner")
+    holding = broadcast_if_small(lines.groupBy("product_id").count())
+    best = lookup(_most_together(together, k), holding.toDF("product_id", "own_baskets"), "product_id", "inner")
     best = lookup(best, holding.toDF("other_id", "other_baskets"), "other_id", "inner")
     confidence = F.col("n_together") / F.col("own_baskets")
     lift = (confidence * n_baskets / F.col("other_baskets")).alias("lift")
     return best.select("product_id", "rank", "other_id", "n_together", confidence.alias("confidence"), lift)
 
 
+def _most_together(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["product_id"], [F.desc("n_together"), "other_id"], k)
+
+
 def _count_pairs(lines: DataFrame, large: DataFrame, chunk_size: int) -> DataFrame:
     """``n_together`` per ordered pair. ``large`` baskets are cut into chunks, which meet in tasks of their own."""
     chunk = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / chunk_size))
@@ -85,7 +88,8 @@ def _add_giants(together: DataFrame, giant_lines: DataFrame, k: int) -> DataFram
 
     entries = giant_lines.select("product_id", "order_id", F.lit(1.0)).toDF("item", "feature", "weight")
     searched = sparse_neighbours(entries, k).select("item", "other", F.col("score").cast("bigint"))
-    return counted.union(searched).groupBy("product_id", "other_id").agg(F.max("n_together").alias("n_together"))
+    contenders = _most_together(counted, k).drop("rank").union(searched)
+    return contenders.groupBy("product_id", "other_id").agg(F.max("n_together").alias("n_together"))
 
 
 def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int = ONE_BASKET_IN) -> DataFrame:
