@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -56,10 +57,10 @@ def _store(lake: Lake, store: str | None, database: str | None) -> KeyedStore:
     return ParquetStore(lake.spark, store or lake.path(SOURCE))
 
 
-def _responses(lake: Lake, service: str | None, responses: str | None, run_time: datetime) -> DataFrame | None:
-    if service:
-        return CatalogService(service).extract(lake.spark, run_time)
-    return lake.spark.read.parquet(responses) if responses else None
+def _responses(lake: Lake, service: str | None, responses: str | None, run_time: datetime) -> DataFrame:
+    if bool(service) == bool(responses):
+        raise ValueError("give either --service or --responses")
+    return CatalogService(service).extract(lake.spark, run_time) if service else lake.spark.read.parquet(responses)
 
 
 def _trainer(lake: Lake, seed: int, trees: int, run_time: datetime) -> reorder.Trainer:
@@ -113,8 +114,6 @@ def extract(lake: Lake, tables: str, store: str, database: str, run_time: dateti
 @command
 def extract_catalog(lake: Lake, service: str, responses: str, run_time: datetime) -> None:
     """Land the catalog in bronze, from the live service or from its recorded answers."""
-    if not (service or responses):
-        raise ValueError("give --service or --responses")
     catalog_pages.land_extracts(lake, _responses(lake, service, responses, run_time))
 
 
@@ -326,7 +325,7 @@ def recommend(lake: Lake, als_weight: float, seed: int) -> None:
 
 @command
 def compare_recommenders(lake: Lake, seed: int) -> None:
-    """Judge the four recommenders on every user's last order."""
+    """Test the four recommenders on every user's last order."""
     _show(recommending.compare_recommenders(lake, Silver.of_lake(lake), lake.read(GOLD, recommending.NEIGHBOURS), seed))
 
 
@@ -381,7 +380,8 @@ def sample_orders(lake: Lake, seed: int) -> None:
 @command
 def rebuild(lake: Lake, deliveries: str, clicks: str, run_time: datetime, stop_after: str) -> None:
     """Build the lake from files and clicks to gold."""
-    rebuilding.rebuild(lake, rebuilding.Inputs(read_deliveries(lake.spark, deliveries), clicks), run_time, stop_after)
+    inputs = rebuilding.Inputs(partial(read_deliveries, lake.spark, deliveries), clicks)
+    rebuilding.rebuild(lake, inputs, run_time, stop_after)
 
 
 @command
@@ -397,8 +397,8 @@ def retrain(
     trials: int = 0,
 ) -> None:
     """Build the lake, pass the gates, train both tasks and release the results."""
-    lines = read_deliveries(lake.spark, deliveries)
-    inputs = rebuilding.Inputs(lines, clicks, _responses(lake, service, responses, run_time))
+    catalog_answers = partial(_responses, lake, service, responses, run_time) if service or responses else None
+    inputs = rebuilding.Inputs(partial(read_deliveries, lake.spark, deliveries), clicks, catalog_answers)
     retraining.retrain(lake, inputs, run_time, seed, trials, stop_after)
 
 

@@ -1,8 +1,4 @@
-"""Features of users, of products and of their pairs.
-
-``history`` is always the set of orders that a feature may look at. Leaving the target order out of it is
-what keeps the label out of the features.
-"""
+"""Features of users, of products and of their pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +17,7 @@ from basketlake.gold.history import (
     purchases,
     with_basket_size,
 )
+from basketlake.operators.frames import record
 from basketlake.operators.joins import lookup
 from basketlake.operators.ranking import with_position
 from basketlake.silver.clicks import PURCHASE, VIEW, is_type
@@ -31,20 +28,16 @@ ORGANIC = "organic"
 _CATEGORIES = ("department", "aisle")
 
 
-def _line_sums() -> list[Column]:
-    return [
-        F.count("*").alias("n_purchases"),
-        F.sum("reordered").alias("n_reordered"),
-        F.sum("add_to_cart_order").alias("cart_positions"),
-    ]
-
-
-def pair_totals(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """The history condensed to one row per user and product. Pair and product features both derive from it."""
-    last = F.max(chronological("days_since_prior_order")).alias("last")
-    totals = purchases(history, lines).groupBy(*PAIR).agg(*_line_sums(), last)
-    gap = F.col("last.days_since_prior_order").cast("double")
-    return totals.withColumns({"last_order_id": F.col("last.order_id"), "days_since_last_purchase": gap}).drop("last")
+def pair_totals(counted: Column) -> Column:
+    """Aggregate: the ``counted`` purchases of a user and product as a struct. Pair and product features use it."""
+    last = F.max(F.when(counted, chronological("days_since_prior_order")))
+    return record(
+        n_purchases=F.count_if(counted),
+        n_reordered=F.sum(F.when(counted, F.col("reordered"))),
+        cart_positions=F.sum(F.when(counted, F.col("add_to_cart_order"))),
+        last_order_id=last["order_id"],
+        days_since_last_purchase=last["days_since_prior_order"].cast("double"),
+    )
 
 
 def user_totals(history: DataFrame) -> DataFrame:
@@ -123,7 +116,9 @@ def click_features(events: DataFrame) -> DataFrame:
 def user_product_features(silver: Silver) -> DataFrame:
     """Each pair's reorder rate, its latest order, and the gap before that order, over all prior orders."""
     orders = silver.pin(ORDERS.name).orders
-    pairs = with_reorder_rate(pair_totals(orders_in(orders, PRIOR), silver.prior_lines), order_counts(orders))
+    bought = purchases(orders_in(orders, PRIOR), silver.prior_lines)
+    totals = bought.groupBy(*PAIR).agg(pair_totals(F.lit(True)).alias("totals")).select(*PAIR, "totals.*")
+    pairs = with_reorder_rate(totals, order_counts(orders))
     return pairs.select(*PAIR, "n_purchases", "user_product_reorder_rate", "last_order_id", "days_since_last_purchase")
 
 
@@ -145,6 +140,7 @@ def product_features(silver: Silver) -> DataFrame:
     """The features of every product that is in the catalog or was bought."""
     catalog = silver.pin(PRODUCTS.name).products
     lines = purchases(orders_in(silver.orders, PRIOR), silver.prior_lines)
-    bought = product_totals(lines.groupBy("product_id").agg(*_line_sums()))
+    as_totals = {"reordered": "n_reordered", "add_to_cart_order": "cart_positions"}
+    bought = product_totals(lines.withColumnsRenamed(as_totals).withColumn("n_purchases", F.lit(1)))
     products = bought.join(catalog.select("product_id"), "product_id", "full")
     return CatalogFeatures(catalog).add_to(products.withColumn("n_purchases", or_zero("n_purchases")))

@@ -20,7 +20,7 @@ PRODUCT_VECTORS = "product_vectors"
 
 
 def write_reorder_features(lake: Lake, rows: ReorderRows) -> DataFrame:
-    """The twelve features and the label for every user's ``train`` order. Models are judged on these."""
+    """The twelve features and the label for every user's ``train`` order. Models are tested on these."""
     return lake.replace(GOLD, REORDER_FEATURES, rows.for_testing())
 
 

@@ -34,7 +34,7 @@ def click_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gold_reorder_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The labelled rows on which reorder models are judged."""
+    """The labelled rows on which reorder models are tested."""
     return jobs.write_reorder_features(Lake.scratch(spark), ReorderRows(Silver.of_exports(spark, sf_dir)))
 
 

@@ -27,26 +27,27 @@ ORDER_FEATURES = (
 CATALOG_FEATURES = ("is_organic", "department_encoded", "aisle_encoded")
 CLICK_FEATURES = ("session_view_count", "view_to_purchase_ratio")
 FEATURES = (*ORDER_FEATURES, *CATALOG_FEATURES, *CLICK_FEATURES)
+_COLUMNS = (*PAIR, "target_order_id", *FEATURES)
 
 
 class ReorderRows:
     """Builds feature rows for different targets. What they share is computed once, on construction.
 
-    Every silver table is checked before it is joined, and raises ``RepeatedKey`` if it could multiply rows.
+    A silver table is checked before rows are looked up in it, and raises ``RepeatedKey`` if it could multiply them.
     """
 
     def __init__(self, silver: Silver):
         self._silver = silver
-        (self._prior, self._latest), self._catalog, self._clicks = run_together(
-            self._prepare_orders,
+        _, self._catalog, self._clicks = run_together(
+            self._condense_history,
             lambda: features.CatalogFeatures(self._checked(PRODUCTS)),
             lambda: materialize(features.click_features(silver.events)),
         )
 
     def for_fitting(self) -> DataFrame:
         """Labelled rows from prior orders alone: each user's last one is the target, the others are history."""
-        history = self._prior.join(orders_in(self._latest, PRIOR), "order_id", "left_anti")
-        return with_label(self._rows(history, PRIOR), orders_in(self._latest, PRIOR), self._silver.prior_lines)
+        pairs = self._pairs.select(*PAIR, "before_last.*", "label").where(F.col("n_purchases") > 0)
+        return self._rows(pairs, self._prior.where(~F.col("is_last")), PRIOR).select(*_COLUMNS, "label")
 
     def for_testing(self) -> DataFrame:
         """Labelled rows for each user's ``train`` order, with all prior orders as history."""
@@ -55,34 +56,36 @@ class ReorderRows:
 
     def for_scoring(self, eval_set: str) -> DataFrame:
         """Unlabelled rows for each user's latest order of ``eval_set``, with all prior orders as history."""
-        return self._rows(self._prior, eval_set)
+        return self._rows(self._pairs.select(*PAIR, "overall.*"), self._prior, eval_set).select(*_COLUMNS)
 
     def _checked(self, table: Table) -> DataFrame:
         return require_unique(self._silver.pin(table.name).table(table.name), table.key, table.name)
 
-    def _prepare_orders(self) -> tuple[DataFrame, DataFrame]:
-        """The prior orders with their sizes, and each user's latest order in each set."""
-        silver = self._silver.pin(ORDERS.name, PRIOR_LINES.name)
-        prior, latest, _ = run_together(
-            lambda: materialize(with_basket_size(orders_in(silver.orders, PRIOR), silver.prior_lines)),
-            lambda: materialize(latest_orders(silver.orders, per=("user_id", "eval_set"))),
-            lambda: map_together(self._checked, (ORDERS, PRIOR_LINES)),
+    def _condense_history(self) -> None:
+        """Join the lines to their orders once, and total each pair both with and without the last prior order."""
+        self._latest, lines = run_together(
+            lambda: materialize(latest_orders(self._checked(ORDERS), per=("user_id", "eval_set"))),
+            lambda: self._silver.pin(PRIOR_LINES.name).prior_lines,
         )
-        return prior, latest
-
-    def _rows(self, history: DataFrame, target_set: str) -> DataFrame:
+        last_ones = orders_in(self._latest, PRIOR).select("order_id", F.lit(True).alias("is_last"))
+        prior = orders_in(self._silver.orders, PRIOR).join(last_ones, "order_id", "left").fillna({"is_last": False})
+        is_last = F.col("is_last")
+        totals = [
+            features.pair_totals(F.lit(True)).alias("overall"),
+            features.pair_totals(~is_last).alias("before_last"),
+            or_zero(F.max(F.when(is_last, F.col("reordered")))).alias("label"),
+        ]
+        pairs = purchases(prior, lines).groupBy(*PAIR).agg(*totals)
+        self._pairs, self._prior = map_together(materialize, [pairs, with_basket_size(prior, lines)])
+
+    def _rows(self, pairs: DataFrame, history: DataFrame, target_set: str) -> DataFrame:
         targets = orders_in(self._latest, target_set).select(
             "user_id", F.col("order_id").alias("target_order_id"), "order_dow", "order_hour_of_day"
         )
         users = features.user_totals(history).join(targets, "user_id")
-        pairs = materialize(features.pair_totals(history, self._silver.prior_lines))
         products = broadcast_if_small(self._catalog.add_to(features.product_totals(pairs).drop("n_purchases")))
-        return (
-            lookup(features.with_reorder_rate(pairs, users), products, "product_id")
-            .join(self._clicks, PAIR, "left")
-            .fillna({"session_view_count": 0})
-            .select(*PAIR, "target_order_id", *FEATURES)
-        )
+        rows = lookup(features.with_reorder_rate(pairs, users), products, "product_id")
+        return rows.join(self._clicks, PAIR, "left").fillna({"session_view_count": 0})
 
 
 def with_label(pairs: DataFrame, targets: DataFrame, lines: DataFrame) -> DataFrame:

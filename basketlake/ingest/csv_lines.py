@@ -1,4 +1,4 @@
-"""Typing and judging of delivered CSV lines: ``(drop_id, file_name, line_no, content)``.
+"""Typing and checking of delivered CSV lines: ``(drop_id, file_name, line_no, content)``.
 
 Every file names its columns in line 1, in any order. The header is joined to the lines, so all files are parsed
 in one pass, and a file of any size by as many tasks as hold its lines.
@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return typed.select(*LINE, "well_formed", "value.*", record(**flags).alias("mistyped"))
 
 
-def judge_lines(
+def check_lines(
     lines: DataFrame, tables: Sequence[Table], stored: Callable[[Table], DataFrame] | None = None
 ) -> DataFrame:
     """The parsed lines with ``reasons``, the sorted constraints that each breaks; empty for a sound line.
@@ -78,7 +78,7 @@ def judge_lines(
     faults = listed([_fault(name, tables) for name in columns_of(tables)])
     reasons = F.when(F.col("well_formed"), F.sort_array(faults)).otherwise(F.lit(["malformed"]))
     children = [table for table in tables if table.foreign_keys]
-    judged = materialize(
+    checked = materialize(
         parse_lines(lines, tables)
         .withColumn("reasons", reasons)
         .withColumn("content", F.when(has_reasons() | is_file_of(children), F.col("content")))
@@ -86,16 +86,16 @@ def judge_lines(
     )
 
     def with_unknown_keys(table: Table) -> DataFrame:
-        own = judged.where(is_file_of([table]))
+        own = checked.where(is_file_of([table]))
         for column, parent in table.foreign_keys.items():
-            loaded = judged.where(is_file_of([parent]) & ~has_reasons()).select(column)
+            loaded = checked.where(is_file_of([parent]) & ~has_reasons()).select(column)
             known = loaded.union(stored(parent).select(column)) if stored else loaded
             own = lookup(own, broadcast_if_small(known.distinct().withColumn("known", F.lit(True))), column)
             unknown = F.when(F.isnotnull(column) & F.isnull("known"), f"unknown:{column}")
             own = own.withColumn("reasons", F.array_compact(F.array_append("reasons", unknown))).drop("known")
         return own.withColumn("reasons", F.sort_array("reasons"))
 
-    return union_all([judged.where(~is_file_of(children)), *map(with_unknown_keys, children)])
+    return union_all([checked.where(~is_file_of(children)), *map(with_unknown_keys, children)])
 
 
 def _fault(name: str, tables: Sequence[Table]) -> Column:
@@ -108,12 +108,12 @@ def _fault(name: str, tables: Sequence[Table]) -> Column:
     return fault
 
 
-def accepted_rows(judged: DataFrame, table: Table) -> DataFrame:
+def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
     """One row per key of a table: that of the first sound line, by delivery and then by line number."""
-    sound = judged.where(is_file_of([table]) & ~has_reasons()).select("drop_id", "line_no", *table.columns)
+    sound = checked.where(is_file_of([table]) & ~has_reasons()).select("drop_id", "line_no", *table.columns)
     return first_per_key(sound, table.key, ["drop_id", "line_no"]).select(*table.columns)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The refused lines, unchanged, with their reasons."""
-    return judged.where(has_reasons()).select(*LINE, "reasons")
+    return checked.where(has_reasons()).select(*LINE, "reasons")

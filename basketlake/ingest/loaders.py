@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.rules import has_reasons, present
-from basketlake.ingest.csv_lines import accepted_rows, judge_lines, rejected_lines
+from basketlake.ingest.csv_lines import accepted_rows, check_lines, rejected_lines
 from basketlake.operators.dedup import first_per_key
 from basketlake.session import map_together, run_together
 from basketlake.sources.keyed import KeyedStore
@@ -39,10 +39,10 @@ def _load(
 ) -> dict:
     for table in tables:
         store.create(table)
-    judged = judge_lines(lines, tables, store.read)
+    checked = check_lines(lines, tables, store.read)
     tally, _ = run_together(
-        judged.groupBy("file_name").agg(F.count("*"), F.count_if(has_reasons())).collect,
-        lambda: lake.quarantine(job, rejected_lines(judged), run_time),
+        checked.groupBy("file_name").agg(F.count("*"), F.count_if(has_reasons())).collect,
+        lambda: lake.quarantine(job, rejected_lines(checked), run_time),
     )
     attempted = Counter({file_name: n_lines for file_name, n_lines, _ in tally})
     rejected = Counter({file_name: n_refused for file_name, _, n_refused in tally if n_refused})
@@ -51,7 +51,7 @@ def _load(
 
     def insert(table: Table) -> tuple[str, dict]:
         counts = {"attempted": attempted[table.file_name], "rejected": rejected[table.file_name]}
-        return table.name, {**counts, "inserted": store.insert_absent(table, accepted_rows(judged, table))}
+        return table.name, {**counts, "inserted": store.insert_absent(table, accepted_rows(checked, table))}
 
     figures = dict(map_together(insert, [table for table in tables if not table.foreign_keys]))
     figures |= map_together(insert, [table for table in tables if table.foreign_keys])

@@ -46,7 +46,7 @@ def load_catalog_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered line that the loaders refuse, with all its faults, as quarantined."""
-    rejects = csv_lines.rejected_lines(csv_lines.judge_lines(RawExports(spark, sf_dir).csv_lines(), ALL_TABLES))
+    rejects = csv_lines.rejected_lines(csv_lines.check_lines(RawExports(spark, sf_dir).csv_lines(), ALL_TABLES))
     return Lake.scratch(spark).quarantine("deliveries", rejects, now()).select(rejects.columns)
 
 

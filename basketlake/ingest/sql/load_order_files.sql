@@ -1,5 +1,5 @@
 -- The first sound line of each order and of each order line.
--- uses: judged_lines
+-- uses: checked_lines
 SELECT
     replace(replace(file_name, '.csv', ''), '__', '_') AS table_name,
     cells['order_id']::BIGINT AS order_id,
@@ -12,6 +12,6 @@ SELECT
     cells['product_id']::BIGINT AS product_id,
     cells['add_to_cart_order']::SMALLINT AS add_to_cart_order,
     cells['reordered']::SMALLINT AS reordered
-FROM judged_lines
+FROM checked_lines
 WHERE file_name LIKE 'order%' AND len(reasons) = 0
 QUALIFY row_number() OVER (PARTITION BY file_name, order_id, product_id ORDER BY drop_id, line_no) = 1

@@ -1,3 +1,3 @@
 -- The delivered lines that the loaders refuse.
--- uses: judged_lines
-SELECT drop_id, file_name, line_no, content, reasons FROM judged_lines WHERE len(reasons) > 0
+-- uses: checked_lines
+SELECT drop_id, file_name, line_no, content, reasons FROM checked_lines WHERE len(reasons) > 0

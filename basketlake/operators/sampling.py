@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
+from basketlake.operators.frames import with_computed
 from basketlake.operators.joins import broadcast_if_small, lookup
 
 DEFAULT_SEED = 42
-ROWS_PER_BAND = 500_000
+ROWS_PER_BAND = 10_000
 
 
 def draw(
@@ -26,9 +27,7 @@ def draw(
     stratum is cut into bands of ticket values that are ranked apart, so no task sorts much more than
     ``rows_per_band`` of its rows. ``frame`` is read more than once and should be cheap to read.
     """
-    ticketed = frame.withColumns(
-        {"_stratum": F.struct(F.lit(0).alias("_all"), *strata), "_ticket": F.xxhash64(F.lit(seed), *key)}
-    )
+    ticketed = with_computed(frame, _stratum=F.struct(F.lit(0), *strata), _ticket=F.xxhash64(F.lit(seed), *key))
     sizes = ticketed.groupBy("_stratum").agg(F.count("*").alias("_size"))
     large = broadcast_if_small(sizes.where(F.col("_size") > rows_per_band))
     if large.isEmpty():

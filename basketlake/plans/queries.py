@@ -19,7 +19,7 @@ _FIGURES = "stage string, subject string, figure string, value double"
 def lake_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of every bronze, silver and gold table of a lake built from the deliveries and the clicks."""
     lake, raw, run_time = Lake.scratch(spark), RawExports(spark, sf_dir), now()
-    inputs = Inputs(raw.csv_lines(), raw.click_files())
+    inputs = Inputs(raw.csv_lines, raw.click_files())
     rebuild(lake, inputs, run_time, stop_after=SILVER)
     rebuild(lake, inputs, run_time)
     return table_sizes(lake)
@@ -28,7 +28,7 @@ def lake_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 def end_to_end_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(stage, subject, figure, value)``: table sizes, gate verdicts, model scores and what was released."""
     lake, raw, run_time = Lake.scratch(spark), RawExports(spark, sf_dir), now()
-    inputs = Inputs(raw.csv_lines(), raw.click_files(), raw.responses())
+    inputs = Inputs(raw.csv_lines, raw.click_files(), raw.responses)
     retrain(lake, inputs, run_time, DEFAULT_SEED, stop_after=SILVER)
     retrain(lake, inputs, run_time, DEFAULT_SEED)
 

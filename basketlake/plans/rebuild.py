@@ -1,5 +1,6 @@
 """The whole lake, from delivered files and click records to gold."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,6 +16,7 @@ from basketlake.ingest.loaders import load_catalog, load_orders
 from basketlake.ingest.snapshots import extract_tables
 from basketlake.operators.frames import stack
 from basketlake.plans.runs import Run, Stages
+from basketlake.session import map_together
 from basketlake.silver import jobs as cleaning
 from basketlake.silver.zone import Silver
 from basketlake.sources.bronze import BronzeZone
@@ -26,30 +28,34 @@ from basketlake.tables import ALL_TABLES, CLICKSTREAM, ORDER_TABLES, SILVER_TABL
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a run starts from: numbered CSV lines, where the click files appear, and any catalog answers."""
+    """What a run starts from: numbered CSV lines, where the click files appear, and any catalog answers.
 
-    csv_lines: DataFrame
+    The two tables are given as functions, so a resumed run does not read or fetch what it no longer needs.
+    """
+
+    csv_lines: Callable[[], DataFrame]
     click_source: str
-    catalog_responses: DataFrame | None = None
+    catalog_responses: Callable[[], DataFrame] | None = None
 
 
 def lake_stages(lake: Lake, inputs: Inputs, run_time: datetime) -> Stages:
     """The stages ``load``, ``bronze``, ``silver`` and ``gold``. Each reads what the one before has stored."""
     store, bronze, silver = ParquetStore(lake.spark, lake.path(SOURCE)), BronzeZone(lake), Silver.of_lake(lake)
 
+    def load_files() -> None:
+        lines = inputs.csv_lines()
+        map_together(lambda load: load(lake, lines, store, run_time), (load_orders, load_catalog))
+
     def snapshot() -> None:
         extract_tables(lake, store, run_time, ALL_TABLES)
         if inputs.catalog_responses is not None:
-            land_extracts(lake, inputs.catalog_responses)
+            land_extracts(lake, inputs.catalog_responses())
 
     def land_clicks() -> None:
         start_landing(lake, read_records(lake.spark, inputs.click_source)).awaitTermination()
 
     return {
-        "load": {
-            "load_orders": partial(load_orders, lake, inputs.csv_lines, store, run_time),
-            "load_catalog": partial(load_catalog, lake, inputs.csv_lines, store, run_time),
-        },
+        "load": {"load_files": load_files},
         BRONZE: {"snapshot_tables": snapshot, "land_clicks": land_clicks},
         SILVER: {
             **{f"clean_{t.name}": partial(cleaning.write_order_table, lake, bronze, t, run_time) for t in ORDER_TABLES},

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from basketlake.operators.frames import conform, stack
 from basketlake.operators.joins import left_join_size
 from basketlake.quality.checks import null_rate_findings, schema_differences
 from basketlake.session import map_together, materialize, run_together
-from basketlake.silver.rules import failing_rows, is_valid
+from basketlake.silver.rules import failing_rows, is_valid, passing_rows
 from basketlake.silver.zone import kept_rows
 from basketlake.sources.bronze import RawData
 from basketlake.sources.lake import REPORTS, Lake
@@ -35,20 +37,18 @@ def line_joins(rows_of: RowsOf) -> DataFrame:
 def silver_keys(bronze_of: RowsOf) -> RowsOf:
     """The keys that silver would hold, for gating the joins before silver is written."""
     keys = map_together(lambda table: materialize(kept_rows(bronze_of(table), table).select(*table.key)), SILVER_TABLES)
-    return dict(zip(SILVER_TABLES, keys)).__getitem__
+    return dict(zip(SILVER_TABLES, keys)).get
 
 
-def quarantine_failures(lake: Lake, bronze_of: RowsOf, run_time: datetime) -> dict[str, DataFrame]:
-    """Quarantine every row that fails a silver rule, with all its reasons; return the rejects as stored.
+class Screened(NamedTuple):
+    passing: DataFrame
+    rejects: DataFrame
 
-    ``silver.rules.passing_rows`` gives the other rows.
-    """
-
-    def quarantine(table: Table) -> tuple[str, DataFrame]:
-        rejects = failing_rows(bronze_of(table), table)
-        return table.export_name, lake.quarantine(f"silver_rules/{table.name}", rejects, run_time)
 
-    return dict(map_together(quarantine, SILVER_TABLES))
+def screen(lake: Lake, bronze: DataFrame, table: Table, run_time: datetime) -> Screened:
+    """Quarantine every row that fails a silver rule, with all its reasons, and hand on the others."""
+    rejects = lake.quarantine(f"silver_rules/{table.name}", failing_rows(bronze, table), run_time)
+    return Screened(passing_rows(bronze, table), rejects)
 
 
 def run_gates(lake: Lake, raw: RawData, run_time: datetime, silver_of: RowsOf | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def run_gates(lake: Lake, raw: RawData, run_time: datetime, silver_of: RowsOf |
 
     def write_report() -> DataFrame:
         tables = {table.export_name: _table_verdict(rows, table) for table, rows in bronze.items()}
-        joins = line_joins(silver_of or silver_keys(bronze.__getitem__)).select(
+        joins = line_joins(silver_of or silver_keys(bronze.get)).select(
             F.col("join_name").alias("subject"),
             "rows_in",
             F.lit(0).alias("rejected_rows"),
@@ -69,7 +69,8 @@ def run_gates(lake: Lake, raw: RawData, run_time: datetime, silver_of: RowsOf |
         verdicts = stack({"bronze_to_silver": stack(tables, "subject"), "silver_to_gold": joins}, "stage")
         return lake.replace(REPORTS, GATE_REPORT, verdicts.withColumn("passed", F.array_size("failed_checks") == 0))
 
-    report, _ = run_together(write_report, lambda: quarantine_failures(lake, bronze.__getitem__, run_time))
+    screenings = [partial(screen, lake, bronze[table], table, run_time) for table in SILVER_TABLES]
+    report, *_ = run_together(write_report, *screenings)
     return report
 
 

@@ -15,7 +15,7 @@ from basketlake.tables import ALL_TABLES, PRODUCTS, RUN_DATE, SILVER_TABLES, Tab
 
 
 def _per_table(check: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
-    return stack({table.export_name: check(table) for table in tables}, "table_name")
+    return stack(dict(map_together(lambda table: (table.export_name, check(table)), tables)), "table_name")
 
 
 def constraint_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,8 +63,9 @@ def join_explosion_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids of every bronze row that fails a silver rule, with all the rules it fails, as quarantined."""
-    rejects = gates.quarantine_failures(Lake.scratch(spark), RawExports(spark, sf_dir).read, now())
-    return stack(rejects, "table_name").select("table_name", RUN_DATE, "order_id", "user_id", "product_id", "reasons")
+    lake, raw, run_time = Lake.scratch(spark), RawExports(spark, sf_dir), now()
+    rejects = _per_table(lambda table: gates.screen(lake, raw.read(table), table, run_time).rejects, SILVER_TABLES)
+    return rejects.select("table_name", RUN_DATE, "order_id", "user_id", "product_id", "reasons")
 
 
 def quality_gate_run(spark: SparkSession, sf_dir: str) -> DataFrame:

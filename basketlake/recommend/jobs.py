@@ -73,7 +73,7 @@ def export_lists(lake: Lake, lists: DataFrame, name: str = HYBRID_LISTS) -> Data
 
 
 def compare_recommenders(lake: Lake, silver: Silver, neighbours: DataFrame, seed: int) -> DataFrame:
-    """Rebuild all four recommenders without each user's last order, and judge them on that order.
+    """Rebuild all four recommenders without each user's last order, and test them on that order.
 
     The trial lists go to a scratch lake, so the served ones stay as they are.
     """

@@ -37,7 +37,7 @@ def _trainer_without_test_rows(spark: SparkSession, rows: ReorderRows) -> jobs.T
 
 
 def _repeat_rate_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The test rows scored by how often the user has bought the product: the rule that a model has to beat."""
+    """The test rows scored by how often the user has bought the product, a rule that needs no model."""
     silver = Silver.of_exports(spark, sf_dir).pin(ORDERS.name)
     targets = latest_orders(orders_in(silver.orders, TRAIN))
     pairs = interaction_matrix(silver).withColumnRenamed("purchase_count", "n_purchases")

@@ -34,7 +34,7 @@ def is_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def check_clicks(records: DataFrame) -> DataFrame:
     """Records with their payload's fields, and ``reasons``: ``malformed`` or the fields that fail.
 
     Only the invalid records keep their payload.
@@ -52,26 +52,26 @@ def judge_records(records: DataFrame) -> DataFrame:
         "event_ts": F.isnotnull("event_ts"),
     }
     reasons = F.when(event.isNotNull(), failed_rules(rules)).otherwise(F.lit(["malformed"]))
-    judged = fields.select(*raw, *EVENT_FIELDS, reasons.alias("reasons"))
-    return judged.withColumn("payload", F.when(has_reasons(), F.col("payload")))
+    checked = fields.select(*raw, *EVENT_FIELDS, reasons.alias("reasons"))
+    return checked.withColumn("payload", F.when(has_reasons(), F.col("payload")))
 
 
-def valid_events(judged: DataFrame) -> DataFrame:
+def valid_events(checked: DataFrame) -> DataFrame:
     """One row per event: the valid copy that arrived first, with the UTC day on which it happened."""
-    valid = judged.where(~has_reasons()).select(*EVENT_FIELDS, "arrived_at", "record_id")
+    valid = checked.where(~has_reasons()).select(*EVENT_FIELDS, "arrived_at", "record_id")
     day = utc_day("event_ts")
     first_copies = first_per_key(valid, ["event_id"], ["arrived_at", "record_id"]).drop("record_id")
     return first_copies.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_records(checked: DataFrame) -> DataFrame:
     """The invalid records, unchanged, with their reasons. A record that was read twice comes once."""
-    return judged.where(has_reasons()).select("record_id", "arrived_at", "payload", "reasons").distinct()
+    return checked.where(has_reasons()).select("record_id", "arrived_at", "payload", "reasons").distinct()
 
 
 def clean_events(records: DataFrame) -> DataFrame:
     """The silver events of a table of raw records."""
-    return valid_events(judge_records(records))
+    return valid_events(check_clicks(records))
 
 
 def as_sessions(spans: DataFrame) -> DataFrame:

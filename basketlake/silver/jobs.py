@@ -65,13 +65,13 @@ def write_products(lake: Lake, raw: RawData, run_time: datetime) -> DataFrame:
 
 def write_events(lake: Lake, raw: RawData, run_time: datetime) -> DataFrame:
     """Parse the click records, quarantine the invalid ones, and return the events as stored, by day."""
-    judged = materialize(clicks.judge_records(raw.clicks()))
+    checked = materialize(clicks.check_clicks(raw.clicks()))
     # Gathering each day's rows avoids a file per task and day; Spark splits the days that are too large.
-    events = clicks.valid_events(judged).hint("rebalance", *clicks.DAY_PARTITIONS)
+    events = clicks.valid_events(checked).hint("rebalance", *clicks.DAY_PARTITIONS)
     stored, _, (records, rejected) = run_together(
         lambda: lake.replace(SILVER, CLICKSTREAM, events, clicks.DAY_PARTITIONS),
-        lambda: quarantine_clicks(lake, judged, run_time),
-        judged.agg(F.count("*"), F.count_if(F.array_size("reasons") > 0)).first,
+        lambda: quarantine_clicks(lake, checked, run_time),
+        checked.agg(F.count("*"), F.count_if(F.array_size("reasons") > 0)).first,
     )
     n_events = lake.written_rows(SILVER, CLICKSTREAM)
     lake.report(
@@ -81,9 +81,9 @@ def write_events(lake: Lake, raw: RawData, run_time: datetime) -> DataFrame:
     return stored
 
 
-def quarantine_clicks(lake: Lake, judged: DataFrame, run_time: datetime) -> DataFrame:
+def quarantine_clicks(lake: Lake, checked: DataFrame, run_time: datetime) -> DataFrame:
     """Set aside the invalid click records and return them as stored."""
-    return lake.quarantine(CLICKSTREAM, clicks.rejected_records(judged), run_time)
+    return lake.quarantine(CLICKSTREAM, clicks.rejected_records(checked), run_time)
 
 
 def write_sessions(lake: Lake, events: DataFrame) -> DataFrame:

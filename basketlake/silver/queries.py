@@ -62,8 +62,8 @@ def null_key_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def click_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The click records that are no valid events, with their failing fields, as quarantined."""
-    judged = clicks.judge_records(RawExports(spark, sf_dir).clicks())
-    return jobs.quarantine_clicks(Lake.scratch(spark), judged, now()).drop("_quarantine_ts")
+    checked = clicks.check_clicks(RawExports(spark, sf_dir).clicks())
+    return jobs.quarantine_clicks(Lake.scratch(spark), checked, now()).drop("_quarantine_ts")
 
 
 def join_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 -- The click records that are no valid events.
--- uses: judged_clicks
-SELECT record_id, arrived_at, payload, reasons FROM judged_clicks WHERE len(reasons) > 0
+-- uses: checked_clicks
+SELECT record_id, arrived_at, payload, reasons FROM checked_clicks WHERE len(reasons) > 0

@@ -35,7 +35,7 @@ class CatalogService:
     def extract(self, spark: SparkSession, run_time: datetime) -> DataFrame:
         """Fetch all three endpoints once and return every answer, failed attempts included, unparsed.
 
-        The first products page tells how many more there are. Whether the extract is complete is judged
+        The first products page tells how many more there are. Whether the extract is complete is decided
         when it is landed.
         """
         endpoints = F.explode(F.lit([table.name for table in CATALOG_TABLES])).alias("endpoint")

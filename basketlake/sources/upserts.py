@@ -18,9 +18,9 @@ _MARK = "_finished.json"
 class UpsertTable:
     """Each batch writes the new rows of the keys that it changed to its own folder, and the newest rows count.
 
-    A batch costs what it changes, not what the table holds. Every ``compact_every`` batches the folder gets the
-    whole table instead, and readers skip all folders before it. A batch counts once its folder is marked as
-    finished, so one that stopped halfway is invisible and one that is replayed is ignored.
+    Every ``compact_every`` batches the folder gets the whole table instead, and readers skip all folders before
+    it. A batch counts once its folder is marked as finished, so one that stopped halfway is invisible and one
+    that is replayed is ignored.
     """
 
     def __init__(

@@ -30,7 +30,10 @@ class Consumer(Protocol):
 
 
 class EventStream:
-    """One streaming query that feeds any number of consumers. Its progress lives in ``_streams/NAME``."""
+    """One streaming query that feeds any number of consumers. Its progress lives in ``_streams/NAME``.
+
+    A consumer that is added later would miss the earlier events, so it needs a stream of another name.
+    """
 
     def __init__(self, lake: Lake, consumers: Sequence[Consumer], name: str = "events"):
         self.lake = lake
@@ -46,17 +49,20 @@ class EventStream:
 
     def process(self, records: DataFrame, batch: int) -> None:
         """Handle one batch. It reads only what earlier batches stored and writes only its own folders."""
-        judged = materialize(clicks.judge_records(records))
+        if batch < self._seen.last_batch()[0]:
+            raise RuntimeError(f"the progress in {self._progress} is behind the stored tables, which would miss events")
+        checked = materialize(clicks.check_clicks(records))
+        rejects = clicks.rejected_records(checked)
         events, _ = run_together(
-            lambda: materialize(self._unseen(clicks.valid_events(judged), batch)),
-            lambda: self.lake.replace(QUARANTINE, f"{self._quarantine}/batch={batch}", clicks.rejected_records(judged)),
+            lambda: materialize(self._unseen_events(checked, batch)),
+            lambda: self.lake.replace(QUARANTINE, f"{self._quarantine}/batch={batch}", rejects),
         )
         run_together(
             partial(self._seen.upsert, events, batch),
             *[partial(consumer.update, events, batch) for consumer in self.consumers],
         )
 
-    def _unseen(self, events: DataFrame, batch: int) -> DataFrame:
+    def _unseen_events(self, checked: DataFrame, batch: int) -> DataFrame:
         """The batch is the small side, so it filters the ledger first and only the few resent ids come back."""
-        resent = self._seen.read(events.select("event_id"), before=batch)
-        return events.join(resent, "event_id", "left_anti")
+        resent = self._seen.read(checked.select("event_id"), before=batch)
+        return clicks.valid_events(checked).join(resent, "event_id", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlake.silver.clicks import IDLE_GAP, SESSION, as_sessions, judge_records
+from basketlake.silver.clicks import IDLE_GAP, SESSION, as_sessions, check_clicks
 from basketlake.sources.lake import LIVE, Lake
 from basketlake.streaming.records import triggered
 
@@ -21,7 +21,7 @@ LATENESS = timedelta(hours=1)
 def closed_visits(records: DataFrame, gap: timedelta = IDLE_GAP, lateness: timedelta = LATENESS) -> DataFrame:
     """The stream of visits, each emitted once the watermark has passed its end by ``gap``."""
     events = (
-        judge_records(records)
+        check_clicks(records)
         .where(F.array_size("reasons") == 0)
         .withWatermark("event_ts", f"{lateness.total_seconds():f} seconds")
         .dropDuplicatesWithinWatermark(["event_id"])

@@ -16,10 +16,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

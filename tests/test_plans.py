@@ -69,7 +69,7 @@ def test_a_paused_rebuild_ends_with_the_sizes_that_the_statements_give(spark, sm
 
 def test_a_second_retrain_can_be_rolled_back(spark, lake, small):
     raw = RawExports(spark, small)
-    inputs, served = Inputs(raw.csv_lines(), raw.click_files(), raw.responses()), Releases(lake, retrain.SERVED)
+    inputs, served = Inputs(raw.csv_lines, raw.click_files(), raw.responses), Releases(lake, retrain.SERVED)
     retrain.retrain(lake, inputs, RUN_TIME, seed=1)
     first = served.current()
 
@@ -86,7 +86,7 @@ def test_a_second_retrain_can_be_rolled_back(spark, lake, small):
 
 def test_a_changed_schema_stops_a_retrain_before_gold(spark, lake, awkward):
     raw = RawExports(spark, awkward)
-    inputs = Inputs(raw.csv_lines(), raw.click_files())
+    inputs = Inputs(raw.csv_lines, raw.click_files())
     run = retrain.retrain(lake, inputs, RUN_TIME, seed=1, stop_after=BRONZE)
     BronzeZone(lake).write_snapshot(AISLES, raw.read(AISLES).withColumn("floor", F.lit(1)), DAY_1)
     with pytest.raises(retrain.GateFailure, match="schema:floor"):

@@ -70,6 +70,13 @@ def test_a_batch_that_is_replayed_after_a_failure_counts_once(lake, deliver):
     assert rows(features.read(), "session_view_count", "purchase_events") == [(3, 1)]
 
 
+def test_a_stream_whose_progress_was_lost_refuses_to_go_on(lake, raw_of):
+    stream, batch = EventStream(lake, []), raw_of(clickstream=[click(1)]).clicks()
+    stream.process(batch, 3)
+    with pytest.raises(RuntimeError, match="behind the stored tables"):
+        stream.process(batch, 0)
+
+
 def test_a_restarted_landing_adds_only_what_is_new(lake, deliver, tmp_path):
     start = partial(start_landing, lake, progress=str(tmp_path / "progress"))
     deliver(start, click(1), click(1), raw_click(2, None))
