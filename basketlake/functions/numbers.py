@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCORE_STEPS = 1_000_000
+# Scores such as 11/128 lie exactly halfway between two steps. They round up even if noise left them just short.
+HALF_STEP = 0.5 + 1e-7
 SMALLEST_SHARE = 1e-6
 
 
@@ -24,7 +26,7 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
 
 def at_six_decimals(score: str) -> Column:
     """A score in whole millionths. Rankings sort by it, so that floating-point noise cannot reorder ties."""
-    return F.floor(F.col(score) * SCORE_STEPS + 0.5)
+    return F.floor(F.col(score) * SCORE_STEPS + HALF_STEP)
 
 
 def stability_term(baseline_share: Column, current_share: Column) -> Column:

@@ -84,7 +84,7 @@ def _stages(lake: Lake, inputs: Inputs, run_time: datetime, seed: int, n_trials:
 
 
 def _enforce_gates(lake: Lake, silver: Silver, run_time: datetime) -> None:
-    """Stop on a changed schema or a multiplying join. Too many nulls only warn: silver has set those rows aside."""
+    """Stop on a changed schema or a multiplying join. Too many nulls only warn, since silver copes with them."""
     failures = failed_checks(run_gates(lake, BronzeZone(lake), run_time, lambda table: silver.table(table.name)))
     for subject, check in failures:
         log.warning("%s fails %s", subject, check)

@@ -1,5 +1,7 @@
 """What is bought in one basket: each product's most frequent companions, and all frequent sets of products."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from basketlake.operators.frames import record, union_all, with_computed
 from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.operators.ranking import top_k
 from basketlake.operators.sparse_neighbours import sparse_neighbours
-from basketlake.session import materialize, run_together
+from basketlake.session import fan_out_tasks, materialize, run_together
 
 COMPANIONS = 10
 CHUNK_SIZE = 256
@@ -23,9 +25,10 @@ def bought_together(
     """Each product's ``k`` most frequent companions, with exact counts, confidence and lift.
 
     ``lines`` has one row per order and product, and is read several times. Every basket counts, but not in the
-    same way. Ordinary ones are counted pair by pair. The largest baskets above ``chunk_size`` are *giants*, whose
-    pairs are never listed: a product's best companions either share an ordinary basket with it or are its best
-    by giants alone, and those come from a neighbour search over short vectors of giants.
+    same way. The ``most_giants`` largest baskets above ``chunk_size`` are *giants*, and all others are counted pair
+    by pair, a chunk at a time. The pairs of giants are never listed: a product's best companions either share an
+    ordinary basket with it or are its best by giants alone, and those come from a neighbour search over short
+    vectors of giants.
     """
     lines = lines.select("order_id", "product_id")
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
@@ -64,7 +67,7 @@ def _count_pairs(lines: DataFrame, large: DataFrame, chunk_size: int) -> DataFra
     across = (
         parts.join(parts.toDF("order_id", "other_chunk", "other_items"), "order_id")
         .where(F.col("chunk") < F.col("other_chunk"))
-        .repartition("order_id", "chunk", "other_chunk")
+        .repartition(fan_out_tasks(lines.sparkSession), "order_id", "chunk", "other_chunk")
         .select(F.explode("items").alias("one"), "other_items")
         .select("one", F.explode("other_items").alias("another"))
     )
@@ -100,7 +103,7 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
     basket, and there are at most ``one_in`` times the mean basket size of them, however large the table is.
     """
     n_baskets = lines.select("order_id").distinct().count()
-    enough = max(fewest, -(-n_baskets // one_in))
+    enough = max(fewest, ceil(n_baskets / one_in))
     frequent = broadcast_if_small(lines.groupBy("product_id").count().where(F.col("count") >= enough))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "product_id")))["product_id"]
     baskets = lookup(lines, frequent, "product_id", "inner").groupBy("order_id").agg(rare_first.alias("rest"))

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
+from math import ceil
 from time import sleep
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -42,7 +43,7 @@ class CatalogService:
         first = self._fetch(spark.range(1, 2, numPartitions=1).select(endpoints, F.col("id").alias("page")))
         total = as_bare_integer(as_object(parse_document("body"), ["total"])["total"])
         n_products = first.where(F.col("status") == OK).agg(F.max(total)).first()[0] or 0
-        n_pages = -(-n_products // self.page_size)
+        n_pages = ceil(n_products / self.page_size)
         later = spark.range(2, max(n_pages + 1, 2), numPartitions=self.connections)
         rest = self._fetch(later.select(F.lit(PRODUCTS.name).alias("endpoint"), F.col("id").alias("page")))
 

@@ -15,9 +15,9 @@ from basketlake.gold.history import PAIR
 from basketlake.monitoring.drift import event_mix_drift
 from basketlake.monitoring.jobs import report_drift
 from basketlake.operators.intervals import merge_spans, spans_of
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.recommend.content import neighbour_lists
-from basketlake.session import materialize, run_together
+from basketlake.session import run_together
 from basketlake.silver.clicks import (
     ADD_TO_CART,
     DAY_PARTITIONS,
@@ -109,7 +109,7 @@ class SessionUpsell:
         taken = {**_SESSION_COLUMNS, "product_id": "bigint"}
         self._table = UpsertTable(lake, LIVE, "session_upsell", columns, SESSION)
         self._taken = UpsertTable(lake, LIVE, "session_products", taken, list(taken))
-        self._similar = materialize(neighbour_lists(neighbours).toDF("anchor_id", "similar_ids"))
+        self._similar = broadcast_if_small(neighbour_lists(neighbours).toDF("anchor_id", "similar_ids"))
         self.k = k
 
     def update(self, events: DataFrame, batch: int) -> None:

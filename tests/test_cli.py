@@ -35,6 +35,7 @@ RUNBOOK = [
         "compare-models --trees 1 --trials 2",
         "recommend --als-weight 0.5",
         "compare-recommenders",
+        "stream-upsell --clicks {clicks}",
         "answer --requests {exports}/api_requests.parquet",
     ],
     ["explain", "predict", "tune --trees 1 --trials 2"],

@@ -49,6 +49,12 @@ def test_positions_and_running_totals_carry_across_slices(spark):
     assert rows(grouped, "id", "position") == [(i, i + 1 if i < 20 else i - 19) for i in range(500)]
 
 
+def test_noise_cannot_break_a_tie_halfway_between_two_millionths(spark):
+    scores = [(1, 10, 11 / 128 - 1e-16), (1, 11, 11 / 128 + 1e-16), (1, 12, 11 / 128 + 1e-6)]
+    frame = spark.createDataFrame(scores, ["user", "item", "score"])
+    assert rows(ranking.top_scores(frame, "user", "item", 3), "rank", "item") == [(1, 12), (2, 10), (3, 11)]
+
+
 def test_a_draw_is_exact_and_the_same_however_the_rows_are_laid_out(spark):
     frame = spark.range(900).withColumn("user", F.when(F.col("id") >= 600, F.col("id") % 30))
 

@@ -28,7 +28,7 @@ def results(request, spark):
     def run(name: str, folder: str) -> list[dict]:
         return records(QUERIES[name](spark, folder))
 
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(8)
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
         for case in cases
