@@ -16,6 +16,7 @@ from basketlake.reorder.boosting import NUM_TREES
 from basketlake.reorder.jobs import PRESETS
 from basketlake.serving.answers import DEFAULT_PAGE_SIZE
 from basketlake.session import build_session
+from basketlake.sources.files import Files
 from basketlake.sources.lake import Lake
 
 _OPTIONS = {
@@ -71,5 +72,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if "run_time" in options:
         options["run_time"] = options["run_time"] or now()
         logging.getLogger(__name__).info("run time: %s", options["run_time"].isoformat())
-    options["lake"] = Lake(spark or build_session(), options["lake"])
+    spark = spark or build_session()
+    # Releases record paths, which must not depend on the working directory.
+    options["lake"] = Lake(spark, Files(spark).qualified(options["lake"]))
     return int(COMMANDS[options.pop("command")](**options) or 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.numbers import or_zero
 from basketlake.operators.frames import with_computed
 from basketlake.operators.joins import broadcast_if_small, lookup
+from basketlake.session import materialize
 
 DEFAULT_SEED = 42
 ROWS_PER_BAND = 10_000
@@ -29,14 +30,14 @@ def draw(
     """
     ticketed = with_computed(frame, _stratum=F.struct(F.lit(0), *strata), _ticket=F.xxhash64(F.lit(seed), *key))
     sizes = ticketed.groupBy("_stratum").agg(F.count("*").alias("_size"))
-    large = broadcast_if_small(sizes.where(F.col("_size") > rows_per_band))
+    large = materialize(sizes.where(F.col("_size") > rows_per_band))
     if large.isEmpty():
         stratum = Window.partitionBy("_stratum")
         drawn = F.row_number().over(stratum.orderBy("_ticket", *key)) <= quota(F.count("*").over(stratum))
         return ticketed.select(*frame.columns, drawn.alias("drawn"))
 
     fraction = F.col("_ticket") / float(1 << 64) + 0.5
-    banded = lookup(ticketed, large, "_stratum").withColumn(
+    banded = lookup(ticketed, broadcast_if_small(large), "_stratum").withColumn(
         "_band", F.floor(fraction * or_zero("_size") / rows_per_band)
     )
     earlier_bands = Window.partitionBy("_stratum").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)

@@ -32,11 +32,11 @@ def bought_together(
     """
     lines = lines.select("order_id", "product_id")
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
-    large, n_baskets = run_together(lambda: broadcast_if_small(sizes.where(F.col("size") > chunk_size)), sizes.count)
+    large, n_baskets = run_together(lambda: materialize(sizes.where(F.col("size") > chunk_size)), sizes.count)
     giants = [row.order_id for row in large.orderBy(F.desc("size"), "order_id").take(most_giants)]
     is_giant = F.col("order_id").isin(giants)
 
-    together = _count_pairs(lines.where(~is_giant), large.where(~is_giant), chunk_size)
+    together = _count_pairs(lines.where(~is_giant), broadcast_if_small(large.where(~is_giant)), chunk_size)
     if giants:
         together = _add_giants(together, lines.where(is_giant), k)
 
@@ -116,11 +116,10 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
         level = materialize(counts.agg(F.sum("copies").alias("n_baskets")).where(F.col("n_baskets") >= enough))
         found.append(level)
         viable = level.groupBy("stem").agg(F.collect_list("next").alias("viable")).where(F.array_size("viable") > 1)
-        viable = broadcast_if_small(viable)
         if viable.isEmpty():
             break
-        narrowed = with_computed(lookup(growing, viable, "stem", "inner"), rest=F.array_intersect("rest", "viable"))
-        growing = materialize(_extend(narrowed))
+        surviving = lookup(growing, broadcast_if_small(viable), "stem", "inner")
+        growing = materialize(_extend(with_computed(surviving, rest=F.array_intersect("rest", "viable"))))
     return union_all(found).select(
         F.sort_array(F.array_append("stem", F.col("next"))).alias("product_ids"),
         (F.array_size("stem") + 1).alias("set_size"),
