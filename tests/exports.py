@@ -78,9 +78,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
     odd_sets = ["", "Prior", "prior ", "a/b=c%20", "prior_backfill", None]
     names = [
         *["  Organic  Milk  ", "ORGANIC\tmilk", "Non-Organic Tea", "Inorganic Tea", "organic2 tea tea", "Tea"],
-        *["Crème Brûlée ", "Мёд 抹茶 🍵", 'Say "hi", \\ bye', "milk\x0b\r\ntea", "", "%%%", "x" * 600, None],
+        *["Cre\u0300me\u00a0Brûlée\u00a0", "Мёд 抹茶 🍵", 'Say "hi", \\ bye'],
+        *["milk\x0b\r\ntea", "", "%%%", "x" * 600, None],
     ]
-    labels = ["Dairy", "  DAIRY ", "dry  goods\t", "Élite", "￮", "🍵", "", "y" * 250, None]
+    labels = ["Dairy", "  DAIRY ", "dry  goods\t", "Élite", "\uffee", "🍵", "", "y" * 250, None]
 
     def drawn(n_rows: int, *choices) -> list[tuple]:
         rows = [tuple(chance.choice(values) for values in (*choices, DAYS)) for _ in range(n_rows)]

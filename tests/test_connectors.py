@@ -34,7 +34,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     long = [f'{i},"é, {i}"' if i % 50 else "" for i in range(1, 2000)]
     (tmp_path / "7").mkdir()
     (tmp_path / "7" / "aisles.csv").write_bytes("\r\n".join(long).encode())
-    (tmp_path / "aisles.csv").write_bytes("﻿aisle_id,aisle\n1,tea\n".encode())
+    (tmp_path / "aisles.csv").write_bytes("\ufeffaisle_id,aisle\n1,tea\n".encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_deliveries(spark, str(tmp_path))
     assert rows(lines) == csv_file(0, "aisles.csv", "aisle_id,aisle", "1,tea") + csv_file(7, "aisles.csv", *long)

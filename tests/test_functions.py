@@ -18,7 +18,7 @@ def check(spark, expression, cases: dict, kind: str = "string") -> None:
 
 
 def test_names_collapse_ascii_white_space_only(spark):
-    cases = {"  Organic  Milk  ": "organic milk", "\tA\x0b\nB\r": "a b", "CAFÉ  NOIR ": "café  noir"}
+    cases = {"  Organic  Milk  ": "organic milk", "\tA\x0b\nB\r": "a b", "CAFÉ\u00a0 NOIR ": "café\u00a0 noir"}
     check(spark, text.normalize_name, cases)
 
 
