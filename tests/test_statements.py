@@ -10,7 +10,7 @@ import basketlake
 from basketlake.statements import names, statement
 from tests.helpers import assert_same, records, select
 
-MODULES = [f"basketlake.{path.parent.name}.queries" for path in Path(basketlake.__file__).parent.glob("*/queries.py")]
+MODULES = [f"basketlake.{path.parent.name}.queries" for path in Path(basketlake.__file__).parent.glob("*/sql")]
 STATEMENT_OF = {name: name for name in names()} | {"silver_clickstream_stream": "silver_clickstream"}
 QUERIES = {
     name: query
