@@ -9,12 +9,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from basketlake.llm.arrays import HASH_BASE, HASH_BASE_INVERSE, flat_bytes, powers, run_starts
+from basketlake.llm.arrays import HASH_BASE, HASH_BASE_INVERSE, budgeted, flat_bytes, powers, run_starts
 
 SEGMENT_SCHEMA = "doc_id long, origin int, start int, size int, extent int, anchor long, content long"
-_WINDOWS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 2 << 20
+_WINDOWS_AT_ONCE = 1 << 15
+_CODE_DIGITS = 4
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -24,13 +27,12 @@ def cut_segments(texts: Iterator[pa.RecordBatch], window: int, gram: int) -> Ite
     A segment has ``size`` bytes from ``start``, whose hash is ``content``. A periodic stretch gives the same segment
     again and again: only two are emitted, and the ``extent`` of the second reaches to the end of the last.
     """
-    reach = _WINDOWS_AT_ONCE + window
-    power, inverse = powers(HASH_BASE, reach), powers(HASH_BASE_INVERSE, reach) * np.uint64(HASH_BASE)
-    for batch in texts:
+    parts = ((batch, budgeted(pc.binary_length(batch["data"]).to_numpy(), _BYTES_AT_ONCE)) for batch in texts)
+    for batch in (batch[part] for batch, slices in parts for part in slices):
         data, bounds = flat_bytes(batch["data"])
         if len(data) < window:
             continue
-        changes, anchors = _anchor_changes(data, window, gram, power, inverse)
+        changes, _, anchors = _anchor_changes(data, window, gram)
         edges = np.unique(np.concatenate([changes, bounds, np.maximum(bounds - window + 1, 0)]))
         row = np.searchsorted(bounds, edges[:-1], "right") - 1
         fits = edges[:-1] + window <= bounds[row + 1]
@@ -56,10 +58,28 @@ def cut_segments(texts: Iterator[pa.RecordBatch], window: int, gram: int) -> Ite
         )
 
 
-def _anchor_changes(
-    data: np.ndarray, window: int, gram: int, power: np.ndarray, inverse: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor lies elsewhere than that of the window before, and those anchors."""
+def abbreviate(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Segments with the bytes of each one's anchor replaced by a short code, their bounds, and the window that is left.
+
+    Every window of a segment holds its whole anchor. A code is a symbol that occurs nowhere else, followed by the
+    number of the anchor's bytes among the distinct ones, so windows are equal exactly if they were before.
+    """
+    if gram <= _CODE_DIGITS:
+        return data, bounds, window
+    changes, places, _ = _anchor_changes(data, window, gram)
+    anchors = places[np.searchsorted(changes, bounds[:-1], "right") - 1, None] + np.arange(gram)
+    _, numbers = np.unique(data[anchors].view(f"V{gram}").ravel(), return_inverse=True)
+    symbols = data.astype(np.uint16)
+    symbols[anchors[:, 0]] = max(symbols.max(), 0x7F) + 1
+    symbols[anchors[:, 1 : _CODE_DIGITS + 1]] = numbers[:, None] >> 7 * np.arange(_CODE_DIGITS) & 0x7F
+    saved = gram - _CODE_DIGITS - 1
+    return np.delete(symbols, anchors[:, gram - saved :].ravel()), bounds - saved * np.arange(len(bounds)), window - saved
+
+
+def _anchor_changes(data: np.ndarray, window: int, gram: int) -> list[np.ndarray]:
+    """The windows whose anchor lies elsewhere than that of the window before, and those anchors' places and hashes."""
+    reach = _WINDOWS_AT_ONCE + window
+    power, inverse = powers(HASH_BASE, reach), powers(HASH_BASE_INVERSE, reach) * np.uint64(HASH_BASE)
     windows, places, anchors = [], [], []
     for low in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         slab = data[low : low + _WINDOWS_AT_ONCE + window - 1]
@@ -74,7 +94,7 @@ def _anchor_changes(
         places.append(low + place)
         anchors.append(hashes[place])
     changed = run_starts(np.concatenate(places))
-    return np.concatenate(windows)[changed], np.concatenate(anchors)[changed]
+    return [np.concatenate(found)[changed] for found in (windows, places, anchors)]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.llm.anchored_segments import SEGMENT_SCHEMA, cut_segments
+from basketlake.llm.anchored_segments import SEGMENT_SCHEMA, abbreviate, cut_segments
 from basketlake.llm.arrays import flat_bytes
 from basketlake.llm.collection_bwt import suffix_table
 from basketlake.llm.corpus import identified, let, spread, stored, with_note
@@ -34,7 +34,7 @@ from basketlake.session import fan_out_tasks, shared_folder
 from basketlake.sources.files import Files
 
 MIN_BYTES = 200
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 _KIND = ["anchor", "content"]
 _TEXT = ["doc_id", "origin"]
 
@@ -68,8 +68,9 @@ def _repeated_stretches(documents: DataFrame, window: int, bucket_bytes: int) ->
     """Overlapping spans that together cover exactly the repeated windows."""
     texts = spread(documents.select(F.col("doc_id").cast("long"), F.lit(0).alias("origin"), _bytes("text").alias("data")))
     found = []
-    for gram in sorted({math.ceil(0.4 * window), math.ceil(0.9 * window), window}):
-        segments = stored(texts.mapInArrow(partial(cut_segments, window=window, gram=gram), SEGMENT_SCHEMA), "segments")
+    for gram in sorted({math.ceil(0.5 * window), math.ceil(0.9 * window), window}):
+        # The segments take nearly as much room as the texts, so they are cut twice instead of being stored.
+        segments = texts.mapInArrow(partial(cut_segments, window=window, gram=gram), SEGMENT_SCHEMA)
         recurring = segments.groupBy("anchor").count().where("count > 1")
         shared = stored(lookup(segments, recurring, "anchor", "left_semi"), "shared-segments")
         examples = [F.first(name).alias(name) for name in (*_TEXT, "start", "size")]
@@ -81,7 +82,7 @@ def _repeated_stretches(documents: DataFrame, window: int, bucket_bytes: int) ->
         crowded = (F.col("anchor_bytes") > bucket_bytes) & F.lit(gram < window)
         n_bytes, n_crowded = rivals.agg(F.sum(F.when(~crowded, F.col("size"))), F.count_if(crowded)).first()
         if n_bytes:
-            found.append(_search_buckets(rivals.where(~crowded), math.ceil(n_bytes / bucket_bytes), window))
+            found.append(_search_buckets(rivals.where(~crowded), math.ceil(n_bytes / bucket_bytes), window, gram))
         if not n_crowded:
             break
         texts = rivals.where(crowded).select("doc_id", F.col("start").alias("origin"), "data")
@@ -89,9 +90,10 @@ def _repeated_stretches(documents: DataFrame, window: int, bucket_bytes: int) ->
 
 
 def _rivals(kinds: DataFrame) -> DataFrame:
-    """The distinct segments that share their anchor with another, and the bytes of all that have it."""
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("size").alias("anchor_bytes"))
-    return lookup(kinds, anchors.where("kinds > 1"), "anchor", "inner")
+    """The segments of each anchor that has several, not all of them known repeats, and that anchor's bytes in all."""
+    is_open = (F.count("*") > 1) & (F.min("copies") == 1)
+    anchors = kinds.groupBy("anchor").agg(is_open.alias("is_open"), F.sum("size").alias("anchor_bytes"))
+    return lookup(kinds, anchors.where("is_open"), "anchor", "inner")
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -108,16 +110,16 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(wanted), _TEXT).select("doc_id", F.inline(let(F.col("data"), filled)))
 
 
-def _search_buckets(segments: DataFrame, n_buckets: int, window: int) -> DataFrame:
+def _search_buckets(segments: DataFrame, n_buckets: int, window: int, gram: int) -> DataFrame:
     spark = segments.sparkSession
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(n_buckets, spark.sparkContext.defaultParallelism)))
-    buckets = segments.select(bucket.alias("bucket"), "doc_id", "start", "data")
+    buckets = segments.select(bucket.cast("int").alias("bucket"), "doc_id", "start", "data")
     folder = _mounted_shared_folder(spark)
 
     def search(rows: pa.Table) -> pa.Table:
-        return _repeats_in_bucket(rows, window, folder)
+        return _repeats_in_bucket(rows, window, gram, folder)
 
-    grouped = buckets.repartition(fan_out_tasks(spark), "bucket").groupBy("bucket")
+    grouped = buckets.repartitionById(fan_out_tasks(spark), "bucket").groupBy("bucket")
     return grouped.applyInArrow(search, "doc_id long, start int, end int")
 
 
@@ -127,13 +129,13 @@ def _mounted_shared_folder(spark: SparkSession) -> str | None:
     return location.path if location.scheme == "file" else None
 
 
-def _repeats_in_bucket(bucket: pa.Table, window: int, folder: str | None) -> pa.Table:
+def _repeats_in_bucket(bucket: pa.Table, window: int, gram: int, folder: str | None) -> pa.Table:
     """The runs of repeated windows. The table's files are nameless ones in ``folder``, or else buffers."""
-    data, bounds = flat_bytes(bucket["data"].combine_chunks())
+    data, bounds, length = abbreviate(*flat_bytes(bucket["data"].combine_chunks()), window, gram)
     open_file = io.BytesIO if folder is None else partial(tempfile.TemporaryFile, dir=folder)
     repeats, above = np.zeros(len(data) + 1, bool), -1
-    for starts, prefixes in suffix_table(data, bounds, open_file, longest_prefix=window, shortest_suffix=window):
-        matches = np.flatnonzero(prefixes == window)
+    for starts, prefixes in suffix_table(data, bounds, open_file, longest_prefix=length, shortest_suffix=length):
+        matches = np.flatnonzero(prefixes == length)
         repeats[starts[matches]] = repeats[np.append(above, starts)[matches]] = True
         above = starts[-1]
 

@@ -29,7 +29,7 @@ def test_the_suffix_table_equals_sorted_suffixes(strings, block_rows, longest_pr
     assert prefixes == [min(len(commonprefix(pair)), longest_prefix) for pair in zip([b"", *texts], texts)]
 
 
-@pytest.mark.parametrize(("min_bytes", "bucket_bytes"), [(200, 1 << 20), (200, 1500), (9, 2000)])
+@pytest.mark.parametrize(("min_bytes", "bucket_bytes"), [(200, 1 << 20), (200, 700), (9, 2000)])
 def test_removed_bytes_equal_brute_force(spark, min_bytes, bucket_bytes):
     random = Random(min_bytes)
     passage, copied, digits = prose(random, 60), prose(random, 200), "".join(map(str, range(1000, 1200)))
