@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from basketlake.llm.arrays import budgeted, code_points
 from basketlake.llm.corpus import identified
 
-_BYTES_AT_ONCE = 4 << 20
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -64,13 +62,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int, mos
     return Sample(table["text"].combine_chunks(), taken, shift)
 
 
-def probability(text: Column, log_odds: Callable[[pa.Array], np.ndarray]) -> Column:
-    """The logistic function of ``log_odds``, which gets whole texts a few megabytes at a time."""
+def probability(text: Column, log_odds: Callable[[pa.Array], np.ndarray], bytes_at_once: int) -> Column:
+    """The logistic function of ``log_odds``, which gets whole texts of about ``bytes_at_once`` at a time."""
 
     @F.arrow_udf("double")
     def classify(texts: pa.Array) -> pa.Array:
         odds = np.empty(len(texts))
-        for part in budgeted(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+        for part in budgeted(pc.binary_length(texts).to_numpy(), bytes_at_once):
             odds[part] = log_odds(texts[part])
         return pa.array(logistic(odds))
 

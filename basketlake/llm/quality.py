@@ -17,7 +17,7 @@ from basketlake.llm.arrays import HASH_BASE, budgeted, offsets, owners, powers,
 from basketlake.llm.classifiers import Sample, Words, labelled_sample, marked_characters, probability
 
 _BASE = np.uint64(HASH_BASE)
-_TRAINING_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class QualityModel:
         # Of two classes only the difference counts, and the layers are linear, so a bucket reduces to one number.
         pull = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         bias, settings = float(self.bias[1] - self.bias[0]), self.settings
-        return probability(text, lambda texts: _Features(texts, settings).means(pull) + bias)
+        return probability(text, lambda texts: _Features(texts, settings).means(pull) + bias, _BYTES_AT_ONCE)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
@@ -114,7 +114,7 @@ def _train(sample: Sample, settings: QualitySettings) -> QualityModel:
     if not sample.has_both_classes:
         return QualityModel(embeddings, output, np.array([0, sample.prior]), settings)
 
-    parts = budgeted(pc.binary_length(sample.texts).to_numpy(), _TRAINING_BYTES_AT_ONCE)
+    parts = budgeted(pc.binary_length(sample.texts).to_numpy(), _BYTES_AT_ONCE)
     bags = [bag for part in parts for bag in _Features(sample.texts[part], settings).bags()]
     # A mean over thousands of vectors moves very little when they do, so their steps are scaled up to match.
     energies = np.array([shares @ shares for _, shares in bags])

@@ -27,6 +27,8 @@ _SHORTEST_SPELT_OUT = 3
 _SHORT_TEXT_WORDS = 40
 _MOST_TELLING = 3
 _CALIBRATION_STEPS = 50
+# The kernel is worked out once per distinct word, so larger steps cost less.
+_BYTES_AT_ONCE = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class ToxicityModel:
         """The probability that each whole text is toxic. Texts without words, null ones too, score lowest."""
         if self.machine is None:
             return F.lit(float(logistic(np.float64(self.intercept))))
-        return probability(text, self._log_odds)
+        return probability(text, self._log_odds, _BYTES_AT_ONCE)
 
     def _log_odds(self, texts: pa.Array) -> np.ndarray:
         words = _plain_words(texts)
