@@ -78,7 +78,7 @@ def pack_sequences(
     )
     runs = texts.join(broadcast_if_small(_runs(texts, run_bytes)), "cohort")
     runs = runs.select("run", "doc_id", F.make_valid_utf8("text").alias("text"))
-    return runs.repartition(fan_out_tasks(spark), "run").groupBy("run").applyInArrow(pack, SEQUENCE_SCHEMA)
+    return runs.repartitionById(fan_out_tasks(spark), "run").groupBy("run").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
@@ -108,7 +108,7 @@ def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[
 def _runs(texts: DataFrame, run_bytes: int) -> DataFrame:
     sizes = texts.groupBy("cohort").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     totals = with_running_total(sizes, ["cohort"], "bytes")
-    return totals.select("cohort", F.expr(f"(running_total - bytes) DIV {run_bytes:d}").alias("run"))
+    return totals.select("cohort", F.expr(f"(running_total - bytes) DIV {run_bytes:d}").cast("int").alias("run"))
 
 
 def _pack_run(run: pa.Table, encoder: TokenEncoder, window: int, end_id: int, penalties: CutPenalties) -> pa.Table:

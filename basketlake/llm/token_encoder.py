@@ -2,16 +2,17 @@
 
 import json
 import os
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from basketlake.llm.arrays import budgeted, cut_bytes, flat_bytes, lists, offsets
+from basketlake.llm.arrays import cut_bytes, flat_bytes, lists, offsets
 
-MEMO_WORDS = 600_000
-_BYTES_AT_ONCE = 1 << 16
+MEMO_WORDS = 200_000
+_PIECES_AT_ONCE = 256
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -45,6 +46,9 @@ class TokenEncoder:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
         every_id = [[token] for token in range(max(self._tokenizer.get_vocab().values()) + 1)]
+        self._n_bytes = np.array([len(self._tokenizer.id_to_token(token) or "") for (token,) in every_id])
+        for token, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._n_bytes[token] = len(added.content.encode())
         spellings = self._tokenizer.decode_batch(every_id)
         self._stops = np.array([text.rstrip("\"')] ").endswith((".", "!", "?")) for text in spellings])
         self._breaks = np.array([text.endswith(("\n", "。")) for text in spellings])
@@ -53,18 +57,13 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and the offsets of the texts among them."""
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            place = np.flatnonzero((_BLANK | _PUNCTUATION)[data[2:]]) + 2
-            here, previous = data[place], data[place - 1]
-            after_visible = _VISIBLE[previous] | _OPENS_VISIBLE_PAIR[data[place - 2]]
-            is_cut[place] = np.where(_BLANK[here], after_visible, _LETTER[previous])
+        is_cut = _token_breaks(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, cut_bytes(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, *self._encode_each(coded.dictionary[n_known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[n_known:])])
         self._words, self._ids = coded.dictionary[: self._memo_words], ids[: self._memo_words]
         pieces = ids.take(coded.indices[n_known:])
         return pieces.flatten().to_numpy(), offsets(pieces.value_lengths().to_numpy())[np.searchsorted(cuts, bounds)]
@@ -73,18 +72,33 @@ class TokenEncoder:
         """Which tokens end a line, or are a full stop, question mark or exclamation mark before a blank."""
         return self._breaks[ids] | self._stops[ids] & np.roll(self._opens_word[ids], -1)
 
-    def _encode_each(self, pieces: pa.Array) -> list[pa.Array]:
-        encoded = []
-        for part in budgeted(pc.binary_length(pieces).to_numpy(), _BYTES_AT_ONCE):
-            texts = pieces[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat = np.array([token for tokens in ids for token in tokens], np.uint32)
-            encoded.append(lists(offsets(np.array([len(tokens) for tokens in ids])), flat))
-        return encoded
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each piece. Words go in by the hundred, and are told apart by their tokens' bytes."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        if not self._cuts_words:
+            return pa.array([encode([piece.as_py().decode()])[0].ids for piece in pieces], self._ids.type)
+        data, bounds = flat_bytes(pieces)
+        kept_apart = ~_token_breaks(data)[bounds]
+        kept_apart[::_PIECES_AT_ONCE] = True
+        ids = []
+        for joined in cut_bytes(data, bounds[kept_apart]):
+            ids += encode([joined.as_py().decode()])[0].ids
+        ids = np.array(ids, np.uint32)
+        return lists(np.searchsorted(offsets(self._n_bytes[ids]), bounds), ids)
+
+
+def _token_breaks(data: np.ndarray) -> np.ndarray:
+    """For every byte and for the end, whether a token is sure to start there, whatever stands further off."""
+    place = np.flatnonzero((_BLANK | _PUNCTUATION)[data[2:]]) + 2
+    here, previous = data[place], data[place - 1]
+    after_visible = _VISIBLE[previous] | _OPENS_VISIBLE_PAIR[data[place - 2]]
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[place] = np.where(_BLANK[here], after_visible, _LETTER[previous])
+    return breaks
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added_tokens_stay_whole = all(
         not (token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,;:!?"))
         for token in definition.get("added_tokens", [])
@@ -94,6 +108,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and added_tokens_stay_whole
     )
