@@ -13,6 +13,7 @@ from basketlake.llm.classifiers import marked_characters
 FEATURE_BITS = 22
 _GAP_BITS = 4
 _CHARACTERS_AT_ONCE = 1 << 13
+_WORDS_AT_ONCE = 512
 _NEWTON_STEPS = 30
 
 
@@ -99,7 +100,10 @@ class WordMachine:
         """Minimise the squared hinge loss in the space that the landmarks span (Williams and Seeger, 2001)."""
         spectrum, basis = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = basis[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-        points = np.column_stack([kernel.matrix(words, landmarks) @ whitening, np.ones(len(words))])
+        points = np.ones((len(words), whitening.shape[1] + 1))
+        for low in range(0, len(words), _WORDS_AT_ONCE):
+            part = slice(low, low + _WORDS_AT_ONCE)
+            points[part, :-1] = kernel.matrix(words[part], landmarks) @ whitening
         plane = _squared_hinge_plane(points, signs, costs)
         direction = kernel.combine(landmarks, whitening @ plane[:-1])
         used = np.flatnonzero(direction)
