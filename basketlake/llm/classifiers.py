@@ -7,11 +7,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import budgeted, code_points
-from basketlake.llm.corpus import identified
+from basketlake.llm.corpus import identified, stored
 
 
 @dataclass(frozen=True)
@@ -43,20 +43,21 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int, mos
     known = known.join(texts, "doc_id", "left_semi")
     counts = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
 
-    # The tickets thin each class to little over its quota before any rows meet.
-    quota = most_rows // 2
-    class_size = F.when(F.col("label") == 1, counts[1]).otherwise(counts[0])
-    drawn = known.withColumn("ticket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), class_size + 1))
-    in_turn = Window.partitionBy("label").orderBy("ticket", "doc_id")
-    chosen = drawn.where(F.col("ticket") <= 2 * quota).withColumn("turn", F.row_number().over(in_turn))
-    rows = (
-        texts.join(F.broadcast(chosen.where(F.col("turn") <= quota)), "doc_id")
-        .withColumn("text", _readable(F.col("text")))
-        .where(F.octet_length("text") <= most_bytes // 2)
-        .withColumn("spent", F.sum(F.octet_length("text")).over(in_turn))
-        .where(F.col("spent") <= most_bytes // 2)
-    )
-    table = rows.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    def drawn(label: int) -> DataFrame:
+        # The tickets thin a class to about twice its quota before any rows meet.
+        ticket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(counts[label] + 1))
+        thinned = known.where((F.col("label") == label) & (ticket <= most_rows)).withColumn("ticket", ticket)
+        return thinned.orderBy("ticket", "doc_id").limit(most_rows // 2)
+
+    rows = texts.join(F.broadcast(drawn(0).union(drawn(1))), "doc_id").withColumn("text", _readable(F.col("text")))
+    rows = stored(rows.withColumn("size", F.octet_length("text")), "labelled")
+    room, fitting = [most_bytes // 2] * 2, []
+    for _, doc_id, label, size in sorted(rows.select("ticket", "doc_id", "label", "size").collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(doc_id)
+    chosen = documents.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
+    table = rows.join(F.broadcast(chosen), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     taken = table["label"].to_numpy()
     shift = _log_odds(counts[1], counts[0] + counts[1]) - _log_odds(taken.sum(), len(taken))
     return Sample(table["text"].combine_chunks(), taken, shift)

@@ -27,8 +27,8 @@ class QualitySettings:
     Training makes ``epochs`` passes, or more if that gives fewer than ``least_steps`` updates.
     """
 
-    sample_rows: int = 6000
-    sample_bytes: int = 16 << 20
+    sample_rows: int = 4000
+    sample_bytes: int = 10 << 20
     bucket_bits: int = 19
     dimensions: int = 8
     gram_lengths: tuple[int, ...] = (2, 3, 4)
