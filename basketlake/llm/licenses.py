@@ -21,6 +21,8 @@ from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.operators.ranking import top_k
 
 MIN_COSINE = 0.75
+# A single word is no notice, however rare it is among the templates: "mit" is also German.
+FEWEST_SHARED_TERMS = 2
 
 # English function words, which say nothing about a licence.
 STOP_WORDS = "a an and are as at be by for from if in is it its of on or that the this to was with".split()
@@ -61,7 +63,7 @@ def scan_licenses(
 
 
 def notices(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
-    """``doc_id``, ``license`` and ``cosine`` for every passage and template that are at least ``min_cosine`` alike."""
+    """``doc_id``, ``license`` and ``cosine`` of each passage and template that share terms and reach ``min_cosine``."""
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must lie above 0 and at most at 1")
     postings, rarest = _template_vectors(files.sparkSession, templates)
@@ -74,7 +76,8 @@ def notices(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine
     vectors = _unit_vectors(lookup(counts, weights, "term").fillna({"idf": rarest}), _PASSAGE)
     known = broadcast_if_small(postings.select("term", "template", "license", F.col("weight").alias("expected")))
     products = lookup(vectors, known, "term", "inner").groupBy(*_PASSAGE, "template", "license")
-    cosines = products.agg(F.round(F.sum(F.col("weight") * F.col("expected")), 9).alias("cosine"))
+    cosine = F.round(F.sum(F.col("weight") * F.col("expected")), 9)
+    cosines = products.agg(F.when(F.count("*") >= FEWEST_SHARED_TERMS, cosine).alias("cosine"))
     return cosines.where(F.col("cosine") >= min_cosine).select("doc_id", "license", "cosine")
 
 

@@ -31,12 +31,12 @@ def test_files_take_their_own_notice_or_that_of_the_nearest_licence_file(spark):
         ("other/notes.txt", "The fishing license expires under version 2.0 of the rules.", (None, None, None)),
         ("other/essay.txt", f"{prose(Random(5), 20_000)}\nLicenced under CC BY-NC 4.0.", ("CC-BY-NC-4.0", False, 8)),
         (None, "All rights reserved.", (RESERVED, False, 9)),
-        (None, "nothing", (None, None, None)),
+        (None, "Komm doch. Mit.", (None, None, None)),
         ("dual/LICENSE-MIT", "Released under the MIT License.", ("MIT", False, 11)),
         ("dual/LICENSE-GPL", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nPreamble", ("GPL-2.0", False, 12)),
         ("dual/z.rs", "fn main() {}", ("GPL-2.0", True, 12)),
     ]
-    files = spark.createDataFrame([(i, *case[:2]) for i, case in enumerate(cases)], "doc_id long, path string, text string")
+    files = spark.createDataFrame([(i, *case[:2]) for i, case in enumerate(cases)], ["doc_id", "path", "text"])
     assert by_id(scan_licenses(files), "license", "inherited", "stated_in") == [case[2] for case in cases]
 
 
@@ -57,6 +57,7 @@ def test_cosines_equal_brute_force_and_need_no_python(spark):
         (doc_id, name, sum(weight * vector(wording).get(word, 0) for word, weight in vector(text or "").items()))
         for doc_id, text in enumerate(texts)
         for name, wording in wordings
+        if len(vector(wording).keys() & vector(text or "").keys()) > 1
     ]
     expected = sorted(row for row in cosines if row[2] >= 0.6)
     found = notices(documents(spark, texts).withColumn("path", F.lit("file")), templates, 0.6).distinct()
