@@ -73,7 +73,8 @@ def abbreviate(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     symbols[anchors[:, 0]] = max(symbols.max(), 0x7F) + 1
     symbols[anchors[:, 1 : _CODE_DIGITS + 1]] = numbers[:, None] >> 7 * np.arange(_CODE_DIGITS) & 0x7F
     saved = gram - _CODE_DIGITS - 1
-    return np.delete(symbols, anchors[:, gram - saved :].ravel()), bounds - saved * np.arange(len(bounds)), window - saved
+    shortened = np.delete(symbols, anchors[:, gram - saved :].ravel())
+    return shortened, bounds - saved * np.arange(len(bounds)), window - saved
 
 
 def _anchor_changes(data: np.ndarray, window: int, gram: int) -> list[np.ndarray]:

@@ -165,4 +165,5 @@ def _join_variants(bucket: pa.Table) -> pa.Table:
     earliest = holders[np.searchsorted(keys[holders], keys[holders])]
     differs = (ids[holders] != ids[earliest]) | (numbers[holders] != numbers[earliest])
     later, earliest = holders[differs], earliest[differs]
-    return pa.table([ids[later], numbers[later], ids[earliest], numbers[earliest]], [*_PLACE, "earlier_id", "earlier_no"])
+    places = [ids[later], numbers[later], ids[earliest], numbers[earliest]]
+    return pa.table(places, [*_PLACE, "earlier_id", "earlier_no"])

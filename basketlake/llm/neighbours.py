@@ -77,7 +77,7 @@ def nearest_neighbours(
 
 def _usable(frame: DataFrame) -> DataFrame:
     rows = identified(frame.select("vec_id", "embedding"), "vec_id", "embedding")
-    rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
     return rows.where(F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0))
 
 
@@ -155,7 +155,7 @@ def _search(
     rows = index.join(F.broadcast(spark.createDataFrame(layout.join(demand, "shelf", join_type="inner"))), "leaf")
     rows = rows.select("id", "vector", "leaf", "shelf", _one_of("parts").alias("part"), _all_of("lanes").alias("lane"))
     asked = routes.drop("parts").join(F.broadcast(spark.createDataFrame(demand)), "shelf")
-    asked = asked.select("id", "vector", "leaves", "shelf", _all_of("parts").alias("part"), _one_of("lanes").alias("lane"))
+    asked = asked.select("*", _all_of("parts").alias("part"), _one_of("lanes").alias("lane"))
     return asked.groupBy(*_TILE).cogroup(rows.groupBy(*_TILE)).applyInArrow(partial(_search_tile, k=k), _FOUND)
 
 

@@ -72,7 +72,8 @@ class _Features:
         characters, lengths = marked_characters(self._words.vocabulary)
         place = ranges(0, lengths)
         remaining = np.repeat(lengths, lengths) - place
-        word_keys = np.add.reduceat(characters * powers(HASH_BASE, lengths.max(initial=0))[place], offsets(lengths)[:-1])
+        power = powers(HASH_BASE, lengths.max(initial=0))
+        word_keys = np.add.reduceat(characters * power[place], offsets(lengths)[:-1])
 
         keys, present, gram = [np.repeat(word_keys, lengths)], [place == 0], np.ones_like(characters)
         for length in range(1, max(settings.gram_lengths) + 1):

@@ -149,13 +149,11 @@ def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -
 def piece_manifest(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with the CRC-32 of its ids in place of the ids."""
 
-    def with_checksums(ids: Column) -> Column:
-        def checksum(piece: Column) -> Column:
-            return F.crc32(F.substring(ids, (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int")))
+    def with_checksum(piece: Column) -> Column:
+        ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        return piece.withField("ids_crc32", F.crc32(ids))
 
-        return F.transform("pieces", lambda piece: piece.withField("ids_crc32", checksum(piece)))
-
-    pieces = sequences.select("sequence_id", F.inline(with_checksums(F.col("ids"))))
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -168,5 +166,6 @@ def _training_labels(spark: SparkSession, sf_dir: str, name: str, held_out: Colu
 
 
 def _predictions(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
-    scored = spread(documents.select("doc_id", "text")).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    texts = spread(documents.select("doc_id", "text"))
+    scored = texts.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -41,8 +41,8 @@ class SubsequenceKernel:
                 key = characters
                 for step in steps:
                     key = key * np.uint64(HASH_BASE) + padded[step : step + len(characters)]
-                skipped = steps[-1] - length + 1
-                occurrences.append((word_bits | top_bits(key, FEATURE_BITS) << _GAP_BITS | skipped)[remaining > steps[-1]])
+                skipped, fits = steps[-1] - length + 1, remaining > steps[-1]
+                occurrences.append((word_bits | top_bits(key, FEATURE_BITS) << _GAP_BITS | skipped)[fits])
         packed = np.sort(np.concatenate(occurrences))
         firsts = run_starts(packed >> _GAP_BITS)
         decays = self.decay ** np.arange(1 << _GAP_BITS)

@@ -66,7 +66,7 @@ def _bytes(text: str) -> Column:
 
 def _repeated_stretches(documents: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """Overlapping spans that together cover exactly the repeated windows."""
-    texts = spread(documents.select(F.col("doc_id").cast("long"), F.lit(0).alias("origin"), _bytes("text").alias("data")))
+    texts = spread(documents.select(F.col("doc_id").cast("long"), F.lit(0), _bytes("text")).toDF(*_TEXT, "data"))
     found = []
     for gram in sorted({math.ceil(0.5 * window), math.ceil(0.9 * window), window}):
         # The segments take nearly as much room as the texts, so they are cut twice instead of being stored.

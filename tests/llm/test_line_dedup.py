@@ -35,7 +35,7 @@ def test_repeated_lines_equal_brute_force(spark, max_edits):
     random = Random(max_edits)
     seeds = [prose(random, random.randint(1, 6)) for _ in range(120)] + ["", "  "]
     texts = ["\n".join(_edited(random, random.choice(seeds)) for _ in range(6)) for _ in range(60)]
-    lines = [(doc, number, line.strip()) for doc, text in enumerate(texts) for number, line in enumerate(text.split("\n"))]
+    lines = [(doc, i, line.strip()) for doc, text in enumerate(texts) for i, line in enumerate(text.split("\n"))]
 
     def close(one: str, other: str) -> bool:
         comparable = min(len(one), len(other)) >= 8 and abs(len(one) - len(other)) <= max_edits

@@ -29,7 +29,7 @@ def test_calibration_reaches_the_recall_on_unseen_queries_with_few_leaves(spark,
     truth = {(5 * row, other) for row, line in enumerate(distances) for other in np.argsort(line, kind="stable")[:10]}
     assert [(query, rank) for query, rank, _, _ in found] == [(q, r) for q in range(0, 3000, 5) for r in range(1, 11)]
     assert np.mean([(query, other) in truth for query, _, other, _ in found if query < 2000]) >= 0.9
-    assert [score for *_, score in found] == pytest.approx([distances[query // 5, other] for query, _, other, _ in found])
+    assert all(score == pytest.approx(distances[query // 5, other]) for query, _, other, score in found)
     assert [other for query, _, other, _ in found if query == 2005] == [0, *range(2000, 2005), *range(2006, 2010)]
     assert found == rows(nearest_neighbours(vectors, queries, 10, replace(settings, tile_rows=200, tile_queries=60)))
 
@@ -37,7 +37,8 @@ def test_calibration_reaches_the_recall_on_unseen_queries_with_few_leaves(spark,
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [[1.0, 0.0], [1.0, 3.0], [1.0, -3.0]]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
-    vectors = spark.createDataFrame([(i, v, 0) for i, v in enumerate(usable + unusable)] + [(None, [1.0, 1.0], 0)], SCHEMA)
+    numbered = [(number, vector, 0) for number, vector in enumerate(usable + unusable)]
+    vectors = spark.createDataFrame([*numbered, (None, [1.0, 1.0], 0)], SCHEMA)
     found = nearest_neighbours(vectors.union(vectors), vectors.where("vec_id NOT IN (1, 2)"))
     assert rows(found) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0)]
     assert rows(nearest_neighbours(vectors.where("vec_id = 0"), vectors.where("vec_id = 0"))) == []

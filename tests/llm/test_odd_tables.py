@@ -35,7 +35,7 @@ OPERATORS = ROW_KEEPING | {
 
 @pytest.fixture(scope="module")
 def results(spark) -> dict:
-    texts = [(1, "alpha beta"), (1, "alpha beta"), (-2, "lesser"), (-2, "the greater"), (None, "no id"), (1 << 60, None)]
+    texts = [(1, "alpha beta")] * 2 + [(-2, "lesser"), (-2, "the greater"), (None, "no id"), (1 << 60, None)]
     odd = spark.createDataFrame(texts, "doc_id long, text string").withColumn("path", F.lit("a/b"))
     odd = odd.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 

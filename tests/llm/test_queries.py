@@ -79,14 +79,14 @@ def test_piece_checksums_match_the_tokenizer(result, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4") for text in texts]
     pieces = result[queries.packed_pieces]
-    expected = [zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length]) for piece in pieces.itertuples()]
+    expected = [zlib.crc32(ids[one.doc_id][one.start : one.start + one.length]) for one in pieces.itertuples()]
     assert pieces.ids_crc32.tolist() == expected
     assert sum(map(len, ids)) == pieces.length.sum() > 0.98 * 2048 * pieces.sequence_id.nunique()
 
 
 def test_no_line_is_left_twice(result, texts):
     found = result[queries.deduplicated_lines]
-    before, after = ([line for text in side for line in text.split("\n") if line.strip()] for side in (texts, found.text))
+    before, after = (list(filter(str.strip, "\n".join(side).split("\n"))) for side in (texts, found.text))
     assert len(after) == len(set(after)) == len(before) - found.n_removed_lines.sum() > 0.99 * len(set(before))
 
 
@@ -122,7 +122,8 @@ def test_every_pipeline_stage_takes_effect_on_odd_and_empty_input(spark, small):
 
     labels = pd.read_parquet(f"{small}/labels.parquet")
     assert (labels.doc_id.isin(good.doc_id) == labels.quality).mean() >= 0.95
-    assert unrepeated.text.is_unique and unrepeated.n_chars.sum() == unrepeated.text.str.len().sum() < good.n_chars.sum()
+    assert unrepeated.text.is_unique
+    assert unrepeated.n_chars.sum() == unrepeated.text.str.len().sum() < good.n_chars.sum()
     unrepeated = unrepeated.sort_values("doc_id")
     roots = plain_components([plain_fingerprint(text) for text in unrepeated.text], 4)
     assert set(distinct.doc_id) == set(unrepeated.doc_id.iloc[roots])
