@@ -82,7 +82,8 @@ class BronzeZone:
 
     def write_snapshot(self, table: Table, rows: DataFrame, day: date) -> None:
         """Replace one day's snapshot, even with no rows, and leave the other days."""
-        parquet_writer(rows.drop(RUN_DATE), "overwrite").save(self.lake.path(BRONZE, table.name, f"{RUN_DATE}={day}"))
+        with self.lake.replacing(BRONZE, f"{table.name}/{RUN_DATE}={day}") as draft:
+            parquet_writer(rows.drop(RUN_DATE), "error").save(draft)
 
     def write_snapshots(self, table: Table, rows: DataFrame) -> None:
         """Replace the snapshot of every ``run_date`` that occurs in ``rows``, and leave the other days."""

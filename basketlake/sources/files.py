@@ -44,6 +44,13 @@ class Files:
         """The values in the names of the ``column=value`` folders under ``path``."""
         return [name.partition("=")[2] for name in self.folders(path) if name.startswith(f"{column}=")]
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
+
     def write_text(self, path: str, text: str) -> None:
         """Create or replace a file."""
         system, location = self._locate(path)

@@ -2,7 +2,9 @@
 
 import json
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -11,20 +13,23 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlake.functions.times import run_id, stamp
+from basketlake.functions.times import now, run_id, stamp
 from basketlake.session import configure, scratch_path
 from basketlake.sources.files import Files
+from basketlake.sources.partitions import read_folder, with_folder_names
 
 log = logging.getLogger(__name__)
 
 SOURCE, BRONZE, SILVER, GOLD, LIVE = "source", "bronze", "silver", "gold", "live"
 QUARANTINE, MODELS, EXPORTS, REPORTS = "quarantine", "models", "exports", "reports"
+DRAFTS, PREVIOUS = "_drafts", "_previous"
 
 _DESCRIPTION = "_table.json"
 
 
 def parquet_writer(frame: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer in the lake's format. Overwriting replaces the whole folder, whatever the session's default."""
+    frame = with_folder_names(frame, partition_by[0]) if partition_by else frame
     writer = frame.write.format("parquet").mode(mode).options(compression="snappy", partitionOverwriteMode="static")
     return writer.partitionBy(*partition_by) if partition_by else writer
 
@@ -51,25 +56,46 @@ class Lake:
     def read(self, zone: str, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table, with the given schema, or else the one it was written with, or else the one in its files."""
         schema = schema or self.written_schema(zone, name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(zone, name))
+        return read_folder(self.spark, self.files, self._stored_at(zone, name), schema)
+
+    def has(self, zone: str, name: str) -> bool:
+        return self.files.exists(self._stored_at(zone, name))
+
+    def _stored_at(self, zone: str, name: str) -> str:
+        """A table's folder, or its last version if a writer is between the two moves of a switch or stopped there."""
+        path, earlier = self.path(zone, name), self.path(PREVIOUS, zone, name)
+        versions = [] if self.files.exists(path) else self.files.partition_values(earlier, "until")
+        return f"{earlier}/until={versions[-1]}" if versions else path
+
+    @contextmanager
+    def replacing(self, zone: str, name: str) -> Iterator[str]:
+        """A draft folder that takes the place of ``zone/name`` once the block has ended without an error.
+
+        Until then readers see the old content. Afterwards it lies under ``_previous``, for the lake's owner to expire.
+        """
+        draft, path = self.path(DRAFTS, uuid.uuid4().hex), self.path(zone, name)
+        yield draft
+        if self.files.exists(path):
+            self.files.move(path, self.path(PREVIOUS, zone, name, f"until={run_id(now())}"))
+        self.files.move(draft, path)
 
     def written_schema(self, zone: str, name: str) -> StructType | None:
         """The schema that ``replace`` recorded. Files alone tell neither partition types nor empty tables."""
-        path = self.path(zone, name, _DESCRIPTION)
+        path = f"{self._stored_at(zone, name)}/{_DESCRIPTION}"
         return StructType.fromJson(self.files.read_json(path)["schema"]) if self.files.exists(path) else None
 
     def written_rows(self, zone: str, name: str) -> int:
         """The number of rows that ``replace`` last wrote to a table."""
-        return self.files.read_json(self.path(zone, name, _DESCRIPTION))["rows"]
+        return self.files.read_json(f"{self._stored_at(zone, name)}/{_DESCRIPTION}")["rows"]
 
     def replace(self, zone: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``frame`` and return it as stored. The rows are counted as they are written."""
         written = Observation()
         counted = frame.observe(written, F.count("*").alias("rows"))
-        parquet_writer(counted, "overwrite", partition_by).save(self.path(zone, name))
-        description = {"rows": written.get["rows"], "schema": frame.schema.jsonValue()}
-        self.files.write_json(self.path(zone, name, _DESCRIPTION), description)
+        with self.replacing(zone, name) as draft:
+            parquet_writer(counted, "error", partition_by).save(draft)
+            description = {"rows": written.get["rows"], "schema": frame.schema.jsonValue()}
+            self.files.write_json(f"{draft}/{_DESCRIPTION}", description)
         return self.read(zone, name, frame.schema).select(frame.columns)
 
     def replace_partitions(self, zone: str, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
@@ -87,8 +113,8 @@ class Lake:
 
     def export_lines(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace an export with one line of text per row of ``frame``."""
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).text(self.path(EXPORTS, name))
+        with self.replacing(EXPORTS, name) as draft:
+            frame.write.partitionBy(*partition_by).text(draft)
 
     def report(self, job: str, figures: Any) -> None:
         """Log a job's figures and keep them as ``reports/JOB.json``."""

@@ -12,6 +12,7 @@ from basketlake.operators.frames import union_all
 from basketlake.session import map_together
 from basketlake.sources.keyed import no_rows
 from basketlake.sources.lake import BRONZE, SILVER, Lake
+from basketlake.sources.partitions import raw_column, restored
 from basketlake.tables import ddl
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ def _register(lake: Lake, prefix: str, zone: str, name: str) -> Registered | Non
         return None
 
     table = Registered(zone, name, f"{_quoted(prefix + zone)}.{_quoted(name)}", _partition_columns(lake, path))
+    columns |= {raw_column(first): "string" for first in table.partition_columns[:1] if columns[first] == "string"}
     partitions = ", ".join(map(_quoted, table.partition_columns))
     lake.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table.identifier} ({ddl(columns)}) USING parquet "
@@ -75,7 +77,10 @@ def partition_counts(spark: SparkSession, tables: Sequence[Registered]) -> DataF
     def counts(table: Registered) -> DataFrame:
         columns = table.partition_columns
         parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("<null>"))) for c in columns]
-        sizes = spark.table(table.identifier).groupBy(*columns).count().where(F.col("count") > 0)
+        rows = spark.table(table.identifier)
+        if columns and raw_column(columns[0]) in rows.columns:
+            rows = restored(rows, columns[0])
+        sizes = rows.groupBy(*columns).count().where(F.col("count") > 0)
         return sizes.select(F.lit(table.zone), F.lit(table.name), F.concat_ws("/", *parts), "count").toDF(*_INVENTORY)
 
     return union_all([no_rows(spark, _INVENTORY), *map(counts, tables)])

@@ -1,18 +1,23 @@
 """A Parquet table that is kept current by numbered batches of changed keys."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import union_all
 from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.sources.keyed import absent_rows, no_rows
 from basketlake.sources.lake import Lake, parquet_writer
+from basketlake.sources.partitions import read_folder
 from basketlake.tables import ddl
 
 _MARK = "_finished.json"
+_KEY_HASH = "_key_hash"
+_ROWS_PER_PAGE = 1_000
+_MOST_POINT_READS = 256
 
 
 class UpsertTable:
@@ -21,6 +26,9 @@ class UpsertTable:
     Every ``compact_every`` batches the folder gets the whole table instead, and readers skip all folders before
     it. A batch counts once its folder is marked as finished, so one that stopped halfway is invisible and one
     that is replayed is ignored.
+
+    Files are sorted by a hash of the first two key columns, in small pages. A read of a few keys therefore opens
+    one page per key and file, however large the table has grown. A read of many keys scans it.
     """
 
     def __init__(
@@ -45,22 +53,26 @@ class UpsertTable:
         batches = self._live_batches(before)
         if not batches:
             return no_rows(self.lake.spark, self.columns)
-        reader = self.lake.spark.read.schema(ddl(self.columns))
-        rows = union_all(reader.parquet(self._folder(batch)).withColumn("_batch", F.lit(batch)) for batch in batches)
+        read = partial(read_folder, self.lake.spark, self.lake.files, schema=ddl({**self.columns, _KEY_HASH: "bigint"}))
+        rows = union_all(read(self._folder(batch)).withColumn("_batch", F.lit(batch)) for batch in batches)
         if keys is not None:
-            rows = lookup(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+            wanted = broadcast_if_small(keys.distinct())
+            hashes = [row[0] for row in wanted.select(self._key_hash()).take(_MOST_POINT_READS + 1)]
+            if len(hashes) <= _MOST_POINT_READS:
+                rows = rows.where(_any_of(hashes))
+            rows = lookup(rows, wanted, keys.columns, "left_semi")
         if len(batches) > 1:
             age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self.columns)
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Replace all rows of the keys in ``changes``."""
+    def upsert(self, changes: DataFrame, batch: int, note: Any = None) -> None:
+        """Replace all rows of the keys in ``changes``, and keep ``note`` with the batch."""
         changes = changes.select(*self.columns)
         if len(self._live_batches(batch)) < self.compact_every:
-            self._commit(changes, batch, whole_table=False)
+            self._commit(changes, batch, whole_table=False, note=note)
         else:
-            self.replace(changes.unionByName(absent_rows(self.read(before=batch), changes, self.key)), batch)
+            self.replace(changes.unionByName(absent_rows(self.read(before=batch), changes, self.key)), batch, note)
 
     def replace(self, rows: DataFrame, batch: int, note: Any = None) -> None:
         """Make ``rows`` the whole table, and keep ``note`` with the batch."""
@@ -68,7 +80,9 @@ class UpsertTable:
 
     def _commit(self, rows: DataFrame, batch: int, whole_table: bool, note: Any = None) -> None:
         if not self.has_batch(batch):
-            parquet_writer(rows, "overwrite", self.partition_by).save(self._folder(batch))
+            hashed = rows.withColumn(_KEY_HASH, self._key_hash()).sortWithinPartitions(_KEY_HASH)
+            writer = parquet_writer(hashed, "overwrite", self.partition_by)
+            writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).save(self._folder(batch))
             self.lake.files.commit_json(f"{self._folder(batch)}/{_MARK}", {"whole_table": whole_table, "note": note})
 
     def has_batch(self, batch: int) -> bool:
@@ -84,6 +98,9 @@ class UpsertTable:
         needed = self._live_batches(before=self.last_batch()[0])
         return [self._folder(batch) for batch in self._batches() if needed and batch < needed[-1]]
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.key[:2])
+
     def _batches(self) -> list[int]:
         return sorted(map(int, self.lake.files.partition_values(self.path, "batch")))
 
@@ -102,3 +119,10 @@ class UpsertTable:
                 if self._mark(batch)["whole_table"]:
                     break
         return live
+
+
+def _any_of(hashes: list[int]) -> str:
+    """A balanced tree of equalities. Parquet tests each one against its page index, but a list only by its bounds."""
+    if len(hashes) < 2:
+        return f"{_KEY_HASH} = {hashes[0]}L" if hashes else "false"
+    return f"({_any_of(hashes[::2])} OR {_any_of(hashes[1::2])})"

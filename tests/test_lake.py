@@ -2,6 +2,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketlake.quality.audits import audit_paths
@@ -24,6 +25,43 @@ def test_a_replaced_table_keeps_its_types_and_loses_its_old_partitions(spark, la
             assert lake.written_rows(SILVER, "codes") == len(content)
 
 
+def test_a_write_that_fails_at_any_point_leaves_the_old_rows_readable(spark, lake, monkeypatch):
+    lake.replace(SILVER, "numbers", spark.range(2))
+    with pytest.raises(PySparkException):
+        lake.replace(SILVER, "numbers", spark.range(9, numPartitions=3).select((1 / (8 - F.col("id"))).alias("id")))
+    assert rows(lake.read(SILVER, "numbers")) == [(0,), (1,)]
+
+    def stop_between_the_moves(source: str, target: str, move=lake.files.move) -> None:
+        move(source, target)
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(lake.files, "move", stop_between_the_moves)
+    with pytest.raises(OSError):
+        lake.replace(SILVER, "numbers", spark.range(5))
+    assert rows(lake.read(SILVER, "numbers")) == [(0,), (1,)]
+
+
+def test_any_text_survives_as_a_partition_value(spark, lake):
+    content = list(enumerate(["prior", None, "", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "__OTHER__", "a\0é/"]))
+    lake.replace(SILVER, "sets", spark.createDataFrame(content, "id int, name string"), ["name"])
+    assert rows(lake.read(SILVER, "sets")) == content
+    counted = rows(partition_counts(spark, register_lake(lake, "texts_", [SILVER])), "partition_spec")
+    assert counted == sorted((f"name={'<null>' if name is None else name}",) for _, name in content)
+
+
+def test_reading_a_few_keys_costs_the_same_in_a_table_ten_times_as_large(spark, lake):
+    def rows_scanned(size: int) -> int:
+        table = UpsertTable(lake, LIVE, f"size{size}", {"id": "bigint"}, ["id"])
+        table.upsert(spark.range(size, numPartitions=1), 0)
+        found = table.read(spark.range(20))
+        assert len(found.collect()) == 20
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert max(rows_scanned(100_000), rows_scanned(1_000_000)) <= 20 * 1_000
+
+
 def test_a_repeated_run_replaces_only_its_own_rejects(spark, lake):
     for run_time, n_rows in ((RUN_TIME, 5), (RUN_TIME + timedelta(days=1), 1), (RUN_TIME, 2)):
         lake.quarantine("numbers", spark.range(n_rows), run_time)
