@@ -9,18 +9,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of the document"
 _INTEGER = r"\A-?\d+\z"
-_NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
+_NUMBER = r"\A(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d{1,3}))?\z"
+_EXACT_IN_A_DOUBLE = 2.0**53
 
 
 def parse_document(text: Column | str) -> Column:
     """The text as a variant; null unless it is exactly one JSON value.
 
-    Spark stops after the first value, so the text is parsed in front of a mark that trailing junk displaces.
+    Spark stops after the first value, so the text is parsed in front of a mark that trailing junk displaces. The mark
+    is the text's own hash, which no text can contain.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    intact = F.filter(F.array(marked), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
+    mark = F.sha2(text, 256)
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    intact = F.filter(F.array(marked), lambda pair: F.try_variant_get(pair, "$[1]", "string") == mark)
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
@@ -50,9 +52,22 @@ def as_integer(value: Column) -> Column:
 
 
 def as_whole_number(value: Column) -> Column:
-    """A whole 64-bit number in any spelling, such as ``12``, ``"12"`` or ``12.0``."""
-    number = F.regexp_substr(value.try_cast("string"), F.lit(_NUMBER)).try_cast("decimal(38,18)")
-    return F.coalesce(as_bare_integer(value), F.when(number == F.floor(number), number.try_cast("bigint")))
+    """A whole 64-bit number in any spelling, such as ``12``, ``"12"`` or ``12.0``, decided from its digits.
+
+    A bare number with an exponent reaches Spark as a double. It counts only where that cannot have changed its value
+    by a whole unit or rounded it to zero.
+    """
+
+    def from_digits(text: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in range(1, 5))
+        digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        zeros = F.coalesce(exponent.try_cast("int"), F.lit(0)) + F.length(whole) - F.length(digits)
+        spelt_out = F.concat(sign, F.lit("0"), digits, F.repeat(F.lit("0"), zeros))
+        return F.when((whole != "") & ((digits == "") | (zeros >= 0)), spelt_out.try_cast("bigint"))
+
+    survives = F.abs(value.try_cast("double")).between(1, _EXACT_IN_A_DOUBLE - 1)
+    number = F.transform(F.array(value.try_cast("string")), from_digits)[0]
+    return F.coalesce(as_bare_integer(value), F.when((F.schema_of_variant(value) != "DOUBLE") | survives, number))
 
 
 def is_missing(value: Column) -> Column:

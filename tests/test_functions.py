@@ -57,6 +57,7 @@ def test_csv_numbers_fit_their_type_or_become_null(spark):
 def test_a_document_is_exactly_one_json_value(spark):
     valid = [' {"a": 1} ', "[]", '{"a": 1, "a": 2}']
     invalid = [None, "", '{"a": 1} x', "{}]", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "cut']
+    invalid.append('{"a": 1},"end of the document"] trailing')
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     check(spark, lambda body: json_fields.parse_document(body).isNotNull(), cases)
 
@@ -72,6 +73,14 @@ def test_json_values_keep_their_own_type(spark):
         '"12"': ["12", "12", "12"],
         "12.0": [None, None, "12"],
         "1e3": [None, None, "1000"],
+        "1e-30": [None, None, None],
+        '"1e-30"': ["1e-30", None, None],
+        "12.0000000000000000001": [None, None, None],
+        "9007199254740993e0": [None, None, None],
+        '"9007199254740993e0"': ["9007199254740993e0", None, "9007199254740993"],
+        '"-1200e-2"': ["-1200e-2", None, "-12"],
+        "0.0": [None, None, "0"],
+        "100.0": [None, None, "100"],
         "12.5": [None, None, None],
         f"{HUGE}.0": [None, None, str(HUGE)],
         str(HUGE + 1): [None, None, None],
