@@ -5,6 +5,7 @@ bodies and retries; per page, the last usable answer is taken.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from basketlake.functions.json_fields import (
 )
 from basketlake.functions.numbers import or_zero, total
 from basketlake.functions.rules import failed_rules
-from basketlake.operators.frames import conform, stack, with_computed
+from basketlake.operators.frames import conform, stack, union_all, with_computed
 from basketlake.operators.joins import lookup
 from basketlake.session import map_together, materialize, run_together, spread
 from basketlake.sources.bronze import BronzeZone
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 
 EXTRACT = ["extract_id", RUN_DATE, "endpoint"]
 _ANSWER = [*EXTRACT, "page", "response_id"]
-_LINEAGE = {"_extract_id": "bigint", "_page": "int", "_position": "int"}
+_LINEAGE = {"_extract_id": "bigint", "_page": "int", "_position": "int", "_total": "bigint"}
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -48,13 +49,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def typed_records(parsed: DataFrame) -> DataFrame:
     """One row per record with its ``position`` from 1 and all catalog fields, null where missing or mistyped."""
     kinds = columns_of(CATALOG_TABLES)
-    exploded = parsed.select(*_ANSWER, F.posexplode("records").alias("index", "record"))
+    exploded = parsed.select(*_ANSWER, "total", F.posexplode("records").alias("index", "record"))
     objects = with_computed(exploded, record=as_object(F.col("record"), kinds))
     fields = [
         (as_string if kind == "string" else as_whole_number)(F.col(f"record.{name}")).alias(name)
         for name, kind in kinds.items()
     ]
-    return objects.select(*_ANSWER, (F.col("index") + 1).alias("position"), *fields)
+    return objects.select(*_ANSWER, "total", (F.col("index") + 1).alias("position"), *fields)
 
 
 def check_records(responses: DataFrame) -> DataFrame:
@@ -106,10 +107,11 @@ def audit_extracts(responses: DataFrame) -> DataFrame:
     return audit.select(*EXTRACT, "n_responses", "n_pages", "n_records", "n_distinct_ids", "total", "status")
 
 
-def land_extracts(lake: Lake, responses: DataFrame) -> None:
+def land_extracts(lake: Lake, responses: DataFrame, beside: Callable[[Table], DataFrame] | None = None) -> int:
     """Write the records of the complete extracts to bronze, replacing the snapshots of their days only.
 
-    An incomplete extract lands nothing, and is listed in ``reports/incomplete_extracts``.
+    An incomplete extract lands nothing, and is listed in ``reports/incomplete_extracts``. Their number is returned.
+    ``beside`` gives each table's dated rows from another source, which share their day's snapshot with the records.
     """
     parsed = materialize(parse_responses(responses))
     pages = _pages(parsed)
@@ -119,7 +121,7 @@ def land_extracts(lake: Lake, responses: DataFrame) -> None:
     records = materialize(records.withColumnsRenamed({name[1:]: name for name in _LINEAGE}))
 
     def land(table: Table) -> None:
-        own = records.where(F.col("endpoint") == table.name)
+        own = union_all([records.where(F.col("endpoint") == table.name), *([beside(table)] if beside else [])])
         BronzeZone(lake).write_snapshots(table, conform(own, _LINEAGE | table.bronze_columns))
 
     run_together(
@@ -128,6 +130,13 @@ def land_extracts(lake: Lake, responses: DataFrame) -> None:
     )
     if incomplete := lake.written_rows(REPORTS, "incomplete_extracts"):
         log.warning("%d incomplete extracts were not landed; see reports/incomplete_extracts", incomplete)
+    return incomplete
+
+
+def landed_products(lake: Lake) -> DataFrame:
+    """The landed products with the ``page`` and ``position`` that they came from, and that page's ``total``."""
+    stored = lake.read(BRONZE, PRODUCTS.name, ddl(_LINEAGE | PRODUCTS.bronze_columns))
+    return stored.select(*[F.col(f"_{name}").alias(name) for name in ("page", "position", "total")], *PRODUCTS.columns)
 
 
 def landed_records(lake: Lake) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.functions.times import now
-from basketlake.ingest import catalog_pages, csv_lines, loaders, samples
+from basketlake.ingest import catalog_pages, csv_lines, enrichment, loaders, samples
 from basketlake.operators.frames import stack
 from basketlake.operators.sampling import DEFAULT_SEED
 from basketlake.silver.zone import Silver
@@ -44,6 +44,14 @@ def load_catalog_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_catalog(store)
 
 
+def catalog_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clean catalog with the products and categories that only the delivered files know."""
+    lake = Lake.scratch(spark)
+    store = ParquetStore(spark, lake.path(SOURCE))
+    loaders.load_catalog(lake, RawExports(spark, sf_dir).csv_lines(), store, now())
+    return enrichment.write_enriched_catalog(lake, Silver.of_exports(spark, sf_dir).products, store)
+
+
 def load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered line that the loaders refuse, with all its faults, as quarantined."""
     rejects = csv_lines.rejected_lines(csv_lines.check_lines(RawExports(spark, sf_dir).csv_lines(), ALL_TABLES))

@@ -1,6 +1,7 @@
 """Extraction from the catalog's JSON service, with the pages fetched by the executors."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
@@ -13,10 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.functions.json_fields import as_bare_integer, as_object, parse_document
 from basketlake.functions.times import in_utc, run_date
+from basketlake.operators.frames import union_all
 from basketlake.session import materialize
-from basketlake.tables import CATALOG_TABLES, PRODUCTS
+from basketlake.tables import CATALOG_TABLES, PRODUCTS, Table
 
 OK = 200
 
@@ -33,23 +34,29 @@ class CatalogService:
     timeout_seconds: float = 30
     backoff_seconds: float = 1
 
-    def extract(self, spark: SparkSession, run_time: datetime) -> DataFrame:
-        """Fetch all three endpoints once and return every answer, failed attempts included, unparsed.
+    def extract(self, spark: SparkSession, run_time: datetime, tables: Sequence[Table] = CATALOG_TABLES) -> DataFrame:
+        """Fetch the tables' endpoints once and return every answer, failed attempts included, unparsed.
 
-        The first products page tells how many more there are. Whether the extract is complete is decided
-        when it is landed.
+        Products are fetched in waves. Each wave asks for the pages that the last ``total`` promises, so a catalog that
+        grows meanwhile is followed. The fetch ends with the first page that reaches its own total, or with the wave in
+        which a page stayed failed, cut or short. Such an extract is refused when it is landed.
         """
-        endpoints = F.explode(F.lit([table.name for table in CATALOG_TABLES])).alias("endpoint")
-        first = self._fetch(spark.range(1, 2, numPartitions=1).select(endpoints, F.col("id").alias("page")))
-        total = as_bare_integer(as_object(parse_document("body"), ["total"])["total"])
-        n_products = first.where(F.col("status") == OK).agg(F.max(total)).first()[0] or 0
-        n_pages = ceil(n_products / self.page_size)
-        later = spark.range(2, max(n_pages + 1, 2), numPartitions=self.connections)
-        rest = self._fetch(later.select(F.lit(PRODUCTS.name).alias("endpoint"), F.col("id").alias("page")))
-
-        names = F.lit([table.name for table in CATALOG_TABLES])
-        request_no = F.col("page").cast("bigint") * len(CATALOG_TABLES) + F.array_position(names, F.col("endpoint"))
-        return first.union(rest).select(
+        names = F.lit([table.name for table in tables])
+        wave = self._fetch(spark.range(1, 2, numPartitions=1).select(F.explode(names), "id"))
+        waves, page = [], F.col("page")
+        while True:
+            ends = F.when(F.col("total") <= page.cast("bigint") * self.page_size, page)
+            gaps = F.count_distinct(page) - F.count("total")
+            paged = wave.where(F.col("endpoint") == PRODUCTS.name)
+            last, final, total, n_gaps = paged.agg(F.max(page), F.min(ends), F.max("total"), gaps).first()
+            waves.append(wave if final is None else wave.where(page <= final))
+            if final or n_gaps or last is None:
+                break
+            later = spark.range(last + 1, ceil(total / self.page_size) + 1, numPartitions=self.connections)
+            wave = self._fetch(later.select(F.lit(PRODUCTS.name), "id"))
+
+        request_no = page.cast("bigint") * len(tables) + F.array_position(names, F.col("endpoint"))
+        return union_all(waves).select(
             (request_no * self.attempts + F.col("attempt")).alias("response_id"),
             F.lit(int(in_utc(run_time).timestamp())).cast("bigint").alias("extract_id"),
             F.lit(run_date(run_time)).alias("run_date"),
@@ -60,7 +67,10 @@ class CatalogService:
         )
 
     def _fetch(self, requests: DataFrame) -> DataFrame:
-        """Ask for each ``(endpoint, page)``. The answers are stored, since asking again could change them."""
+        """Ask for each ``(endpoint, page)`` until the answer is whole; only then does it have a ``total``.
+
+        The answers are stored, since asking again could change them.
+        """
         base_url, page_path, page_size = self.base_url.rstrip("/"), self.page_path, self.page_size
         attempts, timeout, backoff, paged = self.attempts, self.timeout_seconds, self.backoff_seconds, PRODUCTS.name
 
@@ -73,6 +83,18 @@ class CatalogService:
             except (OSError, HTTPException):
                 return None, None
 
+        def total_if_whole(endpoint: str, page: int, body: str) -> int | None:
+            try:
+                document = json.loads(body)
+            except ValueError:
+                return None
+            match document:
+                case {"total": int(total), "items": list(items)} if endpoint == paged:
+                    return total if len(items) >= min(page_size, total - (page - 1) * page_size) else None
+                case list(items) if endpoint != paged:
+                    return len(items)
+            return None
+
         def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for endpoint, page in batch.itertuples(index=False):
@@ -80,10 +102,10 @@ class CatalogService:
                     for attempt in range(attempts):
                         sleep(backoff * attempt)
                         status, body = get(f"{base_url}/{path}")
-                        yield pd.DataFrame([(endpoint, page, attempt, status, body)])
-                        if status == OK:
+                        total = total_if_whole(endpoint, page, body) if status == OK else None
+                        yield pd.DataFrame([(endpoint, page, attempt, status, body, total)])
+                        if total is not None:
                             break
 
-        return materialize(
-            requests.mapInPandas(answers, "endpoint string, page int, attempt int, status int, body string")
-        )
+        schema = "endpoint string, page int, attempt int, status int, body string, total bigint"
+        return materialize(requests.toDF("endpoint", "page").mapInPandas(answers, schema))

@@ -90,3 +90,22 @@ def test_exported_pages_can_be_extracted_again(spark, lake, awkward, tmp_path):
     catalog_pages.land_extracts(lake, service.extract(spark, RUN_TIME))
     assert rows(BronzeZone(lake).latest(PRODUCTS).drop(RUN_DATE)) == rows(products)
     assert ("products", "missing_pages") in rows(lake.read(REPORTS, "incomplete_extracts"), "endpoint", "status")
+
+
+def test_a_growing_total_is_followed_and_cut_or_short_pages_are_asked_for_again(spark, lake, tmp_path):
+    def publish(page: int, total: int, *ids: int) -> None:
+        (tmp_path / f"page-{page}").write_text(json.dumps({"total": total, "items": [{"product_id": i} for i in ids]}))
+
+    def fetch() -> tuple[list, int]:
+        service = CatalogService(tmp_path.as_uri(), 2, "page-{page}", backoff_seconds=0)
+        answers = service.extract(spark, RUN_TIME, [PRODUCTS])
+        return [page for (page,) in rows(answers, "page")], catalog_pages.land_extracts(lake, answers)
+
+    for page in [(1, 3, 1, 2), (2, 5, 3, 4), (3, 7, 5, 6), (4, 7, 7)]:
+        publish(*page)
+    assert fetch() == ([1, 2, 3, 4], 0)
+    publish(3, 7, 5)
+    assert fetch() == ([1, 2, 3, 3, 3], 1)
+    (tmp_path / "page-2").write_text('{"total": 5, "it')
+    assert fetch() == ([1, 2, 2, 2], 1)
+    assert rows(catalog_pages.landed_products(lake), "product_id", "total") == [*enumerate([3, 3, 5, 5, 7, 7, 7], 1)]
