@@ -23,7 +23,9 @@ def spans_of(events: DataFrame, key: Sequence[str], time: str, gap: timedelta) -
     )
 
 
-def merge_spans(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, key: Sequence[str], gap: timedelta, counts: Sequence[str] = ("n_events",)
+) -> DataFrame:
     """Merge each key's spans that overlap or lie at most ``gap`` apart. The result can be merged again."""
     by_time = Window.partitionBy(*key).orderBy("start", "end")
     latest_end = F.max("end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -32,6 +34,6 @@ def merge_spans(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFra
         spans.withColumn("_opens", F.when(idle > gap // _MICROSECOND, 1).otherwise(0))
         .withColumn("_burst", F.sum("_opens").over(by_time))
         .groupBy(*key, "_burst")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_events").alias("n_events"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *[F.sum(name).alias(name) for name in counts])
         .drop("_burst")
     )

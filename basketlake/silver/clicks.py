@@ -74,7 +74,7 @@ def clean_events(records: DataFrame) -> DataFrame:
     return valid_events(check_clicks(records))
 
 
-def as_sessions(spans: DataFrame) -> DataFrame:
+def as_sessions(spans: DataFrame, *carried: str) -> DataFrame:
     """Spans of ``(start, end, n_events)`` per session, in the columns of the session tables."""
     return spans.select(
         *SESSION,
@@ -82,6 +82,7 @@ def as_sessions(spans: DataFrame) -> DataFrame:
         F.col("end").alias("session_end"),
         ((F.unix_micros("end") - F.unix_micros("start")) / 1e6).alias("duration_seconds"),
         "n_events",
+        *carried,
     )
 
 

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.session import map_together, materialize
-from basketlake.silver.clicks import clean_events
+from basketlake.silver.clicks import EVENT_COLUMNS, clean_events
+from basketlake.silver.incremental import CurrentOrders
 from basketlake.silver.orders import clean_lines, clean_orders
 from basketlake.silver.products import clean_products, current_products
 from basketlake.sources.bronze import RawData, RawExports
-from basketlake.sources.lake import SILVER, Lake
+from basketlake.sources.lake import LIVE, SILVER, Lake
 from basketlake.tables import (
     CATALOG_TABLES,
     CLICKSTREAM,
@@ -19,6 +20,7 @@ from basketlake.tables import (
     PRODUCTS,
     TRAIN_LINES,
     Table,
+    ddl,
 )
 
 _KEEPERS = {ORDERS: clean_orders, PRIOR_LINES: clean_lines, TRAIN_LINES: clean_lines, PRODUCTS: current_products}
@@ -38,9 +40,17 @@ class Silver:
         self._pinned: dict[str, DataFrame] = {}
 
     @classmethod
-    def of_lake(cls, lake: Lake) -> "Silver":
-        """The tables that the silver jobs wrote."""
-        return cls(lambda name: lake.read(SILVER, name).drop("_silver_ts"), stored=True)
+    def of_lake(cls, lake: Lake, live: bool = False) -> "Silver":
+        """The tables that the silver jobs wrote. With ``live``, the incrementally kept orders and events, if any."""
+
+        def read(name: str) -> DataFrame:
+            if not (live and lake.has(LIVE, name)):
+                return lake.read(SILVER, name).drop("_silver_ts")
+            if name == ORDERS.name:
+                return CurrentOrders(lake).read().select(*ORDERS.columns)
+            return lake.read(LIVE, name, ddl(EVENT_COLUMNS)).select(*EVENT_COLUMNS)
+
+        return cls(read, stored=True)
 
     @classmethod
     def of_raw(cls, raw: RawData) -> "Silver":

@@ -5,7 +5,7 @@ there is none. The ids seen so far are kept in a Parquet ledger instead of in ex
 everything that the consumers know. The source must deliver records in the order of their arrival.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Protocol
 
@@ -30,15 +30,15 @@ class Consumer(Protocol):
 
 
 class EventStream:
-    """One streaming query that feeds any number of consumers. Its progress lives in ``_streams/NAME``.
+    """One streaming query that feeds any number of consumers. By default its progress lives in ``_streams/NAME``.
 
     A consumer that is added later would miss the earlier events, so it needs a stream of another name.
     """
 
-    def __init__(self, lake: Lake, consumers: Sequence[Consumer], name: str = "events"):
+    def __init__(self, lake: Lake, consumers: Sequence[Consumer], name: str = "events", progress: str | None = None):
         self.lake = lake
         self.consumers = consumers
-        self._progress = lake.path("_streams", name, "progress")
+        self._progress = progress or lake.path("_streams", name, "progress")
         self._seen = UpsertTable(lake, "_streams", f"{name}/seen", {"event_id": "string"}, ["event_id"])
         self._quarantine = f"stream_{name}"
 
@@ -49,7 +49,8 @@ class EventStream:
 
     def process(self, records: DataFrame, batch: int) -> None:
         """Handle one batch. It reads only what earlier batches stored and writes only its own folders."""
-        if batch < self._seen.last_batch()[0]:
+        query_id, (last_batch, fed_by) = self._query_id(), self._seen.last_batch()
+        if batch < last_batch or fed_by not in (None, query_id):
             raise RuntimeError(f"the progress in {self._progress} is behind the stored tables, which would miss events")
         checked = materialize(clicks.check_clicks(records))
         rejects = clicks.rejected_records(checked)
@@ -57,10 +58,16 @@ class EventStream:
             lambda: materialize(self._unseen_events(checked, batch)),
             lambda: self.lake.replace(QUARANTINE, f"{self._quarantine}/batch={batch}", rejects),
         )
-        run_together(
-            partial(self._seen.upsert, events, batch),
-            *[partial(consumer.update, events, batch) for consumer in self.consumers],
-        )
+        run_together(partial(self._seen.upsert, events, batch, query_id), *self._updates(events, checked, batch))
+
+    def _updates(self, events: DataFrame, records: DataFrame, batch: int) -> list[Callable[[], None]]:
+        """What to do with a batch's new events. ``records`` are all that it held, valid or not."""
+        return [partial(consumer.update, events, batch) for consumer in self.consumers]
+
+    def _query_id(self) -> str | None:
+        """The id that Spark gave the query when it made the progress folder. A new folder means a new id."""
+        metadata = f"{self._progress}/metadata"
+        return self.lake.files.read_json(metadata)["id"] if self.lake.files.exists(metadata) else None
 
     def _unseen_events(self, checked: DataFrame, batch: int) -> DataFrame:
         """The batch is the small side, so it filters the ledger first and only the few resent ids come back."""

@@ -10,6 +10,7 @@ from basketlake.sources.lake import Lake
 from basketlake.streaming import consumers
 from basketlake.streaming.events import Consumer, EventStream
 from basketlake.streaming.records import replay, start_landing
+from basketlake.streaming.visit_feed import VisitFeed
 
 
 def _backfilled(lake: Lake, consumer: Consumer, sf_dir: str) -> DataFrame:
@@ -36,6 +37,13 @@ def click_sessions_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _backfilled(lake, consumers.Visits(lake), sf_dir)
 
 
+def closed_visits_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every visit as it was emitted on closing or is still open, and the corrections that late events caused."""
+    feed = VisitFeed(Lake.scratch(spark))
+    replay(RawExports(spark, sf_dir).clicks(), feed.start)
+    return feed.read()
+
+
 def click_features_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's views and purchases of each product, with the time of the last event."""
     lake = Lake.scratch(spark)

@@ -11,10 +11,16 @@ from basketlake.session import scratch_path
 from basketlake.sources.lake import BRONZE, Lake
 from basketlake.tables import CLICK_RECORDS_SCHEMA, CLICKSTREAM
 
+BATCH_BYTES = 4 << 30
 
-def read_records(spark: SparkSession, source: str) -> DataFrame:
-    """The records in the Parquet files that appear at ``source``, a folder or a glob, as a stream."""
-    return spark.readStream.schema(CLICK_RECORDS_SCHEMA).parquet(source)
+
+def read_records(spark: SparkSession, source: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The records in the Parquet files that appear at ``source``, a folder or a glob, as a stream.
+
+    A backlog is taken oldest file first, in batches of about ``batch_bytes``; with ``None``, all at once.
+    """
+    reader = spark.readStream.schema(CLICK_RECORDS_SCHEMA)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(source)
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -49,4 +55,4 @@ def replay(recorded: DataFrame, start: Callable[[DataFrame], StreamingQuery], ba
     batch = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
     for number in range(batches):
         recorded.where(batch == number).write.mode("append").parquet(inbox)
-        start(read_records(spark, inbox)).awaitTermination()
+        start(read_records(spark, inbox, batch_bytes=None)).awaitTermination()

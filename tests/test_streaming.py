@@ -1,17 +1,19 @@
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketlake.recommend.queries import similar_products
+from basketlake.silver.zone import Silver
 from basketlake.sources.bronze import BronzeZone, RawExports
-from basketlake.sources.lake import LIVE, QUARANTINE
+from basketlake.sources.lake import QUARANTINE
 from basketlake.statements import statement
 from basketlake.streaming import consumers
 from basketlake.streaming.events import EventStream
 from basketlake.streaming.records import read_records, replay, start_landing
-from basketlake.streaming.watermarked import CLOSED_VISITS, start_closed_visits
-from tests.exports import click, raw_click, write_table
+from basketlake.streaming.visit_feed import VisitFeed
+from tests.exports import START, click, raw_click, write_table
 from tests.helpers import assert_same, records, rows, select
 
 
@@ -68,6 +70,7 @@ def test_a_batch_that_is_replayed_after_a_failure_counts_once(lake, deliver):
     assert rows(events.read(), "event_id") == [("e1",), ("e2",), ("e3",), ("e4",)]
     assert rows(visits.read(), "n_events", "duration_seconds") == [(1, 0.0), (3, 3600.0)]
     assert rows(features.read(), "session_view_count", "purchase_events") == [(3, 1)]
+    assert rows(Silver.of_lake(lake, live=True).events) == rows(events.read())
 
 
 def test_a_stream_whose_progress_was_lost_refuses_to_go_on(lake, raw_of):
@@ -85,8 +88,24 @@ def test_a_restarted_landing_adds_only_what_is_new(lake, deliver, tmp_path):
     assert rows(BronzeZone(lake).clicks(), "record_id") == [(1,), (1,), (2,), (3,)]
 
 
-def test_the_watermarked_feed_emits_a_visit_once_it_is_over(lake, deliver):
-    start = partial(start_closed_visits, lake)
-    deliver(start, click(1, 0), click(2, 20))
-    deliver(start, click(3, 50), click(4, 20, event_id="e2"), click(5, 500))
-    assert rows(lake.read(LIVE, CLOSED_VISITS), "n_events", "duration_seconds") == [(3, 3000.0)]
+def test_a_stream_that_lost_its_progress_after_one_batch_refuses_to_go_on(lake, deliver, tmp_path):
+    deliver(EventStream(lake, []).start, click(1))
+    with pytest.raises(StreamingQueryException, match="behind the stored tables"):
+        deliver(EventStream(lake, [], progress=str(tmp_path / "fresh")).start, click(2))
+
+
+def test_the_feed_emits_a_visit_once_it_is_over_and_corrects_it_days_later(lake, deliver):
+    def arriving(minute: float, record: tuple) -> tuple:
+        return record[0], record[1], START + timedelta(minutes=minute), record[3]
+
+    feed = VisitFeed(lake)
+    deliver(feed.start, arriving(0, click(1, 0)), arriving(20, click(2, 20)), arriving(21, click(3, 10**6)))
+    assert rows(feed.read(), "status", "n_events") == [("open", 1), ("open", 2)]
+    deliver(feed.start, arriving(70, click(4, 70)), arriving(500, click(5, 20, event_id="e2")))
+    deliver(feed.start, arriving(4 * 24 * 60, click(6, 45)))
+    assert rows(feed.read(), "status", "n_events", "n_late", "duration_seconds") == [
+        ("closed", 1, 0, 0.0),
+        ("closed", 2, 0, 1200.0),
+        ("corrected", 4, 1, 4200.0),
+        ("open", 1, 0, 0.0),
+    ]
