@@ -10,14 +10,14 @@ from basketlake.gold.history import (
     PRIOR,
     TEST,
     TRAIN,
-    chronological,
     latest_orders,
     order_counts,
+    order_position,
     orders_in,
     purchases,
     with_basket_size,
 )
-from basketlake.operators.frames import record
+from basketlake.operators.frames import record, union_all
 from basketlake.operators.joins import lookup
 from basketlake.operators.ranking import with_position
 from basketlake.silver.clicks import PURCHASE, VIEW, is_type
@@ -30,13 +30,13 @@ _CATEGORIES = ("department", "aisle")
 
 def pair_totals(counted: Column) -> Column:
     """Aggregate: the ``counted`` purchases of a user and product as a struct. Pair and product features use it."""
-    last = F.max(F.when(counted, chronological("days_since_prior_order")))
+    position = F.when(counted, order_position())
     return record(
         n_purchases=F.count_if(counted),
         n_reordered=F.sum(F.when(counted, F.col("reordered"))),
         cart_positions=F.sum(F.when(counted, F.col("add_to_cart_order"))),
-        last_order_id=last["order_id"],
-        days_since_last_purchase=last["days_since_prior_order"].cast("double"),
+        last_order_id=F.max_by("order_id", position),
+        days_since_last_purchase=F.max_by("days_since_prior_order", position).cast("double"),
     )
 
 
@@ -67,7 +67,8 @@ class CatalogFeatures:
     """The organic flag and the category codes of a catalog.
 
     A label's code is its place among the distinct labels in code point order. A missing label, and so an
-    unknown product, gets the next free code.
+    unknown product, gets the next free code. ``codes`` lists them as ``(category, label, code)``, with a null
+    label for that last one.
     """
 
     def __init__(self, products: DataFrame):
@@ -77,12 +78,17 @@ class CatalogFeatures:
         extents = {category: (first, n_labels) for category, first, n_labels in per_category}
         coded = products.withColumn("is_organic", has_term("product_name_clean", ORGANIC).cast("int"))
         self._if_unknown = {"is_organic": 0}
+        listed = []
         for category in _CATEGORIES:
             first, self._if_unknown[f"{category}_encoded"] = extents.get(category, (0, 0))
             codes = numbered.where(F.col("category") == category).select(
                 F.col("label").alias(category), (F.col("position") - first).cast("int").alias(f"{category}_encoded")
             )
             coded = lookup(coded, codes, category)
+            unknown = F.lit(self._if_unknown[f"{category}_encoded"])
+            with_unknown = codes.union(products.sparkSession.range(1).select(F.lit(None), unknown))
+            listed.append(with_unknown.select(F.lit(category), "*").toDF("category", "label", "code"))
+        self.codes = union_all(listed)
         self._coded = coded.select("product_id", *self._if_unknown)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
@@ -90,6 +96,18 @@ class CatalogFeatures:
         return lookup(rows, self._coded, "product_id").fillna(self._if_unknown)
 
 
+def recoded(rows: DataFrame, codes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Feature rows made with ``codes``, in the ``wanted`` codes of another catalog, to which new labels are unknown."""
+    for category in _CATEGORIES:
+        column = f"{category}_encoded"
+        own, other = (side.where(F.col("category") == category).select("label", "code") for side in (codes, wanted))
+        unknown = other.where(F.isnull("label")).first().code
+        translation = own.toDF("label", column).join(other.toDF("label", "_code"), "label").drop("label")
+        translated = lookup(rows, translation, column).withColumn(column, F.coalesce("_code", F.lit(unknown)))
+        rows = translated.select(rows.columns)
+    return rows
+
+
 def click_totals(events: DataFrame) -> DataFrame:
     """Views, purchases and the time of the last event per user and product. The counts add up over batches."""
     return (

@@ -22,6 +22,11 @@ def chronological(*carried: str) -> Column:
     return F.struct("order_number", "order_id", *carried)
 
 
+def order_position() -> Column:
+    """One number that sorts orders as ``chronological`` does. Aggregates can hash it, where a struct needs sorts."""
+    return F.expr("CAST(coalesce(order_number, -2147483649L) AS DECIMAL(10)) * 18446744073709551616BD + order_id")
+
+
 def latest_orders(orders: DataFrame, per: Sequence[str] = ("user_id",)) -> DataFrame:
     """The latest order of each user, or of each group given by ``per``."""
     carried = [name for name in orders.columns if name not in (*per, "order_number", "order_id")]

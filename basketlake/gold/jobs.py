@@ -15,12 +15,17 @@ log = logging.getLogger(__name__)
 
 REORDER_FEATURES = "reorder_features"
 TRAINING_FEATURES = "reorder_training_features"
+CATEGORY_CODES = "category_codes"
 INTERACTION_MATRIX = "interaction_matrix"
 PRODUCT_VECTORS = "product_vectors"
 
 
 def write_reorder_features(lake: Lake, rows: ReorderRows) -> DataFrame:
-    """The twelve features and the label for every user's ``train`` order. Models are tested on these."""
+    """The twelve features and the label for every user's ``train`` order. Models are tested on these.
+
+    The labels behind the category codes are stored too, so that a model can be saved with the ones it knows.
+    """
+    lake.replace(GOLD, CATEGORY_CODES, rows.category_codes())
     return lake.replace(GOLD, REORDER_FEATURES, rows.for_testing())
 
 

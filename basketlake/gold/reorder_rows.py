@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
 from basketlake.gold import features
-from basketlake.gold.history import PAIR, PRIOR, TRAIN, latest_orders, orders_in, purchases, with_basket_size
+from basketlake.gold.history import PAIR, PRIOR, TEST, TRAIN, latest_orders, orders_in, purchases, with_basket_size
 from basketlake.operators.joins import broadcast_if_small, lookup, require_unique
 from basketlake.session import map_together, materialize, run_together
 from basketlake.silver.zone import Silver
@@ -47,7 +47,8 @@ class ReorderRows:
     def for_fitting(self) -> DataFrame:
         """Labelled rows from prior orders alone: each user's last one is the target, the others are history."""
         pairs = self._pairs.select(*PAIR, "before_last.*", "label").where(F.col("n_purchases") > 0)
-        return self._rows(pairs, self._prior.where(~F.col("is_last")), PRIOR).select(*_COLUMNS, "label")
+        history = self._prior.where(~F.col("is_last"))
+        return self._rows(pairs, history, orders_in(self._latest, PRIOR)).select(*_COLUMNS, "label")
 
     def for_testing(self) -> DataFrame:
         """Labelled rows for each user's ``train`` order, with all prior orders as history."""
@@ -56,7 +57,21 @@ class ReorderRows:
 
     def for_scoring(self, eval_set: str) -> DataFrame:
         """Unlabelled rows for each user's latest order of ``eval_set``, with all prior orders as history."""
-        return self._rows(self._pairs.select(*PAIR, "overall.*"), self._prior, eval_set).select(*_COLUMNS)
+        pairs = self._pairs.select(*PAIR, "overall.*")
+        return self._rows(pairs, self._prior, orders_in(self._latest, eval_set)).select(*_COLUMNS)
+
+    def for_everyone(self) -> DataFrame:
+        """Unlabelled rows for all pairs. The target and its time are null without a ``train`` or ``test`` order."""
+        targets = latest_orders(orders_in(self._latest, TRAIN, TEST))
+        return self._rows(self._pairs.select(*PAIR, "overall.*"), self._prior, targets, "left").select(*_COLUMNS)
+
+    def purchase_counts(self) -> DataFrame:
+        """The interaction matrix, from the totals that are here already."""
+        return self._pairs.select(*PAIR, F.col("overall.n_purchases").alias("purchase_count"))
+
+    def category_codes(self) -> DataFrame:
+        """The labels behind the rows' category codes."""
+        return self._catalog.codes
 
     def _checked(self, table: Table) -> DataFrame:
         return require_unique(self._silver.pin(table.name).table(table.name), table.key, table.name)
@@ -78,11 +93,11 @@ class ReorderRows:
         pairs = purchases(prior, lines).groupBy(*PAIR).agg(*totals)
         self._pairs, self._prior = map_together(materialize, [pairs, with_basket_size(prior, lines)])
 
-    def _rows(self, pairs: DataFrame, history: DataFrame, target_set: str) -> DataFrame:
-        targets = orders_in(self._latest, target_set).select(
+    def _rows(self, pairs: DataFrame, history: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
+        targets = targets.select(
             "user_id", F.col("order_id").alias("target_order_id"), "order_dow", "order_hour_of_day"
         )
-        users = features.user_totals(history).join(targets, "user_id")
+        users = features.user_totals(history).join(targets, "user_id", how)
         products = broadcast_if_small(self._catalog.add_to(features.product_totals(pairs).drop("n_purchases")))
         rows = lookup(features.with_reorder_rate(pairs, users), products, "product_id")
         return rows.join(self._clicks, PAIR, "left").fillna({"session_view_count": 0})

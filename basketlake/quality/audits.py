@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
-from basketlake.gold.history import PAIR, PRIOR, chronological, orders_in, purchases, with_basket_size
+from basketlake.gold.history import PAIR, PRIOR, order_position, orders_in, purchases, with_basket_size
 from basketlake.operators.frames import literal_rows, record
 from basketlake.session import map_together
 from basketlake.silver.zone import Silver
@@ -33,7 +33,7 @@ def inconsistent_histories(silver: Silver) -> DataFrame:
         )
     )
     # Only a product's first purchase should be flagged 0, so its flag and the count of zeros tell all errors.
-    first_flag = F.min(chronological("reordered"))["reordered"]
+    first_flag = F.min_by("reordered", order_position())
     later_zeros = F.count_if(F.col("reordered") == 0) - (1 - first_flag)
     flags = (
         purchases(orders_in(silver.orders, PRIOR), silver.prior_lines)

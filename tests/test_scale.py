@@ -62,6 +62,10 @@ def test_lines_are_filtered_in_the_scan_and_deduplicated_by_one_hash_aggregate(s
     assert "Sort" not in plan
 
 
+def test_lines_are_totalled_per_pair_without_sorting(spark, small):
+    assert "SortAggregate" not in final_plan(features.user_product_features(Silver.of_exports(spark, small)))
+
+
 def test_each_click_payload_is_parsed_once(spark, small):
     assert final_plan(clicks.clean_events(RawExports(spark, small).clicks())).count("parseJson") == 1
 
