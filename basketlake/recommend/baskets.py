@@ -13,19 +13,19 @@ from basketlake.session import fan_out_tasks, materialize, run_together
 
 COMPANIONS = 10
 CHUNK_SIZE = 256
-MOST_GIANTS = 256
+GIANT_SIZE = 4_096
 
 FEWEST_BASKETS = 20
 ONE_BASKET_IN = 2_000
 
 
 def bought_together(
-    lines: DataFrame, k: int = COMPANIONS, chunk_size: int = CHUNK_SIZE, most_giants: int = MOST_GIANTS
+    lines: DataFrame, k: int = COMPANIONS, chunk_size: int = CHUNK_SIZE, giant_size: int = GIANT_SIZE
 ) -> DataFrame:
     """Each product's ``k`` most frequent companions, with exact counts, confidence and lift.
 
     ``lines`` has one row per order and product, and is read several times. Every basket counts, but not in the
-    same way. The ``most_giants`` largest baskets above ``chunk_size`` are *giants*, and all others are counted pair
+    same way. Baskets of more than ``giant_size`` products are *giants*, and all others are counted pair
     by pair, a chunk at a time. The pairs of giants are never listed: a product's best companions either share an
     ordinary basket with it or are its best by giants alone, and those come from a neighbour search over short
     vectors of giants.
@@ -33,12 +33,11 @@ def bought_together(
     lines = lines.select("order_id", "product_id")
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
     large, n_baskets = run_together(lambda: materialize(sizes.where(F.col("size") > chunk_size)), sizes.count)
-    giants = [row.order_id for row in large.orderBy(F.desc("size"), "order_id").take(most_giants)]
-    is_giant = F.col("order_id").isin(giants)
+    giants = large.where(F.col("size") > giant_size)
 
-    together = _count_pairs(lines.where(~is_giant), broadcast_if_small(large.where(~is_giant)), chunk_size)
-    if giants:
-        together = _add_giants(together, lines.where(is_giant), k)
+    together = _count_pairs(lookup(lines, giants, "order_id", "left_anti"), broadcast_if_small(large), chunk_size)
+    if not giants.isEmpty():
+        together = _add_giants(together, materialize(lookup(lines, giants, "order_id", "left_semi")), k)
 
     holding = broadcast_if_small(lines.groupBy("product_id").count())
     best = lookup(_most_together(together, k), holding.toDF("product_id", "own_baskets"), "product_id", "inner")
