@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.gold.history import order_counts
-from basketlake.recommend import als, baselines, content, evaluation, hybrid
+from basketlake.recommend import als, baselines, content, evaluation, hybrid, upsell
 from basketlake.session import materialize, run_together
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import GOLD, MODELS, REPORTS, Lake
@@ -14,6 +14,8 @@ from basketlake.tables import ORDERS
 
 NEIGHBOURS = "similar_products"
 ALS_LISTS, CONTENT_LISTS, HYBRID_LISTS = "als_top20", "content_top20", "recommendations"
+USER_FACTORS, PRODUCT_FACTORS = "als/user_factors", "als/product_factors"
+COMPANIONS = "bought_together"
 COMPARISON = "recommender_comparison"
 PRECISION_GOAL = 0.30
 
@@ -33,8 +35,8 @@ def write_factors(lake: Lake, matrix: DataFrame, seed: int) -> als.Factors:
     """The latent factors of all users and products in the matrix."""
     fitted = als.factorise(matrix, seed)
     stored = run_together(
-        lambda: lake.replace(MODELS, "als/user_factors", fitted.users),
-        lambda: lake.replace(MODELS, "als/product_factors", fitted.products),
+        lambda: lake.replace(MODELS, USER_FACTORS, fitted.users),
+        lambda: lake.replace(MODELS, PRODUCT_FACTORS, fitted.products),
     )
     return als.Factors(*stored)
 
@@ -72,6 +74,24 @@ def export_lists(lake: Lake, lists: DataFrame, name: str = HYBRID_LISTS) -> Data
     return documents
 
 
+def answer_users(lake: Lake, lists: DataFrame, matrix: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """``k`` products for every user asked about, known or not, from stored lists. The answers are exported too."""
+    answers = materialize(baselines.filled_with_popular(lists, users, matrix, k))
+    export_lists(lake, answers, "answers/recommendations")
+    return answers
+
+
+def compare_suggesters(
+    lake: Lake, events: DataFrame, neighbours: DataFrame, companions: DataFrame, matrix: DataFrame
+) -> DataFrame:
+    """Test similar, often co-bought and popular products as mid-session suggestions."""
+    cases = materialize(upsell.upsell_cases(events))
+    chart = baselines.popularity_lists(matrix, cases.select(F.col("anchor_id").alias("user_id")).distinct())
+    popular = chart.toDF("product_id", "rank", "other_id", "purchases")
+    figures = upsell.upsell_metrics(cases, {"similar": neighbours, "together": companions, "popularity": popular})
+    return lake.replace(REPORTS, "suggester_comparison", figures)
+
+
 def compare_recommenders(lake: Lake, silver: Silver, neighbours: DataFrame, seed: int) -> DataFrame:
     """Rebuild all four recommenders without each user's last order, and test them on that order.
 
@@ -87,7 +107,12 @@ def compare_recommenders(lake: Lake, silver: Silver, neighbours: DataFrame, seed
         "popularity": baselines.popularity_lists(matrix, bought.select("user_id").distinct()),
         **write_lists(Lake.scratch(lake.spark), matrix, neighbours, earlier_orders, seed)._asdict(),
     }
-    stored = lake.replace(REPORTS, COMPARISON, evaluation.ranking_metrics(lists, bought))
+    return report_comparison(lake, COMPARISON, evaluation.ranking_metrics(lists, bought))
+
+
+def report_comparison(lake: Lake, name: str, figures: DataFrame) -> DataFrame:
+    """Store ranking metrics as ``reports/NAME``, and report which recommenders reach the precision goal."""
+    stored = lake.replace(REPORTS, name, figures)
     reached = {row.recommender: (row.precision_at_10 or 0) >= PRECISION_GOAL for row in stored.collect()}
-    lake.report(COMPARISON, {"precision_goal": PRECISION_GOAL, "reaches_goal": reached})
+    lake.report(name, {"precision_goal": PRECISION_GOAL, "reaches_goal": reached})
     return stored

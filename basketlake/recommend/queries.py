@@ -10,7 +10,7 @@ from basketlake.recommend import baselines, baskets, evaluation, hybrid, jobs
 from basketlake.session import materialize, run_together
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import Lake
-from basketlake.tables import ORDERS
+from basketlake.tables import CLICKSTREAM, ORDERS, PRIOR_LINES
 
 
 def _neighbours(lake: Lake, silver: Silver, exact: bool = True) -> DataFrame:
@@ -35,7 +35,7 @@ def similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_products_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Up to 50 close neighbours of every product, found in linear time."""
+    """Up to 50 close neighbours of every product, from a search that checks its own recall."""
     found = _neighbours(Lake.scratch(spark), Silver.of_exports(spark, sf_dir), exact=False)
     return found.select("product_id", "other_id", "cosine", "rank")
 
@@ -68,6 +68,26 @@ def recommendation_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.export_lists(Lake.scratch(spark), hybrid_recommend(spark, sf_dir))
 
 
+def recommendation_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten products for everyone who has ordered or clicked: their blended list, filled up with popular products."""
+    lake, silver = Lake.scratch(spark), Silver.of_exports(spark, sf_dir).pin(ORDERS.name)
+    matrix, neighbours = _matrix_and_neighbours(lake, silver)
+    lists, users = run_together(
+        lambda: jobs.write_lists(lake, matrix, neighbours, silver.orders, DEFAULT_SEED),
+        lambda: materialize(silver.orders.select("user_id").union(silver.events.select("user_id")).distinct()),
+    )
+    return jobs.answer_users(lake, lists.hybrid, matrix, users, hybrid.LIST_LENGTH)
+
+
+def session_upsell_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often three kinds of mid-session suggestion name the product that is then put in the cart."""
+    lake, silver = Lake.scratch(spark), Silver.of_exports(spark, sf_dir).pin(PRIOR_LINES.name, CLICKSTREAM)
+    (matrix, neighbours), companions = run_together(
+        lambda: _matrix_and_neighbours(lake, silver), lambda: materialize(baskets.bought_together(silver.prior_lines))
+    )
+    return jobs.compare_suggesters(lake, silver.events, neighbours, companions, matrix)
+
+
 def popularity_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most bought products, for every user."""
     silver = Silver.of_exports(spark, sf_dir).pin(ORDERS.name)

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import RankingEvaluator
 from pyspark.ml.fpm import FPGrowth
 
 from basketlake.gold.history import interaction_matrix
-from basketlake.recommend import als, baskets, content, evaluation, hybrid, jobs, queries
+from basketlake.recommend import als, baskets, content, evaluation, hybrid, jobs, queries, sharded_als
 from basketlake.session import materialize
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import EXPORTS
@@ -41,6 +41,27 @@ def test_factors_keep_wide_ids_fit_the_matrix_and_give_the_lists(spark, small):
     ]
 
 
+def test_a_product_that_everyone_buys_is_solved_exactly_in_bounded_shards(spark):
+    counts = np.random.default_rng(3).poisson(0.1, (400, 12))
+    counts[:, 0], counts[0, :] = 1, 2
+    pairs = [(int(user), int(product), int(counts[user, product])) for user, product in zip(*counts.nonzero())]
+    matrix = spark.createDataFrame(pairs, "user_id long, product_id long, purchase_count long")
+    shards = sharded_als.in_shards(matrix, "product_id", "user_id", 50).groupBy("id", "shard").count()
+    assert max(rows(shards, "count")) < (75,)
+
+    def fitted(iterations: int, partitions: int) -> list[np.ndarray]:
+        factors = als.factorise(matrix.repartition(partitions), 1, als.AlsSettings(4, iterations, id_pairs=50))
+        return [np.array([vector for _, vector in rows(side, "id", "factors")]) for side in factors]
+
+    def solved(bought: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        left = [fixed.T * (1 + 40 * own) @ fixed + 0.1 * (own > 0).sum() * np.eye(4) for own in bought]
+        return np.linalg.solve(left, ((1 + 40 * bought) * (bought > 0) @ fixed)[..., None])[..., 0]
+
+    (first_users, _), (users, products) = fitted(1, 2), fitted(2, 5)
+    assert products == pytest.approx(solved(counts.T, first_users), abs=1e-4)
+    assert users == pytest.approx(solved(counts, products), abs=1e-4)
+
+
 def test_content_lists_are_the_same_for_users_who_are_spread_over_tasks(spark, small):
     matrix = materialize(interaction_matrix(Silver.of_exports(spark, small)))
     lists = content.content_lists(matrix, queries.similar_products(spark, small), pairs_per_task=15)
@@ -107,14 +128,14 @@ def lines_of(spark, all_baskets):
     return materialize(spark.createDataFrame(lines, "order_id bigint, product_id bigint"))
 
 
-@pytest.mark.parametrize("most_giants", [0, 3, 100])
-def test_companions_are_exact_however_large_baskets_are_handled(spark, mixed_baskets, most_giants):
+@pytest.mark.parametrize("giant_size", [100, 30, 8])
+def test_companions_are_exact_however_large_baskets_are_handled(spark, mixed_baskets, giant_size):
     together = Counter(pair for basket in mixed_baskets for pair in permutations(basket, 2))
     expected = []
     for product_id in sorted({one for one, _ in together}):
         best = sorted((-count, other) for (one, other), count in together.items() if one == product_id)[:4]
         expected += [(product_id, rank, other, -fewer) for rank, (fewer, other) in enumerate(best, 1)]
-    found = baskets.bought_together(lines_of(spark, mixed_baskets), k=4, chunk_size=8, most_giants=most_giants)
+    found = baskets.bought_together(lines_of(spark, mixed_baskets), k=4, chunk_size=8, giant_size=giant_size)
     assert rows(found, "product_id", "rank", "other_id", "n_together") == expected
 
 
