@@ -8,6 +8,7 @@ from basketlake.gold.features import with_reorder_rate
 from basketlake.gold.history import PAIR, TEST, TRAIN, interaction_matrix, latest_orders, order_counts, orders_in
 from basketlake.gold.reorder_rows import ReorderRows, with_label
 from basketlake.operators.sampling import DEFAULT_SEED
+from basketlake.recommend.repeats import write_reorder_lists
 from basketlake.reorder import jobs, metrics
 from basketlake.reorder.boosting import ReorderModel
 from basketlake.reorder.splits import Splits, write_splits
@@ -16,8 +17,6 @@ from basketlake.silver.zone import Silver
 from basketlake.sources.lake import Lake
 from basketlake.tables import ORDERS
 
-_REPEAT_RATE = "user_product_reorder_rate"
-
 
 def _split_rows(lake: Lake, sf_dir: str) -> DataFrame:
     rows = ReorderRows(Silver.of_exports(lake.spark, sf_dir))
@@ -63,12 +62,12 @@ def reorder_primary_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The confusion matrix, F1 and AUC of predicting reorders by the user's repeat rate."""
-    return metrics.classification_metrics({"rule": _repeat_rate_scores(spark, sf_dir)}, _REPEAT_RATE).drop("model")
+    return metrics.classification_metrics({"rule": _repeat_rate_scores(spark, sf_dir)}, jobs.REPEAT_RATE).drop("model")
 
 
 def precision_recall_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision and recall of predicting reorders by the user's repeat rate, at every threshold."""
-    return metrics.precision_recall_curve(_repeat_rate_scores(spark, sf_dir), _REPEAT_RATE)
+    return metrics.precision_recall_curve(_repeat_rate_scores(spark, sf_dir), jobs.REPEAT_RATE)
 
 
 def feature_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,6 +93,20 @@ def feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _trainer(spark, sf_dir).ablate()
 
 
+def tuned_threshold_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test F1 and lift of the three feature groups and the repeat rate, each at its best validation threshold."""
+    return _trainer(spark, sf_dir).test_at_tuned_thresholds()
+
+
+def reorder_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's ten likeliest reorders by the primary model, filled up with popular products."""
+    silver = Silver.of_exports(spark, sf_dir)
+    rows = ReorderRows(silver)
+    trainer = _trainer_without_test_rows(spark, rows)
+    saved, pairs = run_together(lambda: trainer.train("primary"), lambda: materialize(rows.for_everyone()))
+    return write_reorder_lists(trainer.lake, saved.model.score(pairs), silver, rows.purchase_counts())
+
+
 def predict_test_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every unlabelled test order, which earlier products the saved primary model expects in it."""
     rows = ReorderRows(Silver.of_exports(spark, sf_dir))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from basketlake.gold.features import CatalogFeatures
 from basketlake.gold.history import TEST
+from basketlake.gold.jobs import CATEGORY_CODES
 from basketlake.gold.reorder_rows import FEATURES, ReorderRows
 from basketlake.reorder import jobs, metrics, queries, tuning
 from basketlake.reorder.boosting import ReorderModel, Settings
@@ -73,6 +75,30 @@ def test_a_reloaded_model_scores_the_same(spark, presets, splits):
     assert rows(reloaded.score(splits.validation)) == rows(model.score(splits.validation))
 
 
+def test_boosting_stops_on_the_validation_loss_alike_under_any_partitioning(presets, splits):
+    model = presets["primary"].model
+    train, validation = splits.train.repartition(5), splits.validation.repartition(3)
+    again = ReorderModel.fit(train, model.settings, 42, validation=validation)
+    assert 1 < model.trees.getNumTrees < model.settings.num_trees
+    assert rows(again.score(splits.validation)) == rows(model.score(splits.validation))
+
+
+def test_a_new_aisle_label_leaves_a_saved_models_scores_unchanged(spark, lake):
+    def featured(*aisles: str):
+        listed = [(number, "tea", aisle, "drinks") for number, aisle in enumerate(aisles)]
+        columns = ["product_id", "product_name_clean", "aisle", "department"]
+        catalog = CatalogFeatures(spark.createDataFrame(listed, columns))
+        lake.replace(GOLD, CATEGORY_CODES, catalog.codes)
+        pairs = catalog.add_to(spark.range(60).selectExpr("id % 3 AS product_id", "int(id % 3 = 1) AS label"))
+        return materialize(pairs.withColumns({name: F.lit(0) for name in FEATURES if name not in pairs.columns}))
+
+    before = featured("b", "c", "d")
+    saved = jobs.Trainer(lake, Splits(before, before, before), 1, RUN_TIME, num_trees=1).train("baseline")
+    after, expected = featured("b", "c", "d", "a"), rows(saved.model.score(before), "product_id", "probability")
+    assert rows(saved.model.score(after), "product_id", "probability") != expected
+    assert rows(saved.model.score(jobs.in_codes_of(saved, lake, after)), "product_id", "probability") == expected
+
+
 def test_a_training_run_reports_its_settings_and_figures(lake, splits):
     scores = jobs.Trainer(lake, splits, 1, RUN_TIME, num_trees=2).train_and_test("primary")
     report = lake.last_report("reorder_primary")
