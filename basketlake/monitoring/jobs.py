@@ -31,9 +31,10 @@ def check_features(lake: Lake, rows: DataFrame) -> DataFrame:
 
 
 def report_drift(lake: Lake, name: str, findings: DataFrame, subject: str) -> DataFrame:
-    """Store all findings as ``reports/NAME``. If any drifted, log an alert that names the worst."""
+    """Store all findings as ``reports/NAME``. If any drifted, log an alert with their number and the worst."""
     stored = lake.replace(REPORTS, name, findings)
     worst = stored.where("drifted").orderBy(F.desc("psi"), subject).select(F.col(subject).cast("string"), "psi")
     if alerts := worst.take(NAMED_IN_ALERT):
-        log.warning("drift in reports/%s: %s", name, ", ".join(f"{what} (PSI {psi:.2f})" for what, psi in alerts))
+        named = ", ".join(f"{what} (PSI {psi:.2f})" for what, psi in alerts)
+        log.warning("%d drifted in reports/%s, the worst being %s", worst.count(), name, named)
     return stored

@@ -1,9 +1,10 @@
 """The chained runs, each from a folder of raw exports into a scratch lake, with a pause after silver."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.functions.times import now
 from basketlake.operators.frames import literal_rows, record, summary_rows
 from basketlake.operators.sampling import DEFAULT_SEED
 from basketlake.plans.rebuild import Inputs, rebuild, table_sizes
@@ -13,24 +14,27 @@ from basketlake.sources.bronze import RawExports
 from basketlake.sources.lake import REPORTS, SILVER, Lake
 from basketlake.sources.releases import Releases
 
+# The run day decides which snapshot is the newest, so it is fixed.
+RUN_TIME = datetime(2026, 1, 21, 4, 30, tzinfo=UTC)
+
 _FIGURES = "stage string, subject string, figure string, value double"
 
 
 def lake_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of every bronze, silver and gold table of a lake built from the deliveries and the clicks."""
-    lake, raw, run_time = Lake.scratch(spark), RawExports(spark, sf_dir), now()
+    lake, raw = Lake.scratch(spark), RawExports(spark, sf_dir)
     inputs = Inputs(raw.csv_lines, raw.click_files())
-    rebuild(lake, inputs, run_time, stop_after=SILVER)
-    rebuild(lake, inputs, run_time)
+    rebuild(lake, inputs, RUN_TIME, stop_after=SILVER)
+    rebuild(lake, inputs, RUN_TIME)
     return table_sizes(lake)
 
 
 def end_to_end_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(stage, subject, figure, value)``: table sizes, gate verdicts, model scores and what was released."""
-    lake, raw, run_time = Lake.scratch(spark), RawExports(spark, sf_dir), now()
+    lake, raw = Lake.scratch(spark), RawExports(spark, sf_dir)
     inputs = Inputs(raw.csv_lines, raw.click_files(), raw.responses)
-    retrain(lake, inputs, run_time, DEFAULT_SEED, stop_after=SILVER)
-    retrain(lake, inputs, run_time, DEFAULT_SEED)
+    retrain(lake, inputs, RUN_TIME, DEFAULT_SEED, stop_after=SILVER)
+    retrain(lake, inputs, RUN_TIME, DEFAULT_SEED)
 
     served = Releases(lake, SERVED).current()
     scores = [

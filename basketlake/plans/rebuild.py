@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.functions.times import run_id
+from basketlake.functions.times import run_date, run_id
 from basketlake.gold import jobs as gold
 from basketlake.gold.reorder_rows import ReorderRows
 from basketlake.ingest.catalog_pages import land_extracts
@@ -23,7 +23,7 @@ from basketlake.sources.bronze import BronzeZone
 from basketlake.sources.keyed import ParquetStore
 from basketlake.sources.lake import BRONZE, GOLD, SILVER, SOURCE, Lake
 from basketlake.streaming.records import read_records, start_landing
-from basketlake.tables import ALL_TABLES, CLICKSTREAM, ORDER_TABLES, SILVER_TABLES
+from basketlake.tables import ALL_TABLES, CLICKSTREAM, ORDER_TABLES, RUN_DATE, SILVER_TABLES
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ def lake_stages(lake: Lake, inputs: Inputs, run_time: datetime) -> Stages:
     def snapshot() -> None:
         extract_tables(lake, store, run_time, ALL_TABLES)
         if inputs.catalog_responses is not None:
-            land_extracts(lake, inputs.catalog_responses())
+            day = F.lit(run_date(run_time))
+            land_extracts(lake, inputs.catalog_responses(), lambda table: store.read(table).withColumn(RUN_DATE, day))
 
     def land_clicks() -> None:
         start_landing(lake, read_records(lake.spark, inputs.click_source)).awaitTermination()

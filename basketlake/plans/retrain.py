@@ -7,23 +7,30 @@ from functools import partial
 from basketlake.functions.times import run_id
 from basketlake.gold import jobs as gold
 from basketlake.gold.reorder_rows import ReorderRows
-from basketlake.monitoring.jobs import write_histograms
+from basketlake.monitoring.jobs import HISTOGRAMS, write_histograms
 from basketlake.plans.rebuild import Inputs, lake_stages
 from basketlake.plans.runs import Run, Stages
 from basketlake.quality.gates import failed_checks, run_gates
 from basketlake.recommend import jobs as recommend
 from basketlake.reorder import jobs as reorder
 from basketlake.reorder.splits import ML_SPLITS, Splits, write_splits
-from basketlake.session import run_together
+from basketlake.session import map_together, run_together
 from basketlake.silver.zone import Silver
 from basketlake.sources.bronze import BronzeZone
-from basketlake.sources.lake import EXPORTS, GOLD, Lake
+from basketlake.sources.lake import EXPORTS, GOLD, MODELS, Lake
 from basketlake.sources.releases import Releases
 
 log = logging.getLogger(__name__)
 
 SERVED = "served"
 
+# A run keeps these in a lake of its own. The served copies are those of the release that is live.
+_RELEASED_TABLES = [
+    *((MODELS, name) for name in (HISTOGRAMS, recommend.USER_FACTORS, recommend.PRODUCT_FACTORS)),
+    *((GOLD, name) for name in (recommend.NEIGHBOURS, recommend.ALS_LISTS, recommend.CONTENT_LISTS)),
+    (GOLD, recommend.HYBRID_LISTS),
+]
+
 
 class GateFailure(RuntimeError):
     """The data is not fit to train on."""
@@ -42,35 +49,44 @@ def retrain(
 
 
 def roll_back(lake: Lake) -> dict:
-    """Serve the previous run's recommendations and reorder model again, and return that release."""
+    """Serve the previous run's model, lists, neighbours, factors and drift baseline again, and return that release."""
     release = Releases(lake, SERVED).roll_back()
     reorder.champions(lake).publish(release["reorder_model"])
+    _serve_tables(lake, release)
     return release
 
 
+def _serve_tables(lake: Lake, release: dict) -> None:
+    own = Lake(lake.spark, release["tables"])
+    map_together(lambda table: lake.replace(*table, own.read(*table)), _RELEASED_TABLES)
+
+
 def _stages(lake: Lake, inputs: Inputs, run_time: datetime, seed: int, n_trials: int) -> Stages:
     silver, export = Silver.of_lake(lake), f"recommendations_by_run/run={run_id(run_time)}"
+    own = Lake(lake.spark, lake.path(MODELS, "tables_by_run", run_id(run_time)))
 
     def feature_tables() -> None:
         rows = ReorderRows(silver)
         fitting, testing = run_together(
             partial(gold.write_training_features, lake, rows), partial(gold.write_reorder_features, lake, rows)
         )
-        run_together(partial(write_splits, lake, fitting, testing, seed), partial(write_histograms, lake, fitting))
+        run_together(partial(write_splits, lake, fitting, testing, seed), partial(write_histograms, own, fitting))
 
     def reorder_models() -> None:
         trainer = reorder.Trainer(lake, Splits.of(lake.read(GOLD, ML_SPLITS)), seed, run_time)
         reorder.hold_contest(lake, trainer.challengers(n_trials), trainer.splits.test)
 
     def recommenders() -> None:
-        neighbours = recommend.write_neighbours(lake, lake.read(GOLD, gold.PRODUCT_VECTORS))
-        lists = recommend.write_lists(lake, lake.read(GOLD, gold.INTERACTION_MATRIX), neighbours, silver.orders, seed)
+        neighbours = recommend.write_neighbours(own, lake.read(GOLD, gold.PRODUCT_VECTORS))
+        lists = recommend.write_lists(own, lake.read(GOLD, gold.INTERACTION_MATRIX), neighbours, silver.orders, seed)
         recommend.export_lists(lake, lists.hybrid, export)
 
     def release() -> None:
         reorder.crown_winners(lake)
         champion = reorder.champions(lake).current()
-        Releases(lake, SERVED).publish({"reorder_model": champion, "recommendations": lake.path(EXPORTS, export)})
+        served = {"reorder_model": champion, "recommendations": lake.path(EXPORTS, export), "tables": own.root}
+        _serve_tables(lake, served)
+        Releases(lake, SERVED).publish(served)
 
     stages = dict(lake_stages(lake, inputs, run_time))
     gold_steps = stages.pop(GOLD)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.plans import queries, retrain
-from basketlake.plans.rebuild import Inputs
+from basketlake.plans.rebuild import Inputs, rebuild
 from basketlake.plans.runs import Run
+from basketlake.recommend.jobs import USER_FACTORS
 from basketlake.reorder.jobs import champions
 from basketlake.sources.bronze import BronzeZone, RawExports
-from basketlake.sources.lake import BRONZE, GOLD
+from basketlake.sources.lake import BRONZE, GOLD, MODELS
 from basketlake.sources.releases import Releases
 from basketlake.statements import statement
 from basketlake.tables import AISLES, ALL_TABLES, CATALOG_TABLES, ORDER_TABLES
@@ -71,17 +72,28 @@ def test_a_second_retrain_can_be_rolled_back(spark, lake, small):
     raw = RawExports(spark, small)
     inputs, served = Inputs(raw.csv_lines, raw.click_files(), raw.responses), Releases(lake, retrain.SERVED)
     retrain.retrain(lake, inputs, RUN_TIME, seed=1)
-    first = served.current()
+    first, factors = served.current(), rows(lake.read(MODELS, USER_FACTORS))
 
     next_day = RUN_TIME + timedelta(days=1)
     retrain.retrain(lake, inputs, next_day, seed=2, stop_after="train")
     assert (served.current(), champions(lake).current()) == (first, first["reorder_model"])
+    assert rows(lake.read(MODELS, USER_FACTORS)) == factors
     retrain.retrain(lake, inputs, next_day, seed=2)
+    assert rows(lake.read(MODELS, USER_FACTORS)) != factors
     assert served.current()["recommendations"] != first["recommendations"]
 
     assert retrain.roll_back(lake) == first
     assert champions(lake).current() == first["reorder_model"]
     assert spark.read.json(first["recommendations"]).count() > 0
+    assert rows(lake.read(MODELS, USER_FACTORS)) == factors
+
+
+def test_files_and_service_answers_of_one_day_share_the_snapshot(lake, raw_of):
+    answer = (1, 1, DAY_1, "aisles", 1, 200, '[{"aisle_id": 3, "aisle": "rice"}]')
+    delivered = exports.csv_file(1, "aisles.csv", "aisle_id,aisle", "1,tea", "2,milk")
+    raw = raw_of(csv_lines=delivered, catalog_responses=[answer])
+    rebuild(lake, Inputs(raw.csv_lines, raw.click_files(), raw.responses), RUN_TIME.replace(day=12, hour=1), BRONZE)
+    assert rows(BronzeZone(lake).read(AISLES), "aisle_id", "run_date") == [(1, DAY_1), (2, DAY_1), (3, DAY_1)]
 
 
 def test_a_changed_schema_stops_a_retrain_before_gold(spark, lake, awkward):
