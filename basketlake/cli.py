@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 from basketlake.commands import COMMANDS, TABLE_GROUPS
 from basketlake.functions.times import now
 from basketlake.operators.sampling import DEFAULT_SEED
-from basketlake.recommend.hybrid import ALS_WEIGHT
+from basketlake.recommend.hybrid import ALS_WEIGHT, LIST_LENGTH
+from basketlake.recommend.jobs import HYBRID_LISTS
 from basketlake.reorder.boosting import NUM_TREES
 from basketlake.reorder.jobs import PRESETS
 from basketlake.serving.answers import DEFAULT_PAGE_SIZE
 from basketlake.session import build_session
 from basketlake.sources.files import Files
 from basketlake.sources.lake import Lake
+from basketlake.streaming.visit_feed import LATENESS
 
 _OPTIONS = {
     "lake": {"required": True, "help": "root of the lake, as a path or a URI"},
@@ -37,12 +39,21 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "insert nothing if any line is refused"},
     "progress": {"help": "folder for the stream's progress (default: inside the lake)"},
     "every": {"help": "keep running with a batch at this interval, such as '1 minute' (default: catch up and stop)"},
+    "lateness_minutes": {
+        "type": float,
+        "default": LATENESS.total_seconds() / 60,
+        "help": "how long after it happened an event may arrive without causing a correction",
+    },
+    "live": {"action": "store_true", "help": "read the orders and events that are kept current incrementally"},
+    "users": {"required": True, "help": "Parquet table with a user_id column"},
+    "lists": {"default": HYBRID_LISTS, "help": "gold table of ranked lists (default: %(default)s)"},
+    "k": {"type": int, "default": LIST_LENGTH, "help": "products per user"},
     "prefix": {"default": "", "help": "put in front of the database names"},
     "seed": {"type": int, "default": DEFAULT_SEED},
     "model": {"choices": list(PRESETS), "default": "primary"},
-    "trees": {"type": int, "default": NUM_TREES, "help": "boosted trees per reorder model"},
+    "trees": {"type": int, "default": NUM_TREES, "help": "most trees per reorder model"},
     "trials": {"type": int, "help": "tuning trials (default: %(default)s)"},
-    "approximate": {"action": "store_true", "help": "stop after the linear-time part of the search"},
+    "approximate": {"action": "store_true", "help": "stop as soon as sampled products have nearly their best lists"},
     "als_weight": {"type": float, "default": ALS_WEIGHT, "help": "weight of the collaborative score in the blend"},
     "page": {"type": int, "default": 1},
     "page_size": {"type": int, "default": DEFAULT_PAGE_SIZE},

@@ -1,7 +1,7 @@
 """The jobs wired to a lake: where each one finds its inputs. A command that returns true exits with status 1."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from importlib import import_module
 
@@ -11,7 +11,7 @@ from basketlake.analytics.profiles import column_profile
 from basketlake.gold import jobs as gold
 from basketlake.gold.history import TEST
 from basketlake.gold.reorder_rows import ReorderRows
-from basketlake.ingest import catalog_pages, loaders, samples, snapshots
+from basketlake.ingest import catalog_pages, enrichment, loaders, samples, snapshots
 from basketlake.monitoring import jobs as monitoring
 from basketlake.operators.frames import stack
 from basketlake.plans import rebuild as rebuilding
@@ -19,7 +19,7 @@ from basketlake.plans import retrain as retraining
 from basketlake.quality.audits import audit_paths
 from basketlake.quality.deliveries import column_statuses
 from basketlake.quality.gates import failed_checks, run_gates
-from basketlake.recommend import baskets
+from basketlake.recommend import baskets, repeats
 from basketlake.recommend import jobs as recommending
 from basketlake.reorder import jobs as reorder
 from basketlake.reorder.splits import ML_SPLITS, Splits, write_splits
@@ -38,7 +38,7 @@ from basketlake.sources.lake import BRONZE, EXPORTS, GOLD, REPORTS, SILVER, SOUR
 from basketlake.sources.metastore import register_lake
 from basketlake.streaming import consumers, records
 from basketlake.streaming.events import EventStream
-from basketlake.streaming.watermarked import start_closed_visits
+from basketlake.streaming.visit_feed import VisitFeed
 from basketlake.tables import ALL_TABLES, CATALOG_TABLES, ORDER_TABLES, ORDERS, SILVER_TABLES
 
 COMMANDS: dict[str, Callable[..., bool | None]] = {}
@@ -57,10 +57,14 @@ def _store(lake: Lake, store: str | None, database: str | None) -> KeyedStore:
     return ParquetStore(lake.spark, store or lake.path(SOURCE))
 
 
-def _responses(lake: Lake, service: str | None, responses: str | None, run_time: datetime) -> DataFrame:
+def _responses(
+    lake: Lake, service: str | None, responses: str | None, run_time: datetime, page_size: int = answers.LARGEST_PAGE
+) -> DataFrame:
     if bool(service) == bool(responses):
         raise ValueError("give either --service or --responses")
-    return CatalogService(service).extract(lake.spark, run_time) if service else lake.spark.read.parquet(responses)
+    if service:
+        return CatalogService(service, page_size).extract(lake.spark, run_time)
+    return lake.spark.read.parquet(responses)
 
 
 def _trainer(lake: Lake, seed: int, trees: int, run_time: datetime) -> reorder.Trainer:
@@ -112,9 +116,11 @@ def extract(lake: Lake, tables: str, store: str, database: str, run_time: dateti
 
 
 @command
-def extract_catalog(lake: Lake, service: str, responses: str, run_time: datetime) -> None:
-    """Land the catalog in bronze, from the live service or from its recorded answers."""
-    catalog_pages.land_extracts(lake, _responses(lake, service, responses, run_time))
+def extract_catalog(
+    lake: Lake, service: str, responses: str, run_time: datetime, page_size: int = answers.LARGEST_PAGE
+) -> bool:
+    """Land the catalog in bronze, from the live service or its recorded answers; fail if an extract is incomplete."""
+    return bool(catalog_pages.land_extracts(lake, _responses(lake, service, responses, run_time, page_size)))
 
 
 @command
@@ -148,9 +154,10 @@ def stream_upsell(lake: Lake, clicks: str, every: str) -> None:
 
 
 @command
-def close_visits(lake: Lake, clicks: str, every: str) -> None:
-    """Append each visit once it is over, giving up on events that come too late."""
-    start_closed_visits(lake, records.read_records(lake.spark, clicks), every).awaitTermination()
+def close_visits(lake: Lake, clicks: str, progress: str, lateness_minutes: float, every: str) -> None:
+    """Append each visit once it is over, and store corrections for late events."""
+    feed = VisitFeed(lake, timedelta(minutes=lateness_minutes), progress)
+    feed.start(records.read_records(lake.spark, clicks), every).awaitTermination()
 
 
 # Silver
@@ -218,17 +225,17 @@ def register(lake: Lake, prefix: str) -> None:
 
 
 @command
-def gold_features(lake: Lake) -> None:
+def gold_features(lake: Lake, live: bool) -> None:
     """Rebuild the reorder feature rows for fitting and for testing."""
-    rows = ReorderRows(Silver.of_lake(lake))
+    rows = ReorderRows(Silver.of_lake(lake, live))
     gold.write_training_features(lake, rows)
     gold.write_reorder_features(lake, rows)
 
 
 @command
-def gold_matrix(lake: Lake) -> None:
+def gold_matrix(lake: Lake, live: bool) -> None:
     """Rebuild the matrix of purchase counts."""
-    gold.write_interaction_matrix(lake, Silver.of_lake(lake))
+    gold.write_interaction_matrix(lake, Silver.of_lake(lake, live))
 
 
 @command
@@ -237,6 +244,12 @@ def gold_vectors(lake: Lake) -> None:
     gold.write_product_vectors(lake, Silver.of_lake(lake))
 
 
+@command
+def enrich_catalog(lake: Lake, store: str, database: str) -> None:
+    """Fill the gaps of the clean catalog from the loaded CSV catalog."""
+    enrichment.write_enriched_catalog(lake, Silver.of_lake(lake).products, _store(lake, store, database))
+
+
 # Reorder prediction
 
 
@@ -271,6 +284,12 @@ def ablate(lake: Lake, seed: int, trees: int, run_time: datetime) -> None:
     _show(_trainer(lake, seed, trees, run_time).ablate())
 
 
+@command
+def tune_thresholds(lake: Lake, seed: int, trees: int, run_time: datetime) -> None:
+    """Choose each scorer's threshold on the validation rows, and test it there."""
+    _show(_trainer(lake, seed, trees, run_time).test_at_tuned_thresholds())
+
+
 @command
 def explain(lake: Lake) -> None:
     """Rank the champion's features by their Shapley values."""
@@ -280,9 +299,10 @@ def explain(lake: Lake) -> None:
 @command
 def predict(lake: Lake) -> None:
     """Predict the unlabelled test orders with the champion."""
-    validation = Splits.of(lake.read(GOLD, ML_SPLITS)).validation
-    rows = ReorderRows(Silver.of_lake(lake)).for_scoring(TEST)
-    reorder.predict_baskets(lake, reorder.load_champion(lake).model, validation, rows)
+    champion, rows = reorder.load_champion(lake), ReorderRows(Silver.of_lake(lake))
+    validation = reorder.in_codes_of(champion, lake, Splits.of(lake.read(GOLD, ML_SPLITS)).validation)
+    unlabelled = reorder.in_codes_of(champion, lake, rows.for_scoring(TEST), rows.category_codes())
+    reorder.predict_baskets(lake, champion.model, validation, unlabelled)
 
 
 @command
@@ -323,6 +343,30 @@ def recommend(lake: Lake, als_weight: float, seed: int) -> None:
     recommending.export_lists(lake, lists.hybrid)
 
 
+@command
+def recommend_reorders(lake: Lake, seed: int, trees: int, run_time: datetime) -> None:
+    """Fit the primary model, and list, export and test every user's ten likeliest reorders."""
+    silver, saved = Silver.of_lake(lake), _trainer(lake, seed, trees, run_time).train("primary")
+    rows = ReorderRows(silver)
+    pairs = reorder.in_codes_of(saved, lake, rows.for_everyone(), rows.category_codes())
+    repeats.write_reorder_lists(lake, saved.model.score(pairs), silver, rows.purchase_counts())
+
+
+@command
+def answer_users(lake: Lake, users: str, lists: str, k: int) -> None:
+    """Export k products for each of a table of users, from stored lists and popular products."""
+    matrix = lake.read(GOLD, gold.INTERACTION_MATRIX)
+    recommending.answer_users(lake, lake.read(GOLD, lists), matrix, lake.spark.read.parquet(users), k)
+
+
+@command
+def compare_suggesters(lake: Lake) -> None:
+    """Replay the sessions to test three kinds of suggestion."""
+    names = (recommending.NEIGHBOURS, recommending.COMPANIONS, gold.INTERACTION_MATRIX)
+    tables = [lake.read(GOLD, name) for name in names]
+    _show(recommending.compare_suggesters(lake, Silver.of_lake(lake).events, *tables))
+
+
 @command
 def compare_recommenders(lake: Lake, seed: int) -> None:
     """Test the four recommenders on every user's last order."""
@@ -333,7 +377,7 @@ def compare_recommenders(lake: Lake, seed: int) -> None:
 def mine_baskets(lake: Lake) -> None:
     """Find each product's companions and all frequent sets of products."""
     lines = Silver.of_lake(lake).prior_lines
-    lake.replace(GOLD, "bought_together", baskets.bought_together(lines))
+    lake.replace(GOLD, recommending.COMPANIONS, baskets.bought_together(lines))
     lake.replace(GOLD, "frequent_product_sets", baskets.frequent_sets(lines))
 
 

@@ -27,18 +27,21 @@ RUNBOOK = [
         "query --name analytics.orders_per_user --exports {exports}",
     ],
     ["silver-orders", "silver-lines", "silver-products", "silver-clicks", "upsert-orders"],
-    ["gold-features", "gold-matrix", "gold-vectors", "mine-baskets", "audit", "export-pages", "sample-orders"],
-    ["split", "neighbours", "baseline", "als", "list-products --department-id 0"],
+    ["gold-features", "gold-matrix --live", "gold-vectors", "mine-baskets", "audit", "export-pages", "sample-orders"],
+    ["split", "neighbours", "baseline", "als", "list-products --department-id 0", "enrich-catalog"],
     [
         "train --model baseline --trees 1",
         "ablate --trees 1",
         "compare-models --trees 1 --trials 2",
         "recommend --als-weight 0.5",
         "compare-recommenders",
+        "compare-suggesters",
+        "recommend-reorders --trees 1",
+        "tune-thresholds --trees 1",
         "stream-upsell --clicks {clicks}",
         "answer --requests {exports}/api_requests.parquet",
     ],
-    ["explain", "predict", "tune --trees 1 --trials 2"],
+    ["explain", "predict", "tune --trees 1 --trials 2", "answer-users --users {exports}/basket_orders.parquet --k 12"],
     ["register --prefix runbook_"],
 ]
 
@@ -83,9 +86,10 @@ def test_checks_tell_their_verdict_by_exit_status(run, built, lake, small):
     assert run(built, "drift") == any(row["drifted"] for row in select(small, statement("feature_drift")))
 
 
-def test_extracts_name_their_snapshots_by_the_utc_day(run, built, lake):
+def test_extracts_name_their_snapshots_by_the_utc_day(run, built, lake, small):
     assert run(lake, f"extract --store {built.path('source')} --run-time 2026-01-20T23:30:00-05:00") == 0
-    assert run(lake, "extract-catalog --responses {exports}/catalog_responses.parquet") == 0
+    incomplete = any(row["status"] != "complete" for row in select(small, statement("extract_completeness")))
+    assert run(lake, "extract-catalog --responses {exports}/catalog_responses.parquet") == incomplete
     assert Path(lake.path("bronze/orders/run_date=2026-01-21")).is_dir()
     assert list(Path(lake.path("bronze/products")).glob("run_date=*"))
 
