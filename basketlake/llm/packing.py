@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import cut_bytes, lists, ranges
@@ -81,6 +81,18 @@ def pack_sequences(
     return runs.repartitionById(fan_out_tasks(spark), "run").groupBy("run").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its own ``ids`` and their CRC-32."""
+
+    def with_ids(piece: Column) -> Column:
+        first, size = (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int")
+        return piece.withField("ids", F.substring("ids", first, size))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def cheapest_cuts(places: list[int], penalties: list[int], window: int) -> list[int]:
     """The cuts among the ascending ``places``, first and last included, with the least padding plus penalties.
 

@@ -13,7 +13,7 @@ from basketlake.llm.corpus import read_table, spread
 from basketlake.llm.decontamination import contamination
 from basketlake.llm.line_dedup import dedup_lines
 from basketlake.llm.neighbours import nearest_neighbours
-from basketlake.llm.packing import pack_sequences
+from basketlake.llm.packing import pack_sequences, sequence_pieces
 from basketlake.llm.quality import QualityModel, fit_quality
 from basketlake.llm.sharding import assign_shards
 from basketlake.llm.simhash import near_duplicates
@@ -113,7 +113,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
-    return piece_manifest(training_sequences(read_table(spark, sf_dir, "documents")))
+    return sequence_pieces(training_sequences(read_table(spark, sf_dir, "documents"))).drop("ids")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,17 +146,6 @@ def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -
     return pack_sequences(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of its ids in place of the ids."""
-
-    def with_checksum(piece: Column) -> Column:
-        ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from basketlake.llm.corpus import read_table, spread, stored, unused_name
 from basketlake.llm.decontamination import drop_contaminated
 from basketlake.llm.line_dedup import BLANKS, dedup_lines
-from basketlake.llm.queries import QUALITY_THRESHOLD, piece_manifest, quality_model, training_sequences
+from basketlake.llm.packing import sequence_pieces
+from basketlake.llm.queries import QUALITY_THRESHOLD, quality_model, training_sequences
 from basketlake.llm.simhash import drop_near_duplicates
 
 
@@ -45,8 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return piece_manifest(training_sequences(docs))
+    """Pack the documents into sequences of 2,048 tokens. Each piece comes with its place and its token ids."""
+    return sequence_pieces(training_sequences(docs))
 
 
 STAGES = [

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from basketlake.llm.decontamination import cut_contaminated, drop_contaminated
 from basketlake.llm.licenses import scan_licenses
 from basketlake.llm.line_dedup import dedup_lines
-from basketlake.llm.queries import piece_manifest, training_sequences
+from basketlake.llm.packing import sequence_pieces
+from basketlake.llm.queries import training_sequences
 from basketlake.llm.sharding import assign_shards
 from basketlake.llm.simhash import drop_near_duplicates
 from basketlake.llm.substring_dedup import remove_repeats
@@ -29,7 +30,7 @@ ROW_KEEPING = {
 OPERATORS = ROW_KEEPING | {
     "licences": scan_licenses,
     "shards": lambda frame: assign_shards(frame, 8),
-    "pieces": lambda frame: piece_manifest(training_sequences(frame)),
+    "pieces": lambda frame: sequence_pieces(training_sequences(frame)),
 }
 
 

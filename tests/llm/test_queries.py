@@ -128,4 +128,5 @@ def test_every_pipeline_stage_takes_effect_on_odd_and_empty_input(spark, small):
     roots = plain_components([plain_fingerprint(text) for text in unrepeated.text], 4)
     assert set(distinct.doc_id) == set(unrepeated.doc_id.iloc[roots])
     assert set() < set(distinct.doc_id) - set(clean.doc_id) <= set(leaks.doc_id)
+    assert (pieces.ids.map(len) == 4 * pieces.length).all()
     assert set(pieces.doc_id) == set(clean.doc_id) and set(whole.doc_id) == set(clean.doc_id) - {-1}
