@@ -23,7 +23,7 @@ from basketlake.llm.corpus import identified, let, spread, stored, with_note
 from basketlake.llm.edit_variants import variant_count, variant_keys, within_edits
 from basketlake.operators.joins import broadcast_if_small, lookup
 
-BUCKET_KEYS = 1 << 20
+BUCKET_KEYS = 1 << 18
 BLANKS = " \t\r\f\v"
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "check"]
