@@ -24,8 +24,9 @@ MIN_COSINE = 0.75
 # A single word is no notice, however rare it is among the templates: "mit" is also German.
 FEWEST_SHARED_TERMS = 2
 
-# English function words, which say nothing about a licence.
-STOP_WORDS = "a an and are as at be by for from if in is it its of on or that the this to was with".split()
+# English function words and names for the thing that is licensed. Neither says anything about the licence.
+STOP_WORDS = """a an and are as at be by for from if in is it its of on or that the this to was with
+content document library project repository work""".split()
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-._][^/]*)?$"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"

@@ -35,6 +35,7 @@ def test_files_take_their_own_notice_or_that_of_the_nearest_licence_file(spark):
         ("dual/LICENSE-MIT", "Released under the MIT License.", ("MIT", False, 11)),
         ("dual/LICENSE-GPL", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nPreamble", ("GPL-2.0", False, 12)),
         ("dual/z.rs", "fn main() {}", ("GPL-2.0", True, 12)),
+        ("poem", "This work is licensed under the GNU General Public License, version 3.", ("GPL-3.0", False, 14)),
     ]
     files = spark.createDataFrame([(i, *case[:2]) for i, case in enumerate(cases)], ["doc_id", "path", "text"])
     assert by_id(scan_licenses(files), "license", "inherited", "stated_in") == [case[2] for case in cases]
