@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n ", "one", "Ünï çödé \U0001f600 ΣΟΦΟΣ", "a b\x0bc\x1cd\r\ne\x00f"]
+ODD_TEXTS = [None, "", " \t\n ", "one", "Ünï çödé \U0001f600 ΣΟΦΟΣ", "a\u00a0b\x0bc\x1cd\r\ne\x00f"]
 _SYLLABLES = "ka te ri su no pel dan vé zö ash en lu bi gra".split()
 
 

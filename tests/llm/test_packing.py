@@ -14,7 +14,7 @@ from basketlake.llm.packing import cheapest_cuts, pack_sequences
 from basketlake.llm.token_encoder import TokenEncoder
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*"aZ7é語.,!?'s \n\t\r \u0085 　\x1c", "'ll", "  ", " the", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS = [*"aZ7é語.,!?'s \n\t\r\u00a0\u0085\u2003\u3000\x1c", "'ll", "  ", " the", "<|endoftext|>", "\U0001f600"]
 
 
 def _tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
