@@ -17,6 +17,7 @@ GIANT_SIZE = 4_096
 
 FEWEST_BASKETS = 20
 ONE_BASKET_IN = 2_000
+_TURNS_PER_ROW = 32
 
 
 def bought_together(
@@ -128,12 +129,17 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
 
 
 def _extend(growing: DataFrame) -> DataFrame:
-    """Move each product of ``rest`` in turn to the ``stem``, and spread a large basket's rows over the tasks."""
-    moved = growing.select("*", F.posexplode("rest").alias("place", "next"))
-    extendable = moved.where(F.col("place") + 1 < F.array_size("rest"))
-    return extendable.select(
-        F.array_append("stem", F.col("next")).alias("stem"), _after("rest", "place").alias("rest"), "copies"
-    ).hint("rebalance")
+    """Move each product of ``rest`` in turn to the ``stem``. A large basket is first dealt out, a few turns a row."""
+    firsts = F.sequence(F.lit(0), F.array_size("rest") - 2, F.lit(_TURNS_PER_ROW))
+    dealt = (
+        growing.where(F.array_size("rest") > 1)
+        .select("stem", "rest", "copies", F.explode(firsts).alias("first"))
+        .repartition(fan_out_tasks(growing.sparkSession))
+    )
+    last = F.least(F.col("first") + _TURNS_PER_ROW - 1, F.array_size("rest") - 2)
+    moved = dealt.withColumn("place", F.explode(F.sequence("first", last)))
+    stem = F.array_append("stem", F.get("rest", "place"))
+    return moved.select(stem.alias("stem"), _after("rest", "place").alias("rest"), "copies")
 
 
 def _after(items: str, place: str) -> Column:
