@@ -17,7 +17,8 @@ GIANT_SIZE = 4_096
 
 FEWEST_BASKETS = 20
 ONE_BASKET_IN = 2_000
-_TURNS_PER_ROW = 32
+_TURNS_PER_HAND = 32
+_MOST_HANDS = 64
 
 
 def bought_together(
@@ -101,6 +102,7 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
     Sets grow by one product per pass. Each basket carries every frequent set in it with the products that could
     still extend that set, and drops those that the last count ruled out. Only frequent products are gathered per
     basket, and there are at most ``one_in`` times the mean basket size of them, however large the table is.
+    Candidates are made twice, to be counted and to be pruned, so that only frequent sets are ever stored.
     """
     n_baskets = lines.select("order_id").distinct().count()
     enough = max(fewest, ceil(n_baskets / one_in))
@@ -108,10 +110,11 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
     rare_first = F.sort_array(F.collect_list(F.struct("count", "product_id")))["product_id"]
     baskets = lookup(lines, frequent, "product_id", "inner").groupBy("order_id").agg(rare_first.alias("rest"))
     baskets = baskets.groupBy("rest").agg(F.count("*").alias("copies"))
-    growing = materialize(_extend(baskets.withColumn("stem", F.array().cast("array<bigint>"))))
+    hands = materialize(_deal(baskets.withColumn("stem", F.array().cast("array<bigint>"))))
 
     found = []
     while True:
+        growing = _extend(hands)
         counts = growing.select("stem", F.explode("rest").alias("next"), "copies").groupBy("stem", "next")
         level = materialize(counts.agg(F.sum("copies").alias("n_baskets")).where(F.col("n_baskets") >= enough))
         found.append(level)
@@ -119,7 +122,7 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
         if viable.isEmpty():
             break
         surviving = lookup(growing, broadcast_if_small(viable), "stem", "inner")
-        growing = materialize(_extend(with_computed(surviving, rest=F.array_intersect("rest", "viable"))))
+        hands = materialize(_deal(with_computed(surviving, rest=F.array_intersect("rest", "viable"))))
     return union_all(found).select(
         F.sort_array(F.array_append("stem", F.col("next"))).alias("product_ids"),
         (F.array_size("stem") + 1).alias("set_size"),
@@ -128,16 +131,20 @@ def frequent_sets(lines: DataFrame, fewest: int = FEWEST_BASKETS, one_in: int =
     )
 
 
-def _extend(growing: DataFrame) -> DataFrame:
-    """Move each product of ``rest`` in turn to the ``stem``. A large basket is first dealt out, a few turns a row."""
-    firsts = F.sequence(F.lit(0), F.array_size("rest") - 2, F.lit(_TURNS_PER_ROW))
-    dealt = (
+def _deal(growing: DataFrame) -> DataFrame:
+    """Copy a long ``rest`` to a bounded number of hands in different tasks, which share its turns."""
+    n_hands = F.least(F.ceil((F.array_size("rest") - 1) / _TURNS_PER_HAND), F.lit(_MOST_HANDS)).cast("int")
+    return (
         growing.where(F.array_size("rest") > 1)
-        .select("stem", "rest", "copies", F.explode(firsts).alias("first"))
+        .select("stem", "rest", "copies", n_hands.alias("n_hands"))
+        .withColumn("hand", F.explode(F.sequence(F.lit(0), F.col("n_hands") - 1)))
         .repartition(fan_out_tasks(growing.sparkSession))
     )
-    last = F.least(F.col("first") + _TURNS_PER_ROW - 1, F.array_size("rest") - 2)
-    moved = dealt.withColumn("place", F.explode(F.sequence("first", last)))
+
+
+def _extend(hands: DataFrame) -> DataFrame:
+    """Move each product of ``rest`` in turn to the ``stem``, and keep those after it."""
+    moved = hands.withColumn("place", F.explode(F.sequence("hand", F.array_size("rest") - 2, "n_hands")))
     stem = F.array_append("stem", F.get("rest", "place"))
     return moved.select(stem.alias("stem"), _after("rest", "place").alias("rest"), "copies")
 

@@ -152,5 +152,22 @@ def test_frequent_sets_equal_those_of_fp_growth(spark, mixed_baskets, fewest, on
     assert max(size for _, size, _, _ in expected) == 6
 
 
+def test_the_pairs_of_a_large_basket_are_not_stored(spark, monkeypatch):
+    size, stored_ids = 1_000, []
+
+    def counting(frame):
+        frame = materialize(frame)
+        if "rest" in frame.columns:
+            stored_ids.append(frame.selectExpr("sum(size(rest))").first()[0])
+        return frame
+
+    monkeypatch.setattr(baskets, "materialize", counting)
+    triples = [list(range(first, first + 3)) for first in range(0, size - 2, 3)]
+    found = rows(baskets.frequent_sets(lines_of(spark, [list(range(size)), *triples]), fewest=2), "product_ids")
+    pairs = [[one, other] for triple in triples for one, other in permutations(triple, 2) if one < other]
+    assert [ids for (ids,) in found] == sorted(triples + pairs)
+    assert sum(stored_ids) < 70 * size
+
+
 def test_no_baskets_hold_no_frequent_sets(spark, empty):
     assert rows(queries.frequent_product_sets(spark, empty)) == []
