@@ -43,8 +43,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     out, and with few distinct keys it would then carry on in as few tasks.
     """
     stored = materialize(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that has been computed takes at most ``BROADCAST_BYTES``."""
     size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ROW})").first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return size <= BROADCAST_BYTES
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:

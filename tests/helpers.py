@@ -54,6 +54,19 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run ``frame`` and return how many rows its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_same(found: list[dict], expected: list[dict]) -> None:
     """Both hold the same columns and the same rows in any order, up to floating-point noise."""
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
