@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlake.operators.joins import broadcast_if_small
+from basketlake.llm.sparse_join import sparse_join
 from basketlake.session import configure, scratch_path
 
 _SMALL_BYTES_PER_CORE = 32 << 20
@@ -56,26 +56,16 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def with_note(documents: DataFrame, notes: DataFrame) -> tuple[DataFrame, str]:
-    """Join a table of ``doc_id`` and one more column to the documents. Also returns the name that column got.
-
-    The texts are shuffled only if the notes are too large to broadcast.
-    """
+    """Join a table of ``doc_id`` and one more column to the documents. Also returns the name that column got."""
     name = unused_name(documents, "note")
-    joined = documents.join(broadcast_if_small(notes.toDF("doc_id", name)), "doc_id", "left")
-    return joined.select(*(_quoted(column) for column in documents.columns), name), name
+    return sparse_join(documents, notes.toDF("doc_id", name), ["doc_id"], "left"), name
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``."""
-    name = unused_name(documents, "unwanted")
-    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias(name)))
-    return documents.join(ids, F.col("doc_id") == F.col(name), "left_anti")
+    return sparse_join(documents, unwanted.select("doc_id"), ["doc_id"], "left_anti")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

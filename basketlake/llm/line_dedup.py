@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from basketlake.llm.arrays import budgeted, lists, run_starts, top_bits
 from basketlake.llm.corpus import identified, let, spread, stored, with_note
 from basketlake.llm.edit_variants import variant_count, variant_keys, within_edits
+from basketlake.llm.sparse_join import sparse_join
 from basketlake.operators.joins import broadcast_if_small, lookup
 
 BUCKET_KEYS = 1 << 18
@@ -79,7 +80,7 @@ def _repeats(documents: DataFrame, max_edits: int, min_chars: int, bucket_keys:
     copies = lookup(digests, repeated, _DIGEST, "inner").where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
     if not max_edits:
         return copies
-    suspects = stored(lines.join(broadcast_if_small(_sharing_a_piece(firsts)), _PLACE), "suspect-lines")
+    suspects = stored(sparse_join(lines, _sharing_a_piece(firsts), _PLACE, "inner"), "suspect-lines")
     return copies.union(_near_repeats(suspects, max_edits, bucket_keys))
 
 

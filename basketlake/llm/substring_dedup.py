@@ -28,8 +28,9 @@ from basketlake.llm.arrays import flat_bytes
 from basketlake.llm.collection_bwt import suffix_table
 from basketlake.llm.corpus import identified, let, spread, stored, with_note
 from basketlake.llm.spans import gaps, merge_spans, span_list
+from basketlake.llm.sparse_join import sparse_join
 from basketlake.operators.frames import union_all
-from basketlake.operators.joins import broadcast_if_small, lookup
+from basketlake.operators.joins import lookup
 from basketlake.session import fan_out_tasks, shared_folder
 from basketlake.sources.files import Files
 
@@ -107,7 +108,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform(F.sort_array("segments"), cut)
 
-    return texts.join(broadcast_if_small(wanted), _TEXT).select("doc_id", F.inline(let(F.col("data"), filled)))
+    return sparse_join(texts, wanted, _TEXT, "inner").select("doc_id", F.inline(let(F.col("data"), filled)))
 
 
 def _search_buckets(segments: DataFrame, n_buckets: int, window: int, gram: int) -> DataFrame:
