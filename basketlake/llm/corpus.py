@@ -12,7 +12,9 @@ _SMALL_BYTES_PER_CORE = 32 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in ``folder``."""
+    """The Parquet table ``name`` in ``folder``, in a session that is set up for the operators."""
+    # A reused Python worker keeps its largest heaps. With one allocator, Arrow and NumPy reuse what the other freed.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 

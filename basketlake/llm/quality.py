@@ -17,7 +17,7 @@ from basketlake.llm.arrays import HASH_BASE, budgeted, offsets, owners, powers,
 from basketlake.llm.classifiers import Sample, Words, labelled_sample, marked_characters, probability
 
 _BASE = np.uint64(HASH_BASE)
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 768 << 10
 
 
 @dataclass(frozen=True)

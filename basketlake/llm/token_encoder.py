@@ -6,12 +6,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from basketlake.llm.arrays import cut_bytes, flat_bytes, lists, offsets
+from basketlake.llm.arrays import budgeted, cut_bytes, flat_bytes, lists, offsets
 
 MEMO_WORDS = 200_000
+BYTES_AT_ONCE = 1536 << 10
 _PIECES_AT_ONCE = 256
 
 
@@ -54,8 +56,21 @@ class TokenEncoder:
         self._breaks = np.array([text.endswith(("\n", "。")) for text in spellings])
         self._opens_word = np.array([text[:1].isspace() or not self._cuts_words for text in spellings])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts laid end to end, and the offsets of the texts among them."""
+    def encode(self, texts: pa.Array, bytes_at_once: int = BYTES_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-null texts laid end to end, and the offsets of the texts among them.
+
+        Whole texts are taken about ``bytes_at_once`` at a time, which bounds the memory and never changes the ids.
+        """
+        parts = list(budgeted(pc.binary_length(texts).to_numpy(), bytes_at_once)) or [slice(0)]
+        ids, lengths = zip(*(self._encode_together(texts[part]) for part in parts))
+        return np.concatenate(ids), offsets(np.concatenate(lengths))
+
+    def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
+        """Which tokens end a line, or are a full stop, question mark or exclamation mark before a blank."""
+        return self._breaks[ids] | self._stops[ids] & np.roll(self._opens_word[ids], -1)
+
+    def _encode_together(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts laid end to end, and how many each text has."""
         data, bounds = flat_bytes(texts)
         is_cut = _token_breaks(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
@@ -66,11 +81,8 @@ class TokenEncoder:
         ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[n_known:])])
         self._words, self._ids = coded.dictionary[: self._memo_words], ids[: self._memo_words]
         pieces = ids.take(coded.indices[n_known:])
-        return pieces.flatten().to_numpy(), offsets(pieces.value_lengths().to_numpy())[np.searchsorted(cuts, bounds)]
-
-    def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
-        """Which tokens end a line, or are a full stop, question mark or exclamation mark before a blank."""
-        return self._breaks[ids] | self._stops[ids] & np.roll(self._opens_word[ids], -1)
+        starts = offsets(pieces.value_lengths().to_numpy())[np.searchsorted(cuts, bounds)]
+        return pieces.flatten().to_numpy(), np.diff(starts)
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
         """The list of ids of each piece. Words go in by the hundred, and are told apart by their tokens' bytes."""

@@ -66,3 +66,13 @@ def test_sequences_hold_every_token_once_and_in_order(spark):
         assert all(piece.doc_tokens == len(expected[piece.doc_id]) for piece in sequence.pieces)
     endings = [tokens[-1] for sequence, tokens in zip(sequences, ids) if sequence.pieces[-1].doc_id < 300]
     assert np.isin(endings, [1, tokenizer.token_to_id(".")]).mean() > 0.9
+
+
+@pytest.mark.parametrize("texts", [[], [""], [*ODD_TEXTS[1:], prose(Random(3), 400), "", "one more."]])
+def test_the_size_of_the_encoders_steps_changes_no_id(texts):
+    definition = Path(_tokenizer_file()).read_text(encoding="utf-8")
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    encoder = TokenEncoder(definition, memo_words=20)
+    for bytes_at_once in (1, 40, 1 << 20):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()), bytes_at_once)
+        assert [ids[low:high].tolist() for low, high in pairwise(bounds)] == [text.ids for text in expected]
