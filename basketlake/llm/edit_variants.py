@@ -3,11 +3,11 @@
 A variant of a string has ``k`` marks. Each stands where a character was deleted, or between two characters, where
 the partner may have had one. Two strings are within ``k`` edits exactly if they have a variant in common. Keeping
 the places of the deletions (Bocek et al., 2007) makes all strings with one variant neighbours of each other, so
-each of them need only be paired with the earliest.
+each of them need only be paired with the earliest. The same holds for lists of words in place of strings.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -27,13 +27,17 @@ def variant_count(length, edits: int):
 def variant_keys(strings: pa.Array, edits: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The polynomial hashes of all variants with the rows of their strings, about ``at_once`` at a time.
 
-    No variant is spelt out: its hash is put together from prefix sums, one mark after the other.
+    No variant is spelt out: its hash is put together from prefix sums, one mark after the other. ``strings`` may
+    also hold lists of 64-bit word hashes, each of which then counts as one character.
     """
-    lengths = pc.utf8_length(strings).to_numpy()
+    if isinstance(strings, pa.ListArray | pa.LargeListArray):
+        lengths, symbols = pc.list_value_length(strings).to_numpy(), strings.flatten().to_numpy().view(np.uint64)
+    else:
+        lengths, symbols = pc.utf8_length(strings).to_numpy(), code_points(strings)
     first = offsets(lengths)
     power = powers(HASH_BASE, int(lengths.max(initial=0)) + edits + 1)
     prefix = np.zeros(first[-1] + 1, np.uint64)
-    np.cumsum((code_points(strings) + np.uint64(1)) * power[ranges(0, lengths)], out=prefix[1:])
+    np.cumsum((symbols + np.uint64(1)) * power[ranges(0, lengths)], out=prefix[1:])
 
     def extend(row, key, cursor, shift, marks_left):
         if not marks_left:
@@ -52,8 +56,8 @@ def variant_keys(strings: pa.Array, edits: int, at_once: int) -> Iterator[tuple[
     yield from extend(everyone, np.zeros(len(strings), np.uint64), first[:-1], np.zeros_like(everyone), edits)
 
 
-def within_edits(one: str, other: str, edits: int) -> bool:
-    """Whether at most ``edits`` insertions, deletions and substitutions turn one string into the other."""
+def within_edits(one: Sequence[str], other: Sequence[str], edits: int) -> bool:
+    """Whether at most ``edits`` insertions, deletions and substitutions turn one string or word list into the other."""
     if one == other:
         return True
     if not edits or abs(len(one) - len(other)) > edits:

@@ -1,4 +1,4 @@
-"""Removes lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removes lines that repeat an earlier line of the corpus, exactly or within a few edits of characters or words.
 
 1. Equal lines are merged by a 128-bit digest, so a line counts once however often it comes.
 2. A lossless screen sets aside the lines that cannot have a neighbour: ``k`` edits leave one of ``k + 1`` pieces
@@ -6,10 +6,14 @@
 3. The other lines emit their whole deletion neighbourhood as hashed keys. Equal keys are joined in buckets of a
    bounded size, and each line is paired with the earliest holder of each of its keys.
 4. The edit distance of every pair is verified on the texts.
+
+Steps 2 to 4 read a line both as characters and as words, and either reading can make it a repeat.
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,20 +29,49 @@ from basketlake.llm.sparse_join import sparse_join
 from basketlake.operators.joins import broadcast_if_small, lookup
 
 BUCKET_KEYS = 1 << 18
+# Shorter lines that differ in one word mostly do so by chance.
+MIN_WORDS = 5
 BLANKS = " \t\r\f\v"
+_WORD_BREAK = f"[{BLANKS}]+"
 _PLACE = ["doc_id", "line_no"]
 _DIGEST = ["digest", "check"]
 
 
+@dataclass(frozen=True)
+class _Bounds:
+    """How far two lines may differ, and how long both must be for that."""
+
+    max_edits: int
+    min_chars: int
+    max_word_edits: int
+    min_words: int
+
+    def __post_init__(self):
+        if min(self.max_edits, self.max_word_edits) < 0:
+            raise ValueError("max_edits and max_word_edits must not be negative")
+
+    def hold(self, one: str, other: str) -> bool:
+        """Whether two lines of at least ``min_chars`` characters are neighbours."""
+        if within_edits(one, other, self.max_edits):
+            return True
+        words = [re.split(_WORD_BREAK, line) for line in (one, other)]
+        return min(map(len, words)) >= self.min_words and within_edits(*words, self.max_word_edits)
+
+
 def dedup_lines(
-    documents: DataFrame, max_edits: int = 1, min_chars: int = 16, count_column: str = "n_removed_lines"
+    documents: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 16,
+    count_column: str = "n_removed_lines",
+    max_word_edits: int = 1,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """All documents without their ``repeated_lines``, and in ``count_column`` how many each one lost.
 
     A text that loses nothing, a null one included, stays as it was. One that loses every line becomes empty.
     """
     documents = identified(documents)
-    repeats = _repeats(documents, max_edits, min_chars, BUCKET_KEYS)
+    repeats = _repeats(documents, _Bounds(max_edits, min_chars, max_word_edits, min_words), BUCKET_KEYS)
     noted, gone = with_note(documents, repeats.groupBy("doc_id").agg(F.collect_list("line_no")))
 
     def remainder(lines: Column) -> Column:
@@ -50,27 +83,35 @@ def dedup_lines(
 
 
 def repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_chars: int = 16, bucket_keys: int = BUCKET_KEYS
+    documents: DataFrame,
+    max_edits: int = 1,
+    min_chars: int = 16,
+    bucket_keys: int = BUCKET_KEYS,
+    max_word_edits: int = 1,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """``doc_id`` and ``line_no``, from 0, of every line within ``max_edits`` character edits of an earlier line.
+    """``doc_id`` and ``line_no``, from 0, of every line that is close to an earlier line.
 
+    Close means within ``max_edits`` inserted, deleted or replaced characters, or within ``max_word_edits`` such words.
     Earlier means a smaller ``doc_id`` or higher up in the same text, and the earlier line may be a repeat itself.
     Blanks around a line are ignored, and blank lines never repeat. Lines of under ``min_chars`` characters only
-    match when equal, since one edit changes what they say. A line has about ``(2 * length) ** max_edits`` variants,
-    so bounds above 1 suit short lines. ``bucket_keys`` bounds a task's memory and never changes the result.
+    match when equal, and lines of under ``min_words`` words only by characters, since one edit changes what they say.
+    A line has about ``(2 * length) ** bound`` variants in either unit, so bounds above 1 suit short lines.
+    ``bucket_keys`` bounds a task's memory and never changes the result.
     """
-    return _repeats(identified(documents), max_edits, min_chars, bucket_keys)
+    return _repeats(identified(documents), _Bounds(max_edits, min_chars, max_word_edits, min_words), bucket_keys)
 
 
-def _repeats(documents: DataFrame, max_edits: int, min_chars: int, bucket_keys: int) -> DataFrame:
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+def _repeats(documents: DataFrame, bounds: _Bounds, bucket_keys: int) -> DataFrame:
     lines = _lines(spread(documents.select("doc_id", "text")))
-    digests = lines.withColumn("chars", F.length("line")).select(
+    by_chars = _pieces(F.col("line"), F.col("chars"), F.substring, bounds.max_edits)
+    by_words = _pieces(F.col("words"), F.size("words"), F.slice, bounds.max_word_edits)
+    pieces = F.concat(by_chars, F.when(_has_enough_words(bounds), by_words).otherwise(F.array()))
+    digests = _measured(lines).select(
         *_PLACE,
         F.xxhash64("line").alias("digest"),
         F.xxhash64("chars", "line").alias("check"),
-        F.when(F.col("chars") >= min_chars, _pieces(max_edits)).alias("pieces"),
+        F.when(F.col("chars") >= bounds.min_chars, pieces).alias("pieces"),
     )
     digests = stored(digests, "line-digests")
     merged = digests.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE, "pieces")).alias("first"), F.count("*").alias("n"))
@@ -78,10 +119,10 @@ def _repeats(documents: DataFrame, max_edits: int, min_chars: int, bucket_keys:
 
     repeated = firsts.where("n > 1").select(*_DIGEST, F.struct(*_PLACE).alias("first"))
     copies = lookup(digests, repeated, _DIGEST, "inner").where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-    if not max_edits:
+    if not bounds.max_edits and not bounds.max_word_edits:
         return copies
     suspects = stored(sparse_join(lines, _sharing_a_piece(firsts), _PLACE, "inner"), "suspect-lines")
-    return copies.union(_near_repeats(suspects, max_edits, bucket_keys))
+    return copies.union(_near_repeats(suspects, bounds, bucket_keys))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -91,24 +132,32 @@ def _lines(documents: DataFrame) -> DataFrame:
     return numbered.withColumn("line", F.btrim("line", F.lit(BLANKS))).where(F.col("line") != "")
 
 
-def _pieces(max_edits: int) -> Column:
-    """Hashes of which two lines within ``max_edits`` share at least one.
+def _measured(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"chars": F.length("line"), "words": F.split("line", _WORD_BREAK)})
+
+
+def _has_enough_words(bounds: _Bounds) -> Column:
+    return F.lit(bounds.max_word_edits > 0) & (F.size("words") >= bounds.min_words)
+
+
+def _pieces(line: Column, size: Column, cut: Callable[[Column, Column, Column], Column], max_edits: int) -> Column:
+    """Hashes of which two lines within ``max_edits`` share at least one. ``cut`` takes characters or words from one.
 
     Lengths are rounded down to a class, and a line also joins the class of its shortest possible neighbour. The
     first and last pieces cannot have moved. A piece between them is taken at every place it can have moved to.
     """
-    line, chars = F.col("line"), F.col("chars")
     step = 4 * max(max_edits, 1)
 
     def of_class(length: Column) -> Column:
         width = F.floor(length / (max_edits + 1)).cast("int")
-        pieces = [(0, F.left(line, width)), (max_edits, F.substring(line, chars - width + 1, width))]
+        starts = [(0, F.lit(0)), (max_edits, size - width)]
         for number in range(1, max_edits):
             shifts = range(-max_edits, max_edits + 1)
-            pieces += [(number, F.substring(line, number * width + shift + 1, width)) for shift in shifts]
-        return F.array(*(F.xxhash64(length, F.lit(number), piece) for number, piece in pieces))
+            starts += [(number, F.greatest(number * width + shift, F.lit(0))) for shift in shifts]
+        return F.array(*(F.xxhash64(length, F.lit(number), cut(line, start + 1, width)) for number, start in starts))
 
-    own, shorter = (length - F.pmod(length, F.lit(step)) for length in (chars, chars - max_edits))
+    least = F.greatest(size - max_edits, F.lit(0))
+    own, shorter = (length - F.pmod(length, F.lit(step)) for length in (size, least))
     return F.array_union(of_class(own), F.when(shorter != own, of_class(shorter)).otherwise(F.array()))
 
 
@@ -118,12 +167,17 @@ def _sharing_a_piece(firsts: DataFrame) -> DataFrame:
     return lookup(pieces, broadcast_if_small(shared), "piece", "left_semi").select(*_PLACE).distinct()
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int, bucket_keys: int) -> DataFrame:
+def _near_repeats(suspects: DataFrame, bounds: _Bounds, bucket_keys: int) -> DataFrame:
     """The places of the distinct lines that have an earlier neighbour."""
-    n_keys = suspects.agg(F.sum(variant_count(F.length("line").cast("double"), max_edits))).first()[0] or 1
-    emit = partial(_emit_variants, edits=max_edits, n_buckets=math.ceil(n_keys / bucket_keys), at_once=bucket_keys)
+    hashed = F.when(_has_enough_words(bounds), F.transform("words", lambda word: F.xxhash64(word)))
+    of_chars = variant_count(F.col("chars").cast("double"), bounds.max_edits)
+    of_words = variant_count(F.size("words").cast("double"), bounds.max_word_edits)
+    n_keys = _measured(suspects).agg(F.sum(of_chars + of_words)).first()[0] or 1
+    edits = {"line": bounds.max_edits, "words": bounds.max_word_edits}
+    emit = partial(_emit_variants, edits=edits, n_buckets=math.ceil(n_keys / bucket_keys), at_once=bucket_keys)
     pairs = (
-        spread(suspects)
+        _measured(spread(suspects))
+        .withColumn("words", hashed)
         .mapInArrow(emit, "bucket long, key array<long>, doc_id array<long>, line_no array<int>")
         .groupBy("bucket")
         .applyInArrow(_join_variants, "doc_id long, line_no int, earlier_id long, earlier_no int")
@@ -134,19 +188,20 @@ def _near_repeats(suspects: DataFrame, max_edits: int, bucket_keys: int) -> Data
 
     @F.arrow_udf("boolean")
     def are_close(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([within_edits(a.as_py(), b.as_py(), max_edits) for a, b in zip(ones, others)], pa.bool_())
+        return pa.array([bounds.hold(a.as_py(), b.as_py()) for a, b in zip(ones, others)], pa.bool_())
 
     return texts.where(are_close("line", "earlier_line")).select(*_PLACE).distinct()
 
 
 def _emit_variants(
-    batches: Iterator[pa.RecordBatch], edits: int, n_buckets: int, at_once: int
+    batches: Iterator[pa.RecordBatch], edits: dict[str, int], n_buckets: int, at_once: int
 ) -> Iterator[pa.RecordBatch]:
-    """All variant keys with their lines' places, packed into one row per bucket and step."""
-    for batch in batches:
+    """All variant keys of the columns in ``edits`` with their lines' places, in one row per bucket and step."""
+    readings = ((batch.filter(batch[unit].is_valid()), unit) for batch in batches for unit in edits)
+    for batch, unit in readings:
         for part in budgeted(pc.binary_length(batch["line"]).to_numpy(), at_once // 2):
             lines = batch[part]
-            for keys, rows in variant_keys(lines["line"], edits, at_once):
+            for keys, rows in variant_keys(lines[unit], edits[unit], at_once):
                 buckets = top_bits(keys, 48) % n_buckets
                 order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
                 starts = run_starts(buckets[order])

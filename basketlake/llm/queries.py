@@ -117,7 +117,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the lines that are within one edit of an earlier line, and how many those were."""
+    """Every document's text without the lines within one character or word of an earlier line, and their number."""
     return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 

@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines within one edit of an earlier line, and drop the documents that this leaves blank.
+    """Cut lines within one character or word of an earlier line, and drop the documents that this leaves blank.
 
     ``n_chars`` follows the texts that changed.
     """

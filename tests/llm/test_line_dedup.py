@@ -39,7 +39,9 @@ def test_repeated_lines_equal_brute_force(spark, max_edits):
 
     def close(one: str, other: str) -> bool:
         comparable = min(len(one), len(other)) >= 8 and abs(len(one) - len(other)) <= max_edits
-        return one == other or comparable and edit_distance(one, other) <= max_edits
+        words = one.split(), other.split()
+        reworded = min(map(len, words)) >= 5 and edit_distance(*words) <= 1
+        return one == other or reworded or comparable and edit_distance(one, other) <= max_edits
 
     expected = [
         (doc, number)
@@ -65,3 +67,30 @@ def test_only_the_repeats_are_cut_from_the_texts(spark):
         (None, 0),
         ("\n\n", 0),
     ]
+
+
+def test_a_line_with_one_changed_word_is_a_repeat(spark):
+    line = "Fresh bread is delivered to every store before seven each morning"
+    near = [line.replace("bread", "vegetables"), line.replace("Fresh ", ""), f"{line} nowadays"]
+    others = [line.replace("store before", "branch after"), "Shipping is included", "Shipping is extra"]
+    assert by_id(dedup_lines(documents(spark, [line, *near, *others])), "text") == [line, "", "", "", *others]
+
+
+@pytest.mark.parametrize(("max_word_edits", "min_words"), [(1, 7), (2, 1)])
+def test_lines_within_word_edits_equal_brute_force(spark, max_word_edits, min_words):
+    random = Random(max_word_edits)
+    seeds = [prose(random, random.randint(1, 18)).split() for _ in range(40)]
+
+    def reworded(words: list[str]) -> list[str]:
+        for _ in range(random.randint(0, 3)):
+            place = random.randint(0, len(words))
+            words = words[:place] + prose(random, random.randint(0, 1)).split() + words[place + random.randint(0, 1) :]
+        return words
+
+    def close(one: list[str], other: list[str]) -> bool:
+        return one == other or min(len(one), len(other)) >= min_words and edit_distance(one, other) <= max_word_edits
+
+    lines = [reworded(random.choice(seeds)) for _ in range(200)]
+    expected = [(i, 0) for i, line in enumerate(lines) if line and any(close(line, earlier) for earlier in lines[:i])]
+    found = repeated_lines(documents(spark, map(" ".join, lines)), 0, 1, 5000, max_word_edits, min_words)
+    assert rows(found) == expected
