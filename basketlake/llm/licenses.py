@@ -2,16 +2,20 @@
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors. A notice can stand at the head or the
 foot of a file, so every sentence and paragraph of the whole text is a passage, and so is a licence file as a whole.
+So that nothing around a notice sinks it and no break inside divides it, each template is also compared with every
+window of as many terms as it has, and with every shorter run of adjacent paragraphs.
 A file without a notice inherits from the licence file in its nearest ancestor directory.
 
 Terms are weighted by how rare they are among the templates. Weights from the corpus would fade exactly where a
 licence is common, and would make a file's result depend on its neighbours.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlake.llm.corpus import identified, let, spread, stored
@@ -35,6 +39,9 @@ _TERM = r"\d+\.\d+|[\p{L}\p{N}]+"
 # The largest value of (1 + ln n)^2 / n: what one use of a term can add to a squared norm, relative to a single use.
 _MOST_PER_USE = 4 / math.e
 _PASSAGE = ["doc_id", "passage"]
+# Cosines are rounded to nine places, so a bound on their squares needs this much room.
+_ROUNDING = 1e-8
+_TEMPLATE_LIST = "array<struct<license: string, length: int, fewest: int, weights: map<string, double>>>"
 
 
 def scan_licenses(
@@ -44,10 +51,13 @@ def scan_licenses(
 
     ``stated_in`` is the id of the file that holds the notice. All four are null if no licence applies. Of several
     notices in a file, or licence files in a directory, a licence beats a bare reservation of rights, and then the
-    highest cosine, the first name and the smallest id win. A file without a path only has its own notices.
+    highest cosine, a whole passage before a window, the first name and the smallest id win. A file without a path
+    only has its own notices.
     """
     files = identified(files.select("doc_id", "path", "text"))
-    own = stored(_best(notices(files, templates, min_cosine).withColumn("stated_in", F.col("doc_id")), "doc_id"), "own")
+    whole = notices(files, templates, min_cosine).withColumn("is_window", F.lit(False))
+    embedded = embedded_notices(files, templates, min_cosine).withColumn("is_window", F.lit(True))
+    own = stored(_best(whole.union(embedded).withColumn("stated_in", F.col("doc_id")), "doc_id"), "own")
     places = files.select("doc_id", "path", _directory("path").alias("directory"))
     declared = _best(places.where(F.col("path").rlike(_LICENSE_FILE)).join(own, "doc_id"), "directory")
 
@@ -82,6 +92,121 @@ def notices(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine
     return cosines.where(F.col("cosine") >= min_cosine).select("doc_id", "license", "cosine")
 
 
+def embedded_notices(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
+    """``doc_id``, ``license`` and the best ``cosine`` of each file and template that reach ``min_cosine``.
+
+    The best is taken over all windows of the template's length and all shorter runs of whole paragraphs. Each file is
+    scored in its own row, so no window is shuffled.
+    """
+    vectors, rarest = _template_vectors(files.sparkSession, templates)
+    postings = vectors.collect()
+    idf = {row.term: row.idf for row in postings}
+    needed = min_cosine**2 - _ROUNDING
+    listed = _constant(_template_list(postings, needed), _TEMPLATE_LIST)
+
+    def within_reach(known: Column) -> Column:
+        reached = F.filter(listed, lambda template: _shares_enough(known, template, needed))
+        return F.when(F.size(known) >= FEWEST_SHARED_TERMS, reached)
+
+    def weighted(term: Column, place: Column) -> Column:
+        weight = F.when(term.isin(list(idf)), _constant(idf, "map<string, double>")[term]).otherwise(rarest)
+        return F.struct(term.alias("term"), weight.alias("idf"), (place == 0).alias("opens"))
+
+    known = F.filter(F.regexp_extract_all(_lowered("text"), F.lit(_TERM), 0), lambda term: term.isin(list(idf)))
+    unless_empty = F.filter(F.array(let(F.array_distinct(known), within_reach)), lambda some: F.size(some) > 0)
+    suspects = spread(files).select("doc_id", "text", F.explode(unless_empty).alias("templates"))
+    paragraphs = F.split(_lowered("text"), _PARAGRAPH_BREAK)
+    terms = F.flatten(F.transform(paragraphs, lambda text: F.transform(_terms(text), weighted)))
+
+    def scored(terms: Column) -> Column:
+        return F.transform(
+            "templates",
+            lambda one: F.struct(one["license"].alias("license"), _best_cosine(terms, one, needed).alias("cosine")),
+        )
+
+    return suspects.select("doc_id", F.inline(let(terms, scored))).where(F.col("cosine") >= min_cosine)
+
+
+def _constant(value: list | dict, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _template_list(postings: list[Row], needed: float) -> list[dict]:
+    """Each template's weights, its length in terms, and the fewest of its terms that can make up ``needed``."""
+    listed = []
+    for _, group in groupby(sorted(postings, key=lambda row: (row.template, -row.weight)), lambda row: row.template):
+        rows = list(group)
+        fewest = 1 + sum(share < needed for share in accumulate(row.weight**2 for row in rows))
+        length, weights = sum(row["count"] for row in rows), {row.term: row.weight for row in rows}
+        listed.append({"license": rows[0].license, "length": length, "fewest": fewest, "weights": weights})
+    return listed
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.coalesce(number, F.lit(0.0)))
+
+
+def _shares_enough(terms: Column, template: Column, needed: float) -> Column:
+    """A squared cosine is at most the share of the template's squared norm that the shared terms make up."""
+
+    def enough(shared: Column) -> Column:
+        share = _total(F.transform(shared, lambda term: template["weights"][term] ** 2))
+        return (F.size(shared) >= F.greatest(template["fewest"], F.lit(FEWEST_SHARED_TERMS))) & (share >= needed)
+
+    return let(F.filter(F.map_keys(template["weights"]), lambda term: F.array_contains(terms, term)), enough)
+
+
+def _best_cosine(terms: Column, template: Column, needed: float) -> Column:
+    """The template's highest cosine with a window or a run of paragraphs. Those that share too little are skipped."""
+    size, length, fewest = F.size(terms), template["length"], template["fewest"]
+
+    def starts(hits: Column) -> Column:
+        """Where a stretch of the template's length can begin that holds ``fewest`` of the places in ``hits``."""
+
+        def holding(first: Column, number: Column) -> Column:
+            last = F.get(hits, number + fewest - 1)
+            earliest = F.greatest(last - length + 1, F.get(hits, number - 1) + 1, F.lit(0))
+            return F.when(last - first < length, F.sequence(earliest, first)).otherwise(F.array())
+
+        return F.flatten(F.transform(hits, holding))
+
+    def cosine(span: Column) -> Column:
+        exact = let(F.sort_array(span), lambda ordered: _cosine(ordered, template["weights"]))
+        return F.when(let(span["term"], lambda names: _shares_enough(names, template, needed)), exact)
+
+    def best_from(start: Column) -> Column:
+        def is_span(width: Column) -> Column:
+            closes = F.coalesce(F.get(terms, start + width)["opens"], F.lit(True))
+            return (width == length) | (terms[start]["opens"] & closes)
+
+        widths = F.filter(F.sequence(F.lit(1), F.least(length, size - start)), is_span)
+        return F.array_max(F.transform(widths, lambda width: let(F.slice(terms, start + 1, width), cosine)))
+
+    hits = F.transform(terms, lambda one, place: F.when(F.map_contains_key(template["weights"], one["term"]), place))
+    return F.array_max(F.transform(let(F.filter(hits, lambda place: place.isNotNull()), starts), best_from))
+
+
+def _cosine(ordered: Column, expected: Column) -> Column:
+    """The cosine of sorted terms, each with its ``idf``, and a unit vector."""
+
+    def is_first(place: Column) -> Column:
+        return ~F.get(ordered, place - 1)["term"].eqNullSafe(ordered[place]["term"])
+
+    def vector(firsts: Column) -> Column:
+        def entry(first: Column, number: Column) -> Column:
+            count = F.coalesce(F.get(firsts, number + 1), F.size(ordered)) - first
+            weight = (1 + F.log(count)) * ordered[first]["idf"]
+            return F.struct(weight.alias("weight"), expected[ordered[first]["term"]].alias("expected"))
+
+        return F.transform(firsts, entry)
+
+    def cosine(entries: Column) -> Column:
+        product = _total(F.transform(entries, lambda entry: entry["weight"] * entry["expected"]))
+        return F.round(product / F.sqrt(_total(F.transform(entries, lambda entry: entry["weight"] ** 2))), 9)
+
+    return let(let(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), is_first), vector), cosine)
+
+
 def _terms(lowered: Column) -> Column:
     return F.filter(F.regexp_extract_all(lowered, F.lit(_TERM), 0), lambda term: ~term.isin(STOP_WORDS))
 
@@ -136,8 +261,8 @@ def _unit_vectors(counts: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _best(findings: DataFrame, key: str) -> DataFrame:
-    order = [F.col("license") == RESERVED, F.desc("cosine"), "license", "stated_in"]
-    return top_k(findings, [key], order, 1).select(key, "license", "cosine", "stated_in")
+    order = [F.col("license") == RESERVED, F.desc("cosine"), "is_window", "license", "stated_in"]
+    return top_k(findings, [key], order, 1).select(key, "license", "cosine", "is_window", "stated_in")
 
 
 def _directory(path: str) -> Column:

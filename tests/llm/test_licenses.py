@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.llm.license_templates import RESERVED, TEMPLATES
-from basketlake.llm.licenses import STOP_WORDS, notices, scan_licenses
+from basketlake.llm.licenses import STOP_WORDS, embedded_notices, notices, scan_licenses
 from tests.helpers import final_plan, rows
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, prose
 
@@ -64,3 +64,45 @@ def test_cosines_equal_brute_force_and_need_no_python(spark):
     found = notices(documents(spark, texts).withColumn("path", F.lit("file")), templates, 0.6).distinct()
     assert rows(found) == [(doc_id, name, pytest.approx(cosine)) for doc_id, name, cosine in expected]
     assert not re.search("Python|Arrow|Pandas", final_plan(found))
+
+
+def test_a_notice_is_found_among_other_words_and_across_paragraphs(spark):
+    # The products and the copyright holder are made up.
+    bsd = {name: TEMPLATES[name][-1].replace(". ", ".\n\n") for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    aside = "You may combine it with a work licensed under version 3 of the GNU Affero General Public License too."
+    cases = [
+        ("This package is licensed under the MIT License.", "MIT"),
+        ("Foo is licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("This article is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("This source code is licensed under the MIT license found in the\nLICENSE file in the root directory.", "MIT"),
+        *((_commented(f"Copyright Acme\n\n{text}") + "\nimport os", name) for name, text in bsd.items()),
+        (f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{aside}", "GPL-3.0"),
+        ("The bar is licensed under the rules of the town, and its license hangs by the door.", None),
+    ]
+    found = scan_licenses(documents(spark, [text for text, _ in cases]).withColumn("path", F.lit("main.py")))
+    assert by_id(found, "license", "cosine") == [(name, name and pytest.approx(1)) for _, name in cases]
+
+
+def test_windows_and_runs_of_paragraphs_equal_brute_force_and_need_no_python(spark):
+    wordings = {"A": "red green green blue".split(), "B": "blue yellow black white cyan".split()}
+    random = Random(7)
+    words = "red green blue cyan yellow black white ash elm oak fir".split()
+    texts = [[random.choices(words, k=random.randint(1, 5)) for _ in range(random.randint(1, 5))] for _ in range(300)]
+
+    def vector(terms: list[str]) -> dict[str, float]:
+        idf = {term: 1 + math.log(3 / (1 + sum(term in wording for wording in wordings.values()))) for term in terms}
+        raw = {term: (1 + math.log(n)) * idf[term] for term, n in Counter(terms).items()}
+        return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
+
+    def best(paragraphs: list[list[str]], wording: list[str]) -> float:
+        terms, expected = sum(paragraphs, []), vector(wording)
+        spans = [terms[start : start + len(wording)] for start in range(len(terms) - len(wording) + 1)]
+        spans += [sum(paragraphs[start:end], []) for end in range(len(paragraphs) + 1) for start in range(end)]
+        vectors = [vector(span) for span in spans if len(span) <= len(wording) and len(expected.keys() & span) > 1]
+        return max((sum(one[term] * expected.get(term, 0) for term in one) for one in vectors), default=0)
+
+    cosines = [(i, name, best(text, wording)) for i, text in enumerate(texts) for name, wording in wordings.items()]
+    files = documents(spark, ["\n\n".join(map(" ".join, text)) for text in texts] + ODD_TEXTS)
+    found = embedded_notices(files, {name: [" ".join(wording)] for name, wording in wordings.items()}, 0.6)
+    assert rows(found) == [(i, name, pytest.approx(cosine)) for i, name, cosine in cosines if cosine >= 0.6]
+    assert not re.search("Python|Arrow|Pandas", final_plan(found))
