@@ -7,10 +7,11 @@ Punctuation inside a word is ignored, and letters that are spelt out with blanks
 
 Labels may be given for sentences or for whole documents. All sentences of a clean text are clean. In a toxic text
 the most suspect sentences are toxic, first by how unevenly their words fall between the classes and later also by the
-machine's own margins. A text scores by its worst words, so no length of clean text dilutes them.
+machine's own margins. A text scores by the mean of its worst few words, or by one certain insult if that is worse, so
+no length of clean text dilutes a certain insult.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _SENTENCE_BREAK = r"[.!?]+\s+|\n"
 _SHORTEST_SPELT_OUT = 3
 _SHORT_TEXT_WORDS = 40
 _MOST_TELLING = 3
+# A word is a proven insult if the smoothed odds that a text with it is toxic are this high: 95%.
+_PROVEN_ODDS = 19
 _CALIBRATION_STEPS = 50
 # The kernel is worked out once per distinct word, so larger steps cost less.
 _BYTES_AT_ONCE = 6 << 20
@@ -52,11 +55,17 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``slope`` and ``intercept`` turn a text's margin into log-odds. Without a machine only the intercept counts."""
+    """``slope`` and ``intercept`` turn a text's margin into log-odds. Without a machine only the intercept counts.
+
+    A word is a certain insult if it is among the ``proven``, or if its margin exceeds ``certain_above``, which no word
+    of a clean training text did.
+    """
 
     machine: WordMachine | None
     slope: float
     intercept: float
+    proven: tuple[str, ...] = ()
+    certain_above: float = 1.0
 
     def score(self, text: Column) -> Column:
         """The probability that each whole text is toxic. Texts without words, null ones too, score lowest."""
@@ -67,7 +76,16 @@ class ToxicityModel:
     def _log_odds(self, texts: pa.Array) -> np.ndarray:
         words = _plain_words(texts)
         margins = self.machine.margins(words.vocabulary)
-        return self.slope * _text_margins(margins, words.codes, words.text_of, len(texts)) + self.intercept
+        return self.slope * self._pooled(words, margins, len(texts)) + self.intercept
+
+    def _pooled(self, words: Words, margins: np.ndarray, n_texts: int) -> np.ndarray:
+        """Each text's margin, raised to that of its worst certain insult."""
+        is_proven = pc.is_in(words.vocabulary, pa.array(self.proven, words.vocabulary.type))
+        is_certain = is_proven.to_numpy(zero_copy_only=False) | (margins > self.certain_above)
+        places = np.flatnonzero(is_certain[words.codes])
+        pooled = _text_margins(margins, words.codes, words.text_of, n_texts)
+        np.maximum.at(pooled, words.text_of[places], np.minimum(margins[words.codes[places]], 1))
+        return pooled
 
 
 def fit_toxicity(
@@ -185,9 +203,12 @@ def _train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
         margins = machine.margins(sentences.vocabulary)
         hard = np.union1d(hard, _highest(clean, margins, settings.hard_words))
 
-    text_margins = _text_margins(margins, sentences.codes, sentences.text_of, len(sample.labels))
-    slope, intercept = _calibrate(text_margins, sample.labels)
-    return ToxicityModel(machine, slope, intercept + sample.prior_shift)
+    is_proven = (margins > 0) & (sentences.n_toxic + 1 >= _PROVEN_ODDS * (sentences.n_clean + 1))
+    proven = tuple(sentences.vocabulary.filter(is_proven).to_pylist())
+    model = ToxicityModel(machine, 1.0, 0.0, proven, float(margins[sentences.n_clean > 0].max(initial=1)))
+    words = Words(sentences.vocabulary, sentences.codes, sentences.text_of)
+    slope, intercept = _calibrate(model._pooled(words, margins, len(sample.labels)), sample.labels)
+    return replace(model, slope=slope, intercept=intercept + sample.prior_shift)
 
 
 def _highest(codes: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -58,6 +58,9 @@ def test_toxicity_sees_through_gaps_and_inserted_characters(spark, sentences_per
     assert min(_scores(spark, model, toxic)) >= 0.7
     assert max(_scores(spark, model, [*(text(False) for _ in range(50)), prose(random, 50_000), *ODD_TEXTS])) < 0.3
 
+    buried = [f"{prose(random, 2000)} {sentence(word)} {prose(random, 2000)}" for word in [*INSULTS, "n.i.t.w.i.t"]]
+    assert min(_scores(spark, model, buried)) >= 0.7
+
 
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_a_model_without_both_classes_scores_the_smoothed_share(spark, fit):
