@@ -83,6 +83,12 @@ def test_boosting_stops_on_the_validation_loss_alike_under_any_partitioning(pres
     assert rows(again.score(splits.validation)) == rows(model.score(splits.validation))
 
 
+def test_a_small_learning_rate_keeps_boosting_while_the_loss_falls(spark):
+    cases = spark.range(40).selectExpr("double(id % 2) AS signal", "int(id % 2) AS label")
+    model = ReorderModel.fit(cases, Settings(2, 0.002, 1, 6), 1, ["signal"], validation=cases)
+    assert model.trees.getNumTrees == 6
+
+
 def test_a_new_aisle_label_leaves_a_saved_models_scores_unchanged(spark, lake):
     def featured(*aisles: str):
         listed = [(number, "tea", aisle, "drinks") for number, aisle in enumerate(aisles)]
