@@ -1,7 +1,9 @@
 import json
+import os
 import random
 from collections import Counter
-from itertools import permutations
+from contextlib import suppress
+from itertools import chain, permutations
 
 import numpy as np
 import pytest
@@ -62,6 +64,27 @@ def test_a_product_that_everyone_buys_is_solved_exactly_in_bounded_shards(spark)
     assert users == pytest.approx(solved(counts, products), abs=1e-4)
 
 
+def test_sharded_iterations_leave_nothing_more_on_disk(spark):
+    matrix = spark.range(6_000).selectExpr("id % 2000 AS user_id", "id % 61 AS product_id", "1 AS purchase_count")
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders = [*local, spark.conf.get("spark.checkpoint.dir")]
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for parent, _, names in chain.from_iterable(map(os.walk, folders)):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    found[f"{parent}/{name}"] = os.path.getsize(f"{parent}/{name}")
+        return found
+
+    def left_by(iterations: int) -> int:
+        before = sizes()
+        als.factorise(matrix, 1, als.AlsSettings(iterations=iterations, blocks=2, id_pairs=50))
+        return sum(size for path, size in sizes().items() if path not in before)
+
+    assert left_by(4) < 2 * left_by(1)
+
+
 def test_content_lists_are_the_same_for_users_who_are_spread_over_tasks(spark, small):
     matrix = materialize(interaction_matrix(Silver.of_exports(spark, small)))
     lists = content.content_lists(matrix, queries.similar_products(spark, small), pairs_per_task=15)
