@@ -70,11 +70,15 @@ def shapley_values(rows: np.ndarray, all_leaves: Sequence[Leaf]) -> np.ndarray:
     """One value per row and feature."""
     columns = np.ascontiguousarray(rows.T)
     values = np.zeros(columns.shape)
+    # The leaves share few bounds, so each is compared once.
+    bounds = {bound for leaf in all_leaves for side in (leaf.low, leaf.high) for bound in zip(leaf.features, side)}
+    at_most = {(feature, bound): (columns[feature] <= bound).view(np.uint8) for feature, bound in bounds}
     for leaf in all_leaves:
-        pattern = np.zeros(len(rows), np.intp)
-        for bit, (feature, low, high) in enumerate(zip(leaf.features, leaf.low, leaf.high)):
-            above_low = columns[feature] > low if low > -inf else True
-            pattern += (above_low & (columns[feature] <= high)) * (1 << bit)
+        pattern = np.zeros(len(rows), np.min_scalar_type(len(leaf.parts) - 1))
+        for feature, low, high in zip(leaf.features[::-1], leaf.low[::-1], leaf.high[::-1]):
+            pattern += pattern
+            pattern += at_most[feature, high] > at_most[feature, low] if low > -inf else at_most[feature, high]
+        pattern = pattern.astype(np.intp)
         for feature, part in zip(leaf.features, leaf.parts.T):
-            values[feature] += part[pattern]
+            values[feature] += part.take(pattern)
     return values.T
