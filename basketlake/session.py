@@ -26,6 +26,9 @@ _RUNTIME_DEFAULTS = {
     # Tables of ids hold 300,000 rows per megabyte, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason Spark's usual 128 MB and 64 MB a task would make hash tables and sorts of gigabytes.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The JVM and the Python workers each keep buffers as large as the largest batch that passed between them.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }

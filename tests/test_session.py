@@ -37,6 +37,18 @@ def test_explicit_settings_are_left_alone(spark):
         assert configure(spark).conf.get(name) == "false"
 
 
+def test_a_task_gets_a_bounded_share_of_a_table_however_few_the_cores(spark, tmp_path):
+    spark.range(3_000_000, numPartitions=4).selectExpr("xxhash64(id) AS key").write.parquet(str(tmp_path / "keys"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+            keys = spark.read.parquet(str(tmp_path / "keys"))
+            assert keys.rdd.getNumPartitions() > 1
+            assert keys.repartition("key").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_actions_run_together_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
