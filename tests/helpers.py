@@ -1,6 +1,7 @@
 """Comparison of Spark results with the SQL statements and with expected rows."""
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -67,6 +68,27 @@ def shuffled_rows(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan().executedPlan())
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's record of every stage that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, recorded = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, ids))
+    stages += [recorded.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+
+
+def shuffled_bytes(stages: list) -> int:
+    """What the stages of ``stages_run`` wrote to their shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def assert_same(found: list[dict], expected: list[dict]) -> None:
     """Both hold the same columns and the same rows in any order, up to floating-point noise."""
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
