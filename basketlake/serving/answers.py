@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import record
-from basketlake.operators.joins import lookup
+from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.operators.paging import with_pages
 from basketlake.recommend.content import neighbour_lists
 from basketlake.tables import PRODUCTS
@@ -62,5 +62,7 @@ def similar_products(requests: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
     stored = F.coalesce("similar_ids", F.array())
     wanted = F.slice(stored, 1, F.least(F.greatest("k", F.lit(0)), F.array_size(stored)))
-    answered = lookup(asked, neighbour_lists(neighbours), "product_id")
+    depths = broadcast_if_small(asked.groupBy("product_id").agg(F.max("k").alias("depth")))
+    needed = neighbours.join(depths, "product_id").where(F.col("rank") <= F.col("depth"))
+    answered = lookup(asked, neighbour_lists(needed), "product_id")
     return answered.select("request_id", "product_id", "k", wanted.alias("similar_ids"))
