@@ -28,9 +28,9 @@ ORGANIC = "organic"
 _CATEGORIES = ("department", "aisle")
 
 
-def pair_totals(counted: Column) -> Column:
-    """Aggregate: the ``counted`` purchases of a user and product as a struct. Pair and product features use it."""
-    position = F.when(counted, order_position())
+def pair_totals(counted: Column, position: Column) -> Column:
+    """Aggregate: the ``counted`` purchases of a user and product as a struct. ``position`` sorts their orders."""
+    position = F.when(counted, position)
     return record(
         n_purchases=F.count_if(counted),
         n_reordered=F.sum(F.when(counted, F.col("reordered"))),
@@ -135,8 +135,8 @@ def user_product_features(silver: Silver) -> DataFrame:
     """Each pair's reorder rate, its latest order, and the gap before that order, over all prior orders."""
     orders = silver.pin(ORDERS.name).orders
     bought = purchases(orders_in(orders, PRIOR), silver.prior_lines)
-    totals = bought.groupBy(*PAIR).agg(pair_totals(F.lit(True)).alias("totals")).select(*PAIR, "totals.*")
-    pairs = with_reorder_rate(totals, order_counts(orders))
+    totals = bought.groupBy(*PAIR).agg(pair_totals(F.lit(True), order_position()).alias("totals"))
+    pairs = with_reorder_rate(totals.select(*PAIR, "totals.*"), order_counts(orders))
     return pairs.select(*PAIR, "n_purchases", "user_product_reorder_rate", "last_order_id", "days_since_last_purchase")
 
 

@@ -4,14 +4,16 @@ There is one row for every product that a user bought before their target order:
 Scoring only the target's own lines would give the answer away.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.numbers import or_zero
 from basketlake.gold import features
 from basketlake.gold.history import PAIR, PRIOR, TEST, TRAIN, latest_orders, orders_in, purchases, with_basket_size
+from basketlake.operators.frames import union_all
 from basketlake.operators.joins import broadcast_if_small, lookup, require_unique
-from basketlake.session import map_together, materialize, run_together
+from basketlake.operators.ranking import with_position
+from basketlake.session import run_together, store
 from basketlake.silver.zone import Silver
 from basketlake.tables import ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES, Table
 
@@ -27,6 +29,7 @@ ORDER_FEATURES = (
 CATALOG_FEATURES = ("is_organic", "department_encoded", "aisle_encoded")
 CLICK_FEATURES = ("session_view_count", "view_to_purchase_ratio")
 FEATURES = (*ORDER_FEATURES, *CATALOG_FEATURES, *CLICK_FEATURES)
+LINES_PER_SHARD = 100_000
 _COLUMNS = (*PAIR, "target_order_id", *FEATURES)
 
 
@@ -38,32 +41,33 @@ class ReorderRows:
 
     def __init__(self, silver: Silver):
         self._silver = silver
-        _, self._catalog, self._clicks = run_together(
-            self._condense_history,
+        _, self._catalog, clicks = run_together(
+            self._place_orders,
             lambda: features.CatalogFeatures(self._checked(PRODUCTS)),
-            lambda: materialize(features.click_features(silver.events)),
+            lambda: store(features.click_features(silver.events).select(*PAIR, *CLICK_FEATURES)),
         )
+        self._pairs = store(self._pair_totals(clicks))
 
     def for_fitting(self) -> DataFrame:
         """Labelled rows from prior orders alone: each user's last one is the target, the others are history."""
-        pairs = self._pairs.select(*PAIR, "before_last.*", "label").where(F.col("n_purchases") > 0)
+        pairs = self._pairs.select(*PAIR, "before_last.*", *CLICK_FEATURES, "label").where(F.col("n_purchases") > 0)
         history = self._prior.where(~F.col("is_last"))
-        return self._rows(pairs, history, orders_in(self._latest, PRIOR)).select(*_COLUMNS, "label")
+        return self._rows(pairs, history, orders_in(self._latest, PRIOR), "before_last").select(*_COLUMNS, "label")
 
     def for_testing(self) -> DataFrame:
         """Labelled rows for each user's ``train`` order, with all prior orders as history."""
-        rows, train_lines = run_together(lambda: self.for_scoring(TRAIN), lambda: self._checked(TRAIN_LINES))
-        return with_label(rows, orders_in(self._latest, TRAIN), train_lines)
+        targets = orders_in(self._latest, TRAIN)
+        labelled = with_label(self._overall(), targets, self._checked(TRAIN_LINES))
+        return self._rows(labelled, self._prior, targets, "overall").select(*_COLUMNS, "label")
 
     def for_scoring(self, eval_set: str) -> DataFrame:
         """Unlabelled rows for each user's latest order of ``eval_set``, with all prior orders as history."""
-        pairs = self._pairs.select(*PAIR, "overall.*")
-        return self._rows(pairs, self._prior, orders_in(self._latest, eval_set)).select(*_COLUMNS)
+        return self._rows(self._overall(), self._prior, orders_in(self._latest, eval_set), "overall").select(*_COLUMNS)
 
     def for_everyone(self) -> DataFrame:
         """Unlabelled rows for all pairs. The target and its time are null without a ``train`` or ``test`` order."""
         targets = latest_orders(orders_in(self._latest, TRAIN, TEST))
-        return self._rows(self._pairs.select(*PAIR, "overall.*"), self._prior, targets, "left").select(*_COLUMNS)
+        return self._rows(self._overall(), self._prior, targets, "overall", "left").select(*_COLUMNS)
 
     def purchase_counts(self) -> DataFrame:
         """The interaction matrix, from the totals that are here already."""
@@ -76,31 +80,53 @@ class ReorderRows:
     def _checked(self, table: Table) -> DataFrame:
         return require_unique(self._silver.pin(table.name).table(table.name), table.key, table.name)
 
-    def _condense_history(self) -> None:
-        """Join the lines to their orders once, and total each pair both with and without the last prior order."""
+    def _place_orders(self) -> None:
+        """Give each prior order its size and its ``position`` in time, and mark every user's last one."""
         self._latest, lines = run_together(
-            lambda: materialize(latest_orders(self._checked(ORDERS), per=("user_id", "eval_set"))),
+            lambda: store(latest_orders(self._checked(ORDERS), per=("user_id", "eval_set"))),
             lambda: self._silver.pin(PRIOR_LINES.name).prior_lines,
         )
         last_ones = orders_in(self._latest, PRIOR).select("order_id", F.lit(True).alias("is_last"))
         prior = orders_in(self._silver.orders, PRIOR).join(last_ones, "order_id", "left").fillna({"is_last": False})
+        prior = prior.select("order_id", "user_id", "order_number", "days_since_prior_order", "is_last")
+        self._prior = with_position(with_basket_size(prior, lines), ["user_id", "order_number", "order_id"])
+
+    def _pair_totals(self, clicks: DataFrame) -> DataFrame:
+        """Each bought pair's totals, both with and without the last prior order, and its click features.
+
+        Lines are shuffled by user, since those of one order then travel together and compress to a fraction of their
+        partial totals. A user with more than ``LINES_PER_SHARD`` is cut into shards by product.
+        """
+        n_shards = F.ceil(F.sum("basket_size") / LINES_PER_SHARD).alias("n_shards")
+        heavy = broadcast_if_small(self._prior.groupBy("user_id").agg(n_shards).where(F.col("n_shards") > 1))
+        rows = lookup(union_all([purchases(self._prior, self._silver.prior_lines), clicks]), heavy, "user_id")
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64("product_id"), "n_shards")).repartition("user_id", "shard")
+
+        def totals(counted: Column) -> Column:
+            return features.pair_totals(counted, F.col("position")).dropFields("last_order_id")
+
         is_last = F.col("is_last")
-        totals = [
-            features.pair_totals(F.lit(True)).alias("overall"),
-            features.pair_totals(~is_last).alias("before_last"),
+        pairs = rows.groupBy(*PAIR, "shard").agg(
+            totals(is_last.isNotNull()).alias("overall"),
+            totals(~is_last).alias("before_last"),
             or_zero(F.max(F.when(is_last, F.col("reordered")))).alias("label"),
-        ]
-        pairs = purchases(prior, lines).groupBy(*PAIR).agg(*totals)
-        self._pairs, self._prior = map_together(materialize, [pairs, with_basket_size(prior, lines)])
+            *[F.max(name).alias(name) for name in CLICK_FEATURES],
+        )
+        return pairs.where(F.col("overall.n_purchases") > 0).drop("shard").fillna({"session_view_count": 0})
+
+    def _overall(self) -> DataFrame:
+        return self._pairs.select(*PAIR, "overall.*", *CLICK_FEATURES)
 
-    def _rows(self, pairs: DataFrame, history: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
+    def _rows(
+        self, pairs: DataFrame, history: DataFrame, targets: DataFrame, totals: str, how: str = "inner"
+    ) -> DataFrame:
         targets = targets.select(
             "user_id", F.col("order_id").alias("target_order_id"), "order_dow", "order_hour_of_day"
         )
         users = features.user_totals(history).join(targets, "user_id", how)
-        products = broadcast_if_small(self._catalog.add_to(features.product_totals(pairs).drop("n_purchases")))
-        rows = lookup(features.with_reorder_rate(pairs, users), products, "product_id")
-        return rows.join(self._clicks, PAIR, "left").fillna({"session_view_count": 0})
+        bought = self._pairs.select("product_id", f"{totals}.*").where(F.col("n_purchases") > 0)
+        products = broadcast_if_small(self._catalog.add_to(features.product_totals(bought).drop("n_purchases")))
+        return lookup(features.with_reorder_rate(pairs, users), products, "product_id")
 
 
 def with_label(pairs: DataFrame, targets: DataFrame, lines: DataFrame) -> DataFrame:

@@ -28,13 +28,16 @@ def draw(
     stratum is cut into bands of ticket values that are ranked apart, so no task sorts much more than
     ``rows_per_band`` of its rows. ``frame`` is read more than once and should be cheap to read.
     """
-    ticketed = with_computed(frame, _stratum=F.struct(F.lit(0), *strata), _ticket=F.xxhash64(F.lit(seed), *key))
+    ticket = F.xxhash64(F.lit(seed), *key)
+    ticketed = with_computed(frame, _stratum=F.struct(F.lit(0), *strata), _ticket=ticket)
     sizes = ticketed.groupBy("_stratum").agg(F.count("*").alias("_size"))
     large = materialize(sizes.where(F.col("_size") > rows_per_band))
     if large.isEmpty():
-        stratum = Window.partitionBy("_stratum")
+        # Tickets do not compress, so they are drawn after the shuffle.
+        together = frame.repartition(*strata).withColumn("_ticket", ticket) if strata else ticketed
+        stratum = Window.partitionBy(*strata or ["_stratum"])
         drawn = F.row_number().over(stratum.orderBy("_ticket", *key)) <= quota(F.count("*").over(stratum))
-        return ticketed.select(*frame.columns, drawn.alias("drawn"))
+        return together.select(*frame.columns, drawn.alias("drawn"))
 
     fraction = F.col("_ticket") / float(1 << 64) + 0.5
     banded = lookup(ticketed, broadcast_if_small(large), "_stratum").withColumn(

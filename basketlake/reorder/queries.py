@@ -12,7 +12,7 @@ from basketlake.recommend.repeats import write_reorder_lists
 from basketlake.reorder import jobs, metrics
 from basketlake.reorder.boosting import ReorderModel
 from basketlake.reorder.splits import Splits, write_splits
-from basketlake.session import materialize, run_together
+from basketlake.session import run_together, store
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import Lake
 from basketlake.tables import ORDERS
@@ -20,7 +20,7 @@ from basketlake.tables import ORDERS
 
 def _split_rows(lake: Lake, sf_dir: str) -> DataFrame:
     rows = ReorderRows(Silver.of_exports(lake.spark, sf_dir))
-    fitting, testing = run_together(lambda: materialize(rows.for_fitting()), lambda: materialize(rows.for_testing()))
+    fitting, testing = run_together(lambda: store(rows.for_fitting()), rows.for_testing)
     return write_splits(lake, fitting, testing, DEFAULT_SEED)
 
 
@@ -31,7 +31,7 @@ def _trainer(spark: SparkSession, sf_dir: str) -> jobs.Trainer:
 
 def _trainer_without_test_rows(spark: SparkSession, rows: ReorderRows) -> jobs.Trainer:
     lake = Lake.scratch(spark)
-    splits = Splits.of(write_splits(lake, materialize(rows.for_fitting()), None, DEFAULT_SEED))
+    splits = Splits.of(write_splits(lake, store(rows.for_fitting()), None, DEFAULT_SEED))
     return jobs.Trainer(lake, splits, DEFAULT_SEED, now())
 
 
@@ -103,7 +103,7 @@ def reorder_recommend(spark: SparkSession, sf_dir: str) -> DataFrame:
     silver = Silver.of_exports(spark, sf_dir)
     rows = ReorderRows(silver)
     trainer = _trainer_without_test_rows(spark, rows)
-    saved, pairs = run_together(lambda: trainer.train("primary"), lambda: materialize(rows.for_everyone()))
+    saved, pairs = run_together(lambda: trainer.train("primary"), lambda: store(rows.for_everyone()))
     return write_reorder_lists(trainer.lake, saved.model.score(pairs), silver, rows.purchase_counts())
 
 
@@ -111,6 +111,6 @@ def predict_test_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every unlabelled test order, which earlier products the saved primary model expects in it."""
     rows = ReorderRows(Silver.of_exports(spark, sf_dir))
     trainer = _trainer_without_test_rows(spark, rows)
-    saved, unlabelled = run_together(lambda: trainer.train("primary"), lambda: materialize(rows.for_scoring(TEST)))
+    saved, unlabelled = run_together(lambda: trainer.train("primary"), lambda: store(rows.for_scoring(TEST)))
     model = ReorderModel.load(spark, saved.path)
     return jobs.predict_baskets(trainer.lake, model, trainer.splits.validation, unlabelled)

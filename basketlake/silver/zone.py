@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.session import map_together, materialize
+from basketlake.session import map_together, store
 from basketlake.silver.clicks import EVENT_COLUMNS, clean_events
 from basketlake.silver.incremental import CurrentOrders
 from basketlake.silver.orders import clean_lines, clean_orders
@@ -74,7 +74,7 @@ class Silver:
     def pin(self, *names: str) -> "Silver":
         """Say that these tables will be read more than once, so that those not stored are cleaned only once."""
         wanted = [] if self._stored else [name for name in names if name not in self._pinned]
-        self._pinned.update(zip(wanted, map_together(lambda name: materialize(self._open(name)), wanted)))
+        self._pinned.update(zip(wanted, map_together(lambda name: store(self._open(name)), wanted)))
         return self
 
     def table(self, name: str) -> DataFrame:
