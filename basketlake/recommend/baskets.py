@@ -5,15 +5,18 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.frames import record, union_all, with_computed
+from basketlake.functions.numbers import total
+from basketlake.operators.frames import union_all, with_computed
 from basketlake.operators.joins import broadcast_if_small, lookup
 from basketlake.operators.ranking import top_k
 from basketlake.operators.sparse_neighbours import sparse_neighbours
-from basketlake.session import fan_out_tasks, materialize, run_together
+from basketlake.session import fan_out_tasks, materialize, run_together, store
 
 COMPANIONS = 10
 CHUNK_SIZE = 256
 GIANT_SIZE = 4_096
+PAIRS_PER_TASK = 2_000_000
+_SHARDS_PER_TASK = 4
 
 FEWEST_BASKETS = 20
 ONE_BASKET_IN = 2_000
@@ -22,7 +25,11 @@ _MOST_HANDS = 64
 
 
 def bought_together(
-    lines: DataFrame, k: int = COMPANIONS, chunk_size: int = CHUNK_SIZE, giant_size: int = GIANT_SIZE
+    lines: DataFrame,
+    k: int = COMPANIONS,
+    chunk_size: int = CHUNK_SIZE,
+    giant_size: int = GIANT_SIZE,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Each product's ``k`` most frequent companions, with exact counts, confidence and lift.
 
@@ -35,11 +42,11 @@ def bought_together(
     lines = lines.select("order_id", "product_id")
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
     large, n_baskets = run_together(lambda: materialize(sizes.where(F.col("size") > chunk_size)), sizes.count)
-    giants = large.where(F.col("size") > giant_size)
+    sized, is_giant = lookup(lines, broadcast_if_small(large), "order_id"), F.col("size") > giant_size
 
-    together = _count_pairs(lookup(lines, giants, "order_id", "left_anti"), broadcast_if_small(large), chunk_size)
-    if not giants.isEmpty():
-        together = _add_giants(together, materialize(lookup(lines, giants, "order_id", "left_semi")), k)
+    together = _count_pairs(sized.where(F.isnull("size") | ~is_giant), chunk_size, pairs_per_task)
+    if not large.where(is_giant).isEmpty():
+        together = _add_giants(together, materialize(sized.where(is_giant).drop("size")), k)
 
     holding = broadcast_if_small(lines.groupBy("product_id").count())
     best = lookup(_most_together(together, k), holding.toDF("product_id", "own_baskets"), "product_id", "inner")
@@ -53,33 +60,43 @@ def _most_together(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["product_id"], [F.desc("n_together"), "other_id"], k)
 
 
-def _count_pairs(lines: DataFrame, large: DataFrame, chunk_size: int) -> DataFrame:
-    """``n_together`` per ordered pair. ``large`` baskets are cut into chunks, which meet in tasks of their own."""
+def _count_pairs(lines: DataFrame, chunk_size: int, pairs_per_task: int) -> DataFrame:
+    """``n_together`` per ordered pair. Baskets whose lines have a ``size`` are cut into chunks.
+
+    A product is sent the chunks of its baskets, and its pairs are counted where they arise, in tasks of about
+    ``pairs_per_task``. Only a product with too many pairs for that is dealt into shards, whose counts are added up.
+    """
     chunk = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / chunk_size))
-    chunks = (
-        lookup(lines, large, "order_id")
-        .groupBy("order_id", chunk.alias("chunk"))
-        .agg(F.collect_list("product_id").alias("items"))
-    )
-    within = chunks.select("items", F.posexplode("items").alias("place", "one")).select(
-        "one", F.explode(_after("items", "place")).alias("another")
-    )
-    parts = chunks.where(F.col("chunk").isNotNull())
+    baskets = lines.withColumn("chunk", chunk).repartition("order_id", "chunk").groupBy("order_id", "chunk")
+    chunks = store(baskets.agg(F.collect_list("product_id").alias("items")))
+    within = chunks.where(F.isnull("chunk")).withColumn("product_id", F.explode("items"))
+    parts = chunks.where(F.isnotnull("chunk"))
     across = (
-        parts.join(parts.toDF("order_id", "other_chunk", "other_items"), "order_id")
-        .where(F.col("chunk") < F.col("other_chunk"))
-        .repartition(fan_out_tasks(lines.sparkSession), "order_id", "chunk", "other_chunk")
-        .select(F.explode("items").alias("one"), "other_items")
-        .select("one", F.explode("other_items").alias("another"))
-    )
-    counts = (
-        within.union(across)
-        .groupBy(F.least("one", "another").alias("low"), F.greatest("one", "another").alias("high"))
-        .agg(F.count("*").alias("n_together"))
+        parts.join(parts.toDF("order_id", "own_chunk", "own_items"), "order_id")
+        .repartition(fan_out_tasks(lines.sparkSession), "order_id", "chunk", "own_chunk")
+        .select(*chunks.columns, F.explode("own_items").alias("product_id"))
     )
-    low, high = F.col("low"), F.col("high")
-    both_ways = F.array(record(product_id=low, other_id=high), record(product_id=high, other_id=low))
-    return counts.select(F.inline(both_ways), "n_together")
+    met = within.union(across)
+    loads = materialize(met.groupBy("product_id").agg(F.sum(F.array_size("items")).alias("n_pairs")))
+    n_shards = F.ceil(F.col("n_pairs") * _SHARDS_PER_TASK / pairs_per_task)
+    popular = broadcast_if_small(loads.where(n_shards > 1).select("product_id", n_shards.alias("n_shards")))
+    met = lookup(met, popular, "product_id").withColumn("shard", F.pmod(F.xxhash64("order_id", "chunk"), "n_shards"))
+    n_all, n_sharded = loads.agg(total("n_pairs"), total(F.when(n_shards > 1, F.col("n_pairs")))).first()
+
+    def counted(own: DataFrame, n_pairs: int) -> DataFrame:
+        n_tasks = max(lines.sparkSession.sparkContext.defaultParallelism, ceil(n_pairs / pairs_per_task))
+        return (
+            own.repartition(n_tasks, "product_id", "shard")
+            .select("product_id", "shard", F.explode("items").alias("other_id"))
+            .where(F.col("product_id") != F.col("other_id"))
+            .groupBy("product_id", "shard", "other_id")
+            .agg(F.count("*").alias("n_together"))
+            .drop("shard")
+        )
+
+    shards = counted(met.where(F.isnotnull("n_shards")), n_sharded)
+    summed = shards.groupBy("product_id", "other_id").agg(F.sum("n_together").alias("n_together"))
+    return counted(met.where(F.isnull("n_shards")), n_all - n_sharded).union(summed)
 
 
 def _add_giants(together: DataFrame, giant_lines: DataFrame, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from basketlake.gold.history import interaction_matrix, order_counts
 from basketlake.operators.frames import stack
 from basketlake.operators.sampling import DEFAULT_SEED
 from basketlake.recommend import baselines, baskets, evaluation, hybrid, jobs
-from basketlake.session import materialize, run_together
+from basketlake.session import materialize, run_together, store
 from basketlake.silver.zone import Silver
 from basketlake.sources.lake import Lake
 from basketlake.tables import CLICKSTREAM, ORDERS, PRIOR_LINES
@@ -26,7 +26,7 @@ def _matrix_and_neighbours(lake: Lake, silver: Silver) -> list[DataFrame]:
 
 
 def _basket_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return materialize(Silver.of_exports(spark, sf_dir).prior_lines.select("order_id", "product_id"))
+    return store(Silver.of_exports(spark, sf_dir).prior_lines.select("order_id", "product_id"))
 
 
 def similar_products(spark: SparkSession, sf_dir: str) -> DataFrame:
