@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.dedup import newest_per_key
 from basketlake.operators.frames import conform
+from basketlake.operators.grouping import aggregate_per_key
 from basketlake.silver.rules import passing_rows
 from basketlake.tables import ORDERS, PRIOR_LINES, RUN_DATE
 
@@ -36,7 +37,8 @@ def clean_lines(bronze: DataFrame) -> DataFrame:
         + F.shiftleft(F.col("add_to_cart_order").cast("bigint"), 1)
         + F.col("reordered")
     )
-    kept = passing_rows(bronze, PRIOR_LINES).groupBy(*PRIOR_LINES.key).agg(F.min(choice).alias("choice"))
+    copies = passing_rows(bronze, PRIOR_LINES).select(*PRIOR_LINES.key, choice.alias("choice"))
+    kept = aggregate_per_key(copies, PRIOR_LINES.key, F.min("choice").alias("choice"))
     return kept.select(
         *PRIOR_LINES.key,
         F.shiftright(F.col("choice").bitwiseAND(0xFFFF), 1).cast("smallint").alias("add_to_cart_order"),
