@@ -26,9 +26,9 @@ class Lists(NamedTuple):
     hybrid: DataFrame
 
 
-def write_neighbours(lake: Lake, vectors: DataFrame, exact: bool = True) -> DataFrame:
-    """The 50 most similar products of every product, for content lists, lookups and in-session suggestions."""
-    return lake.replace(GOLD, NEIGHBOURS, content.similar_products(vectors, exact=exact))
+def write_neighbours(lake: Lake, vectors: DataFrame, exact: bool = True, k: int = content.NEIGHBOURS) -> DataFrame:
+    """The ``k`` most similar products of every product, for content lists, lookups and in-session suggestions."""
+    return lake.replace(GOLD, NEIGHBOURS, content.similar_products(vectors, k, exact))
 
 
 def write_factors(lake: Lake, matrix: DataFrame, seed: int) -> als.Factors:
