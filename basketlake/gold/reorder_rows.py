@@ -15,7 +15,7 @@ from basketlake.operators.joins import broadcast_if_small, lookup, require_uniqu
 from basketlake.operators.ranking import with_position
 from basketlake.session import run_together, store
 from basketlake.silver.zone import Silver
-from basketlake.tables import ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES, Table
+from basketlake.tables import ORDERS, PRODUCTS, TRAIN_LINES, Table
 
 ORDER_FEATURES = (
     "user_product_reorder_rate",
@@ -81,15 +81,17 @@ class ReorderRows:
         return require_unique(self._silver.pin(table.name).table(table.name), table.key, table.name)
 
     def _place_orders(self) -> None:
-        """Give each prior order its size and its ``position`` in time, and mark every user's last one."""
-        self._latest, lines = run_together(
-            lambda: store(latest_orders(self._checked(ORDERS), per=("user_id", "eval_set"))),
-            lambda: self._silver.pin(PRIOR_LINES.name).prior_lines,
-        )
+        """Give each prior order its size and its ``position`` in time, and mark every user's last one.
+
+        Lines meet their order before they are stored, so that one shuffle serves both their cleaning and that join.
+        """
+        self._latest = store(latest_orders(self._checked(ORDERS), per=("user_id", "eval_set")))
         last_ones = orders_in(self._latest, PRIOR).select("order_id", F.lit(True).alias("is_last"))
         prior = orders_in(self._silver.orders, PRIOR).join(last_ones, "order_id", "left").fillna({"is_last": False})
         prior = prior.select("order_id", "user_id", "order_number", "days_since_prior_order", "is_last")
-        self._prior = with_position(with_basket_size(prior, lines), ["user_id", "order_number", "order_id"])
+        prior = with_position(prior, ["user_id", "order_number", "order_id"]).drop("order_number")
+        self._bought = store(purchases(prior, self._silver.prior_lines))
+        self._prior = store(with_basket_size(prior, self._bought).select("user_id", "is_last", "basket_size"))
 
     def _pair_totals(self, clicks: DataFrame) -> DataFrame:
         """Each bought pair's totals, both with and without the last prior order, and its click features.
@@ -99,7 +101,7 @@ class ReorderRows:
         """
         n_shards = F.ceil(F.sum("basket_size") / LINES_PER_SHARD).alias("n_shards")
         heavy = broadcast_if_small(self._prior.groupBy("user_id").agg(n_shards).where(F.col("n_shards") > 1))
-        rows = lookup(union_all([purchases(self._prior, self._silver.prior_lines), clicks]), heavy, "user_id")
+        rows = lookup(union_all([self._bought, clicks]), heavy, "user_id")
         rows = rows.withColumn("shard", F.pmod(F.xxhash64("product_id"), "n_shards")).repartition("user_id", "shard")
 
         def totals(counted: Column) -> Column:
