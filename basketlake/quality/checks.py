@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.numbers import ratio_or_zero, total
 from basketlake.functions.rules import present
 from basketlake.operators.frames import conform, record, summary_rows, union_all
+from basketlake.operators.grouping import aggregate_per_key
 from basketlake.operators.joins import orphans
 from basketlake.silver.rules import is_valid
 from basketlake.sources.bronze import RawData
@@ -28,7 +29,7 @@ def constraint_violations(bronze: DataFrame, table: Table) -> DataFrame:
     broken = {f"not_null:{name}": F.col(name).isNull() for name in table.required}
     broken |= {f"max_length:{name}": F.length(name) > limit for name, limit in table.max_length.items()}
     by_row = summary_rows(bronze, [record(rule=rule, violations=F.count_if(bad)) for rule, bad in broken.items()])
-    copies = bronze.where(present(table.key)).groupBy(RUN_DATE, *table.key).count()
+    copies = aggregate_per_key(bronze.where(present(table.key)), [*table.key, RUN_DATE], F.count("*").alias("count"))
     by_key = summary_rows(copies, [record(rule="primary_key", violations=total(F.col("count") - 1))])
     return by_row.union(by_key).withColumn("passed", F.col("violations") == 0)
 
