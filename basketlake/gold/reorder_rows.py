@@ -4,6 +4,8 @@ There is one row for every product that a user bought before their target order:
 Scoring only the target's own lines would give the answer away.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ CATALOG_FEATURES = ("is_organic", "department_encoded", "aisle_encoded")
 CLICK_FEATURES = ("session_view_count", "view_to_purchase_ratio")
 FEATURES = (*ORDER_FEATURES, *CATALOG_FEATURES, *CLICK_FEATURES)
 LINES_PER_SHARD = 100_000
+LINES_PER_TASK = 1_000_000
 _COLUMNS = (*PAIR, "target_order_id", *FEATURES)
 
 
@@ -97,12 +100,15 @@ class ReorderRows:
         """Each bought pair's totals, both with and without the last prior order, and its click features.
 
         Lines are shuffled by user, since those of one order then travel together and compress to a fraction of their
-        partial totals. A user with more than ``LINES_PER_SHARD`` is cut into shards by product.
+        partial totals. A user with more than ``LINES_PER_SHARD`` is cut into shards by product, and there are as many
+        tasks as keep each near ``LINES_PER_TASK``.
         """
         n_shards = F.ceil(F.sum("basket_size") / LINES_PER_SHARD).alias("n_shards")
         heavy = broadcast_if_small(self._prior.groupBy("user_id").agg(n_shards).where(F.col("n_shards") > 1))
         rows = lookup(union_all([self._bought, clicks]), heavy, "user_id")
-        rows = rows.withColumn("shard", F.pmod(F.xxhash64("product_id"), "n_shards")).repartition("user_id", "shard")
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64("product_id"), "n_shards"))
+        n_tasks = ceil((self._bought.count() + clicks.count()) / LINES_PER_TASK)
+        rows = rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), "user_id", "shard")
 
         def totals(counted: Column) -> Column:
             return features.pair_totals(counted, F.col("position")).dropFields("last_order_id")
