@@ -15,7 +15,7 @@ from basketlake.gold.history import PAIR, PRIOR, TEST, TRAIN, latest_orders, ord
 from basketlake.operators.frames import union_all
 from basketlake.operators.joins import broadcast_if_small, lookup, require_unique
 from basketlake.operators.ranking import with_position
-from basketlake.session import run_together, store
+from basketlake.session import run_together, store, widen_shuffles
 from basketlake.silver.zone import Silver
 from basketlake.tables import ORDERS, PRODUCTS, TRAIN_LINES, Table
 
@@ -101,13 +101,14 @@ class ReorderRows:
 
         Lines are shuffled by user, since those of one order then travel together and compress to a fraction of their
         partial totals. A user with more than ``LINES_PER_SHARD`` is cut into shards by product, and there are as many
-        tasks as keep each near ``LINES_PER_TASK``.
+        tasks as keep each near ``LINES_PER_TASK``. The later joins and windows over the pairs may have as many.
         """
         n_shards = F.ceil(F.sum("basket_size") / LINES_PER_SHARD).alias("n_shards")
         heavy = broadcast_if_small(self._prior.groupBy("user_id").agg(n_shards).where(F.col("n_shards") > 1))
         rows = lookup(union_all([self._bought, clicks]), heavy, "user_id")
         rows = rows.withColumn("shard", F.pmod(F.xxhash64("product_id"), "n_shards"))
         n_tasks = ceil((self._bought.count() + clicks.count()) / LINES_PER_TASK)
+        widen_shuffles(rows.sparkSession, n_tasks)
         rows = rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), "user_id", "shard")
 
         def totals(counted: Column) -> Column:

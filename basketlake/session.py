@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
+_WIDENING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -108,6 +111,16 @@ def fan_out_tasks(spark: SparkSession) -> int:
     return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def widen_shuffles(spark: SparkSession, n_partitions: int) -> None:
+    """Let the session's later shuffles start with at least ``n_partitions``. Spark merges those that turn out small.
+
+    It never cuts up the partitions of an aggregate or a sort, so with a fixed number their tasks grow with the table.
+    """
+    with _WIDENING:
+        if n_partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+
+
 def map_together(action: Callable[[Any], Any], items: Iterable, at_once: int = 8) -> list:
     """Run one Spark action per item side by side and return the results in order.
 
