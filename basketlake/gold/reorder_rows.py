@@ -15,7 +15,7 @@ from basketlake.gold.history import PAIR, PRIOR, TEST, TRAIN, latest_orders, ord
 from basketlake.operators.frames import union_all
 from basketlake.operators.joins import broadcast_if_small, lookup, require_unique
 from basketlake.operators.ranking import with_position
-from basketlake.session import run_together, store, widen_shuffles
+from basketlake.session import input_bytes, run_together, store, widen_shuffles
 from basketlake.silver.zone import Silver
 from basketlake.tables import ORDERS, PRODUCTS, TRAIN_LINES, Table
 
@@ -33,6 +33,8 @@ CLICK_FEATURES = ("session_view_count", "view_to_purchase_ratio")
 FEATURES = (*ORDER_FEATURES, *CATALOG_FEATURES, *CLICK_FEATURES)
 LINES_PER_SHARD = 100_000
 LINES_PER_TASK = 1_000_000
+# While they are sorted and totalled, orders and clicks take up to thirty times the size of their files.
+FILE_BYTES_PER_TASK = 4 << 20
 _COLUMNS = (*PAIR, "target_order_id", *FEATURES)
 
 
@@ -43,11 +45,12 @@ class ReorderRows:
     """
 
     def __init__(self, silver: Silver):
-        self._silver = silver
+        self._silver, events = silver, silver.events
+        widen_shuffles(events.sparkSession, ceil(input_bytes(silver.orders, events) / FILE_BYTES_PER_TASK))
         _, self._catalog, clicks = run_together(
             self._place_orders,
             lambda: features.CatalogFeatures(self._checked(PRODUCTS)),
-            lambda: store(features.click_features(silver.events).select(*PAIR, *CLICK_FEATURES)),
+            lambda: store(features.click_features(events).select(*PAIR, *CLICK_FEATURES)),
         )
         self._pairs = store(self._pair_totals(clicks))
 

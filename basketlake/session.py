@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlake.sources.files import Files
+
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -121,6 +123,12 @@ def widen_shuffles(spark: SparkSession, n_partitions: int) -> None:
             spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
 
 
+def input_bytes(*frames: DataFrame) -> int:
+    """The size of the files that the frames read, found without opening them."""
+    files = Files(frames[0].sparkSession)
+    return sum(files.size(uri) for uri in {uri for frame in frames for uri in frame.inputFiles()})
+
+
 def map_together(action: Callable[[Any], Any], items: Iterable, at_once: int = 8) -> list:
     """Run one Spark action per item side by side and return the results in order.
 

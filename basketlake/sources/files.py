@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file, given as the percent-encoded URI that ``DataFrame.inputFiles`` returns."""
+        system, location = self._locate(unquote(uri))
+        return system.getFileStatus(location).getLen()
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
